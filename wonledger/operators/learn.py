@@ -66,6 +66,7 @@ def learn_categories(
     judged: DataFrame,
     order: list[str],
     map_events: DataFrame | None = None,
+    scope: list[str] | None = None,
 ) -> DataFrame:
     """Route every payment in event order with a map that learns.
 
@@ -75,6 +76,9 @@ def learn_categories(
     (merchant, amount). ``map_events`` are extra writes (account_id,
     merchant, category and the same ``order`` columns), e.g. corrections.
 
+    ``scope`` adds partition columns to the learning key, e.g. a file id when
+    every file is replayed from the same starting map.
+
     Returns the payments with route (hit, judge or withdrawal), decision,
     category, confidence, reason, plus ``calls``/``searches`` of the judge
     and ``judge_outcome`` (confirm, escalate or failure) for judged rows.
@@ -103,7 +107,7 @@ def learn_categories(
         events = events.unionByName(extra, allowMissingColumns=True)
     events = events.join(start, ["account_id", "merchant"], "left")
 
-    key = Window.partitionBy("account_id", "merchant")
+    key = Window.partitionBy("account_id", "merchant", *(scope or []))
     ordered = key.orderBy(*order, "_kind")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     is_payment = F.col("_kind") == 0
