@@ -127,3 +127,8 @@ def upsert_category_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_map_as_of(spark: SparkSession, base_dir: str,
                        at: str = "2025-04-01T00:00:00Z") -> DataFrame:
     return corr.category_map_as_of(Tables(spark, base_dir).category_changes, at)
+
+
+def classify_merchants_learned(spark: SparkSession, base_dir: str) -> DataFrame:
+    from wonledger.operators.merchant_model import classify_merchants_learned as run
+    return run(Tables(spark, base_dir).ledger)
