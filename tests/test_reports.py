@@ -4,7 +4,8 @@ import pytest
 
 from oracle import assert_same
 from wonledger.operators import corrections as corr
-from wonledger.operators import reports
+from wonledger.operators import judge, reports
+from wonledger.plans import classify
 from wonledger.plans import reports as jobs
 
 AS_OF = jobs.AS_OF
@@ -28,6 +29,7 @@ CASES = {
     "apply_corrections": (jobs.apply_corrections, corr.APPLY_CORRECTIONS_SQL),
     "upsert_category_map": (jobs.upsert_category_map, corr.UPSERT_CATEGORY_MAP_SQL),
     "category_map_as_of": (jobs.category_map_as_of, corr.category_map_as_of_sql("2025-04-01T00:00:00Z")),
+    "rule_judge": (classify.rule_judge, judge.RULE_JUDGE_SQL),
 }
 
 
