@@ -612,3 +612,15 @@ def category_amount_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> Data
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("amount", [0.5, 0.9], accuracy).alias("q"),
     ).select("category", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def spending_overview_totals_sql(as_of: str) -> str:
+    """SQL for the scalar columns of ``spending_overview``."""
+    return f"""
+SELECT a.account_id, CAST(COALESCE(SUM(l.amount), 0) AS BIGINT) AS total, COUNT(l.amount) AS count,
+  CAST(COALESCE(SUM(l.amount) FILTER (WHERE date_trunc('month', l.created_at AT TIME ZONE 'Asia/Seoul')
+       = date_trunc('month', TIMESTAMPTZ '{as_of}' AT TIME ZONE 'Asia/Seoul')), 0) AS BIGINT) AS month_total
+FROM (SELECT DISTINCT account_id FROM accounts) a
+LEFT JOIN ledger l ON l.account_id = a.account_id AND l.decision = 'confirm' AND l.category IS NOT NULL
+GROUP BY 1
+"""
