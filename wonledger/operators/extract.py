@@ -68,6 +68,29 @@ def withdrawal_destination(block: Column) -> Column:
     return F.nullif(T.strip_space(T.first_match(block, T.WITHDRAWAL, 1)), F.lit(""))
 
 
+def block_kind(block: Column) -> Column:
+    return F.regexp_extract(block, _ANCHOR_AT_START, 2)
+
+
+def block_amount(block: Column) -> Column:
+    return T.digits_value(F.regexp_extract(block, _ANCHOR_AT_START, 1))
+
+
+def block_merchant(block: Column) -> Column:
+    """Merchant (or withdrawal destination) of a block, null if unreadable."""
+    return F.when(block_kind(block) == F.lit(T.KIND_WITHDRAWAL), withdrawal_destination(block)).otherwise(
+        card_merchant(block)
+    )
+
+
+def anchors_and_payments(text: Column) -> tuple[Column, Column]:
+    """(anchor count, extractable payment count) of a capture text, computed
+    on the block array in place — no explode and no shuffle."""
+    blocks = F.regexp_extract_all(text, F.lit(_BLOCKS), 1)
+    readable = F.filter(blocks, lambda b: block_amount(b).isNotNull() & block_merchant(b).isNotNull())
+    return F.size(blocks), F.size(readable)
+
+
 def extract_payments(blocks: DataFrame) -> DataFrame:
     """Payments of both kinds from blocks in a single pass; blocks without an
     amount or a readable name are dropped."""

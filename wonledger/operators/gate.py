@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wonledger import vocab
-from wonledger.operators.extract import anchor_count
+from wonledger.operators.extract import anchors_and_payments
 
 
 def text_hash(text: Column) -> Column:
@@ -94,30 +94,33 @@ def flag_stale(valid_captures: DataFrame) -> DataFrame:
     )
 
 
-def capture_status(valid_captures: DataFrame, capture_log: DataFrame,
-                   payments: DataFrame) -> DataFrame:
+def capture_status(valid_captures: DataFrame, capture_log: DataFrame) -> DataFrame:
     """Gate status, anchor count, payment count and partial flag per capture.
 
-    ``payments`` are the extracted payments of ``valid_captures`` (see
-    ``extract.payments_from_captures``).
+    Anchors and readable payments are counted on each text's block array in
+    place, so the only shuffles are the hash aggregate of the duplicate check
+    and the join of first sightings back on capture_id.
     """
-    dups = dedup_captures(valid_captures, capture_log).select("capture_id", "is_duplicate")
-    counts = payments.groupBy("capture_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    new_ids = first_sightings(valid_captures, capture_log).filter(~F.col("logged")).select(
+        F.col("first.capture_id").alias("capture_id"), F.lit(True).alias("_new")
+    )
+    n_anchors, n_payments = anchors_and_payments(F.col("raw_text"))
+    counted = valid_captures.withColumn("_a", n_anchors).withColumn("_n", n_payments)
     stale = delay_micros() > F.lit(vocab.STALE_AFTER_SECONDS * 1_000_000)
-    extracted = F.coalesce(F.col("_n"), F.lit(0))
+    extracted = F.col("_n")
     status = (
-        F.when(F.col("is_duplicate"), F.lit(vocab.STATUS_DUPLICATE))
+        F.when(F.col("_new").isNull(), F.lit(vocab.STATUS_DUPLICATE))
         .when(stale, F.lit(vocab.STATUS_STALE))
         .when(extracted == 0, F.lit(vocab.STATUS_PARSE_FAILED))
         .otherwise(F.lit(vocab.STATUS_ACCEPTED))
     )
     accepted = status == F.lit(vocab.STATUS_ACCEPTED)
-    anchors = anchor_count(F.col("raw_text")).cast("int")
+    anchors = F.col("_a").cast("int")
     return (
-        valid_captures.join(dups, "capture_id").join(counts, "capture_id", "left")
+        counted.join(new_ids, "capture_id", "left")
         .select(
             "capture_id", "account_id", status.alias("status"), anchors.alias("anchors"),
-            F.when(accepted, extracted).otherwise(F.lit(0)).alias("payment_count"),
+            F.when(accepted, extracted).otherwise(F.lit(0)).cast("int").alias("payment_count"),
             (accepted & (extracted < anchors)).alias("partial"),
             "raw_text", "received_at", "captured_at",
         )

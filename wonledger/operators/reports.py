@@ -566,7 +566,7 @@ FROM ledger
 def brand_dictionary(ledger: DataFrame) -> DataFrame:
     """Distinct brand words per account: the first run of non-white-space
     characters of every merchant, when at least two characters long."""
-    brand = F.regexp_extract(F.col("merchant"), r"^\s*(\S+)", 1)
+    brand = F.regexp_extract(F.col("merchant"), r"(?U)^[\s\x{1C}-\x{1F}]*([^\s\x{1C}-\x{1F}]+)", 1)
     return (
         ledger.select("account_id", brand.alias("brand"))
         .filter(F.char_length("brand") >= 2)

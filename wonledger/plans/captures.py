@@ -49,6 +49,5 @@ def resolve_payment_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capture_status(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = valid_captures(spark, base_dir)
-    payments = extract.payments_from_captures(valid)
-    status = gate.capture_status(valid, Tables(spark, base_dir).capture_log, payments)
+    status = gate.capture_status(valid, Tables(spark, base_dir).capture_log)
     return status.select("capture_id", "account_id", "status", "anchors", "payment_count", "partial")

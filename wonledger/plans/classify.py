@@ -34,7 +34,7 @@ def lookup_category(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     valid = read_captures(t.captures).valid
     payments = extract.payments_from_captures(valid)
-    status = gate.capture_status(valid, t.capture_log, payments)
+    status = gate.capture_status(valid, t.capture_log)
     accepted = payments.join(
         status.filter(F.col("status") == F.lit(vocab.STATUS_ACCEPTED)).select("capture_id"),
         "capture_id", "left_semi",
@@ -114,8 +114,7 @@ def review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     read = read_captures(t.captures)
-    payments = extract.payments_from_captures(read.valid)
-    status = gate.capture_status(read.valid, t.capture_log, payments).select(
+    status = gate.capture_status(read.valid, t.capture_log).select(
         "capture_id", "account_id", "received_at", "status", "partial", "payment_count"
     )
     invalid = read.rejected.select(

@@ -28,28 +28,42 @@ class CaptureRead(NamedTuple):
     rejected: DataFrame
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, CAPTURED_AT, group)
-
-
-def _int(text: Column, group: int) -> Column:
-    return F.nullif(_part(text, group), F.lit("")).try_cast("int")
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_device_time(text: Column) -> tuple[Column, Column]:
-    """(UTC instant, offset seconds) of device-time text; nulls if unreadable."""
+    """(UTC instant, offset seconds) of device-time text; nulls if unreadable.
+
+    One regex validates the layout; the fixed-position fields are then cut
+    with ``substring`` and the instant is plain arithmetic on the date's day
+    number, which is cheaper than a regex group per field and independent of
+    the session time zone (the date is checked by building its UTC midnight).
+    """
     ok = text.rlike(CAPTURED_AT)
-    fraction = F.rpad(F.substring(_part(text, 7), 1, 6), 6, "0")
-    seconds = F.concat(_part(text, 6), F.lit("."), fraction).try_cast("decimal(8,6)")
-    wall = F.try_make_timestamp(
-        _int(text, 1), _int(text, 2), _int(text, 3), _int(text, 4), _int(text, 5), seconds, F.lit("UTC")
+    tail = F.substring(text, 20, 64)
+    fraction = F.rpad(F.substring(F.regexp_extract(tail, r"^\.([0-9]+)", 1), 1, 6), 6, "0")
+    zone = F.regexp_extract(tail, r"(Z|[+-][0-9]{2}:[0-9]{2}|\+[0-9]{4})$", 1)
+    hh, mi, ss = _digits(text, 12, 2), _digits(text, 15, 2), _digits(text, 18, 2)
+    midnight = F.try_make_timestamp(
+        _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), F.lit(0), F.lit(0),
+        F.lit(0).cast("decimal(8,6)"), F.lit("UTC"),
+    )
+    clock_ok = (hh < 24) & (mi < 60) & (ss < 60)
+    wall_us = (
+        F.unix_micros(midnight)
+        + ((hh * 60 + mi) * 60 + ss).cast("long") * F.lit(1_000_000)
+        + fraction.try_cast("long")
+    )
+    sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    zone_h = F.substring(zone, 2, 2).try_cast("int")
+    zone_m = F.substring(zone, -2, 2).try_cast("int")
+    offset = F.when((zone == F.lit("")) | (zone == F.lit("Z")), F.lit(0)).otherwise(
+        sign * (zone_h * 3600 + zone_m * 60)
     )
-    sign = F.when(_part(text, 9) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    colon = sign * (_int(text, 10) * 3600 + _int(text, 11) * 60)
-    compact = _int(text, 12) * 3600 + _int(text, 13) * 60
-    offset = F.coalesce(colon, compact, F.lit(0))
-    instant = F.timestamp_micros(F.unix_micros(wall) - offset.cast("long") * F.lit(1_000_000))
-    return F.when(ok, instant), F.when(ok & wall.isNotNull(), offset.cast("int"))
+    good = ok & midnight.isNotNull() & clock_ok
+    instant = F.timestamp_micros(wall_us - offset.cast("long") * F.lit(1_000_000))
+    return F.when(good, instant), F.when(good, offset.cast("int"))
 
 
 def read_captures(captures: DataFrame) -> CaptureRead:
@@ -59,7 +73,7 @@ def read_captures(captures: DataFrame) -> CaptureRead:
     once. Null text, null time or unreadable time send a row to ``rejected``
     with its reason and original values.
     """
-    once = captures.dropDuplicates(["capture_id"])
+    once = captures.distinct()
     instant, offset = parse_device_time(F.col("captured_at"))
     parsed = once.select(
         "capture_id", "account_id", "raw_text",
