@@ -62,3 +62,43 @@ def test_process_captures_rerun_writes_nothing(spark, data_dir):
     assert ids.select("id").distinct().count() == written
     assert ids.select("seq").distinct().count() == written
     assert ids.agg(F.min("seq")).collect()[0][0] > t.ledger.agg(F.max("seq")).collect()[0][0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_learning_matches_sequential_replay(spark, data_dir, folder):
+    """The closed-form learning equals replaying events one by one."""
+    import datetime as dt
+
+    from wonledger.operators import corrections as corr
+
+    base = os.path.join(data_dir, folder)
+    t = Tables(spark, base)
+    run = classify._batch(spark, base)
+    accepted = run.routed.select("capture_id", "block_index", "account_id", "merchant", "amount",
+                                 "force_escalate", "received_at").collect()
+    judged = {(r.merchant, r.amount): r for r in run.judged.collect()}
+    start = {(r.account_id, r.merchant): r.category for r in corr.resolve_map(t.category_changes).collect()}
+    fixes = corr.apply_corrections(t.ledger, t.corrections).map_changes.collect()
+    events = [((r.received_at, 0, r.capture_id, r.block_index), "pay", r) for r in accepted]
+    events += [((r.updated_at, 1, 0, 0), "fix", r) for r in fixes]
+    events.sort(key=lambda e: e[0])
+    current = dict(start)
+    expected = {}
+    for _, kind, r in events:
+        k = (r.account_id, r.merchant)
+        if kind == "fix":
+            current[k] = r.category
+            continue
+        if r.force_escalate:
+            expected[(r.capture_id, r.block_index)] = ("withdrawal", "escalate", None)
+        elif k in current:
+            expected[(r.capture_id, r.block_index)] = ("hit", "confirm", current[k])
+        else:
+            j = judged[(r.merchant, r.amount)]
+            decision = j.outcome if j.outcome in ("confirm", "escalate") else None
+            expected[(r.capture_id, r.block_index)] = ("judge", decision, j.category)
+            if j.outcome == "confirm":
+                current[k] = j.category
+    got = {(r.capture_id, r.block_index): (r.route, r.decision, r.category)
+           for r in classify.learn_categories(spark, base).collect()}
+    assert got == expected

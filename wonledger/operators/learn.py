@@ -10,11 +10,11 @@ merchant) the map starts from its resolved value; afterwards
   again; withdrawals neither read nor write the map.
 
 Because the judge is deterministic per (merchant, amount), this sequential
-rule has a closed form that Spark evaluates with one window per (account,
-merchant) in event order: the first event that could write (a correction or
-a judge confirmation) is the first write, and a payment's category is the
-last write before it, else the starting value — an as-of join done with
-``last(..., ignorenulls)`` over a running frame.
+rule has a closed form: the first event that could write (a correction or a
+judge confirmation) is the first write, and a payment's category is the last
+write before it, else the starting value — an as-of join evaluated with
+aggregates per (key, bucket) and ``last(..., ignorenulls)`` over running
+frames (see ``learn_categories``).
 """
 
 from __future__ import annotations
@@ -67,6 +67,7 @@ def learn_categories(
     order: list[str],
     map_events: DataFrame | None = None,
     scope: list[str] | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Route every payment in event order with a map that learns.
 
@@ -75,55 +76,87 @@ def learn_categories(
     (account_id, merchant, category). ``judged`` is the judge outcome per
     (merchant, amount). ``map_events`` are extra writes (account_id,
     merchant, category and the same ``order`` columns), e.g. corrections.
-
     ``scope`` adds partition columns to the learning key, e.g. a file id when
     every file is replayed from the same starting map.
 
+    The first event of a key that can write (a map event, or a payment the
+    judge confirms) is its first write; afterwards only map events change
+    the value, and they always come later. So a payment's category is the
+    last map event before it, else the first judge confirmation if that came
+    before it and the starting map was empty, else the starting value.
+
+    ``bucket`` (an expression over the order columns that never decreases
+    along the order, e.g. the hour of arrival) splits each key: per-(key,
+    bucket) summaries are aggregated first and combined over a key's buckets
+    in a small table, and only the final "last event before this row inside
+    its bucket" runs as a window over (key, bucket). One merchant of one
+    account holding a large share of all rows is then spread over its
+    buckets instead of sorted in one task.
+
     Returns the payments with route (hit, judge or withdrawal), decision,
     category, confidence, reason, plus ``calls``/``searches`` of the judge
     and ``judge_outcome`` (confirm, escalate or failure) for judged rows.
     """
     cols = payments.columns
+    key = ["account_id", "merchant", *(scope or [])]
     withdrawals = payments.filter(F.col("force_escalate")).select(
         *cols, *withdrawal_decision(),
         F.lit(None).cast("int").alias("calls"), F.lit(None).cast("int").alias("searches"),
         F.lit(None).cast("string").alias("judge_outcome"),
     )
     cards = payments.filter(~F.col("force_escalate"))
-    start = start_map.select("account_id", "merchant", F.col("category").alias("_v0"))
     verdicts = judged.select(
         "merchant", "amount", F.col("outcome").alias("_j"), F.col("category").alias("_jc"),
         F.col("confidence").alias("_jconf"), F.col("reason").alias("_jr"),
         F.col("calls").alias("_calls"), F.col("searches").alias("_searches"),
     )
     events = cards.join(verdicts, ["merchant", "amount"], "left").select(
-        "*", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_write_cat")
+        "*", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_event_cat")
     )
     if map_events is not None:
         extra = map_events.select(
-            "account_id", "merchant", *order,
-            F.lit(1).alias("_kind"), F.col("category").alias("_write_cat"),
+            *key, *order, F.lit(1).alias("_kind"), F.col("category").alias("_event_cat"),
         )
         events = events.unionByName(extra, allowMissingColumns=True)
-    events = events.join(start, ["account_id", "merchant"], "left")
-
-    key = Window.partitionBy("account_id", "merchant", *(scope or []))
-    ordered = key.orderBy(*order, "_kind")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    is_payment = F.col("_kind") == 0
-    candidate = (F.col("_kind") == 1) | (is_payment & (F.col("_j") == F.lit(vocab.CONFIRM)))
-    # the position of an event in the key, as a comparable struct
     pos = F.struct(*[F.col(c) for c in order], F.col("_kind"))
-    first_candidate = F.min(F.when(candidate, pos)).over(key)
-    first_write = is_payment & F.col("_v0").isNull() & (pos == first_candidate)
-    staged = events.withColumn(
-        "_write", F.when(F.col("_kind") == 1, F.col("_write_cat")).when(first_write, F.col("_jc"))
-    ).withColumn("_prev", F.last("_write", ignorenulls=True).over(before))
-
-    value = F.coalesce(F.col("_prev"), F.col("_v0"))
+    is_event = F.col("_kind") == 1
+    candidate = is_event | (F.col("_j") == F.lit(vocab.CONFIRM))
+    events = events.withColumn("_pos", pos).withColumn(
+        "_bucket", (bucket if bucket is not None else F.lit(0)).cast("long")
+    ).withColumn("_cand_cat", F.when(is_event, F.col("_event_cat")).otherwise(F.col("_jc")))
+
+    # Per (key, bucket): earliest candidate and last map event.
+    summary = events.groupBy(*key, "_bucket").agg(
+        F.min(F.when(candidate, F.col("_pos"))).alias("_cmin"),
+        F.min_by(F.struct(F.col("_kind").alias("k"), F.col("_cand_cat").alias("c")),
+                 F.when(candidate, F.col("_pos"))).alias("_cfirst"),
+        F.max_by("_event_cat", F.when(is_event, F.col("_pos"))).alias("_elast"),
+    )
+    over_key = Window.partitionBy(*key)
+    earlier_buckets = over_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    start = start_map.select("account_id", "merchant", F.col("category").alias("_v0"))
+    per_bucket = summary.select(
+        *key, "_bucket",
+        F.min("_cmin").over(over_key).alias("_fc_pos"),
+        F.min_by("_cfirst", "_cmin").over(over_key).alias("_fc"),
+        F.last("_elast", ignorenulls=True).over(earlier_buckets).alias("_event_before"),
+    ).join(start, ["account_id", "merchant"], "left")
+
+    within = Window.partitionBy(*key, "_bucket").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    staged = (
+        events.join(per_bucket, [*key, "_bucket"])
+        .withColumn("_event_in", F.last("_event_cat", ignorenulls=True).over(within))
+    )
+    first_confirm_before = (
+        (F.col("_fc.k") == 0) & F.col("_v0").isNull() & (F.col("_fc_pos") < F.col("_pos"))
+    )
+    value = F.coalesce(
+        F.col("_event_in"), F.col("_event_before"),
+        F.when(first_confirm_before, F.col("_fc.c")), F.col("_v0"),
+    )
     hit = value.isNotNull()
     judged_ok = F.col("_j").isin(vocab.CONFIRM, vocab.ESCALATE)
-    routed = staged.filter(is_payment).select(
+    routed = staged.filter(F.col("_kind") == 0).select(
         *cols,
         F.when(hit, F.lit(ROUTE_HIT)).otherwise(F.lit(ROUTE_JUDGE)).alias("route"),
         F.when(hit, F.lit(vocab.CONFIRM)).when(judged_ok, F.col("_j")).alias("decision"),
