@@ -102,3 +102,39 @@ def test_learning_matches_sequential_replay(spark, data_dir, folder):
     got = {(r.capture_id, r.block_index): (r.route, r.decision, r.category)
            for r in classify.learn_categories(spark, base).collect()}
     assert got == expected
+
+
+def test_unrouted_questions_are_answered_with_tool_calls(spark, data_dir):
+    from wonledger.operators import questions as qs
+    from wonledger.plans import questions as question_jobs
+
+    base = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, base)
+    unrouted = {r.question_id for r in qs.question_intents(t.questions, t.ledger).collect() if r.intent == "unrouted"}
+    rows = question_jobs.answer_unrouted_questions(spark, base).collect()
+    assert {r.question_id for r in rows} == unrouted
+    answered = [r for r in rows if r.answer]
+    assert len(answered) >= len(rows) // 2
+    for r in rows:
+        assert r.steps == 1 and r.used_llm is False
+        assert all(c.tool in ("query_spending", "list_transactions") for c in r.calls)
+        for c in r.calls:
+            if c.ok and c.tool == "query_spending":
+                assert f"{c.total:,}원" in r.answer
+
+
+def test_model_planner_gets_each_question_once(spark, data_dir):
+    import json
+
+    from wonledger.operators import questions as qs
+
+    base = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, base)
+
+    def model(pdf):
+        # A made-up model reply: total spend of this month for every question.
+        return [json.dumps([{"tool": "query_spending", "period": "this_month"}])] * len(pdf)
+
+    rows = qs.answer_unrouted_questions(t.questions, t.ledger, qs.ModelPlanner(model)).collect()
+    assert rows and all(r.used_llm for r in rows)
+    assert all(len(r.calls) == 1 and r.calls[0].period == "this_month" for r in rows)

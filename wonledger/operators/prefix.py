@@ -28,24 +28,23 @@ def _day(ts: str) -> F.Column:
     return timecols.local_date(F.col(ts), "UTC")
 
 
-def totals_before(rows: DataFrame, points: DataFrame, keys: Sequence[str], ts: str = "created_at",
-                  value: str = "amount", at: str = "at") -> DataFrame:
-    """For each row of ``points`` (with ``keys`` and instant column ``at``),
-    add ``sum_before`` and ``count_before``: totals of ``rows`` with equal
-    keys and ``ts`` strictly before ``at``. A null ``at`` means +infinity
-    (everything)."""
+def totals_before(rows: DataFrame, points: DataFrame, keys: Sequence[str], point_keys: Sequence[str],
+                  ts: str = "created_at", value: str = "amount", at: str = "at") -> DataFrame:
+    """For each row of ``points`` (with ``keys``, the unique ``point_keys``
+    and instant column ``at``), add ``sum_before`` and ``count_before``:
+    totals of ``rows`` with equal keys and ``ts`` strictly before ``at``. A
+    null ``at`` means +infinity (everything)."""
     keys = list(keys)
+    pkeys = [c for c in point_keys if c not in keys]
     far = F.lit("9999-12-31 00:00:00").cast("timestamp")
-    pts = points.withColumn("_pid", F.monotonically_increasing_id()).withColumn(
-        "_at", F.coalesce(F.col(at), far)
-    ).checkpoint()
+    pts = points.withColumn("_at", F.coalesce(F.col(at), far)).withColumn("_d", _day("_at"))
     daily = rows.groupBy(*keys, _day(ts).alias("_d")).agg(
         F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n")
     )
-    marks = pts.select(*keys, _day("_at").alias("_d")).distinct().select(
-        *keys, "_d", F.lit(None).cast("long").alias("_s"), F.lit(None).cast("long").alias("_n")
-    )
-    days = daily.unionByName(marks).withColumn("_dn", F.unix_date("_d"))
+    marks = pts.select(*keys, "_d").distinct()
+    days = daily.unionByName(
+        marks.select(*keys, "_d", F.lit(None).cast("long").alias("_s"), F.lit(None).cast("long").alias("_n"))
+    ).withColumn("_dn", F.unix_date("_d"))
     w_days = Window.partitionBy(*keys).orderBy("_dn").rangeBetween(Window.unboundedPreceding, -1)
     before_day = days.select(
         *keys, "_d",
@@ -53,24 +52,22 @@ def totals_before(rows: DataFrame, points: DataFrame, keys: Sequence[str], ts: s
         F.coalesce(F.sum("_n").over(w_days), F.lit(0)).alias("_nd"),
     ).dropDuplicates([*keys, "_d"])
 
-    same_day_rows = rows.select(*keys, _day(ts).alias("_d"), F.col(ts).alias("_t"),
-                                F.lit(1).alias("_k"), F.col(value).alias("_v"),
-                                F.lit(None).cast("long").alias("_pid"))
-    same_day_pts = pts.select(*keys, _day("_at").alias("_d"), F.col("_at").alias("_t"),
-                              F.lit(0).alias("_k"), F.lit(None).cast(rows.schema[value].dataType).alias("_v"),
-                              "_pid")
-    relevant = same_day_rows.join(marks.select(*keys, "_d"), [*keys, "_d"], "left_semi")
+    value_type = rows.schema[value].dataType
+    same_day_rows = rows.select(
+        *keys, _day(ts).alias("_d"), F.col(ts).alias("_t"), F.lit(1).alias("_k"), F.col(value).alias("_v"),
+        *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in pkeys],
+    ).join(marks, [*keys, "_d"], "left_semi")
+    same_day_pts = pts.select(
+        *keys, "_d", F.col("_at").alias("_t"), F.lit(0).alias("_k"), F.lit(None).cast(value_type).alias("_v"),
+        *pkeys,
+    )
     w_in = Window.partitionBy(*keys, "_d").orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    within = relevant.unionByName(same_day_pts).select(
-        "_pid", *keys, "_d", "_k",
+    within = same_day_rows.unionByName(same_day_pts).select(
+        *keys, *pkeys, "_d", "_k",
         F.coalesce(F.sum("_v").over(w_in), F.lit(0)).alias("_si"),
         F.count("_v").over(w_in).alias("_ni"),
     ).filter(F.col("_k") == 0).drop("_k")
-    out = (
-        pts.withColumn("_d", _day("_at"))
-        .join(within.select("_pid", "_si", "_ni"), "_pid")
-        .join(before_day, [*keys, "_d"], "left")
-    )
+    out = pts.join(within, [*keys, *pkeys, "_d"]).join(before_day, [*keys, "_d"], "left")
     return out.select(
         *points.columns,
         (F.coalesce("_sd", F.lit(0)) + F.col("_si")).cast("long").alias("sum_before"),

@@ -87,8 +87,12 @@ def _label(period: Column) -> Column:
 
 
 def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Templated answer per question; unrouted questions get a null answer."""
-    intents = question_intents(questions, ledger)
+    """Templated answer per question; unrouted questions get a null answer.
+
+    The labelled questions are checkpointed (a checkpoint directory is
+    needed) since both the requests and the final answers read them.
+    """
+    intents = question_intents(questions, ledger).checkpoint()
     routed = intents.filter(F.col("intent") != F.lit("unrouted"))
     reqs = routed.select(
         "question_id", "account_id", "asked_at", "intent",
@@ -136,3 +140,158 @@ def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
         "question_id", "account_id", "intent", answer.alias("answer"),
         F.lit(0).alias("steps"), F.lit(False).alias("used_llm"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Questions the keyword rules leave unrouted
+# ---------------------------------------------------------------------------
+
+CALL_TYPE = "array<struct<tool:string,period:string,category:string,merchant:string>>"
+WEEKDAY_WORDS = "요일"
+PRICIEST_WORDS = r"(?U)(비싼|비쌌|큰\s*금액|최고\s*금액)"
+
+
+class ToolPlanner:
+    """Chooses spending tool calls for questions.
+
+    ``plan(questions)`` receives question_id, account_id, question, asked_at
+    (and the labelled periods, category and matched ``brand``) and returns
+    question_id with ``calls`` (an array of tool, period, category, merchant)
+    and ``used_llm``.
+    """
+
+    def plan(self, questions: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+
+class KeywordPlanner(ToolPlanner):
+    """Offline planner: one call per named period (``all`` when none) and per
+    named category, filtered by the mentioned brand; questions about weekdays
+    or the most expensive payment list transactions instead of summing."""
+
+    def plan(self, questions: DataFrame) -> DataFrame:
+        q = F.col("question")
+        listing = q.contains(WEEKDAY_WORDS) | q.rlike(PRICIEST_WORDS)
+        tool = F.when(listing, F.lit("list_transactions")).otherwise(F.lit("query_spending"))
+        periods = F.when(F.size("periods") > 0, F.col("periods")).otherwise(F.array(F.lit("all")))
+        cats = F.when(F.size("_cats") > 0, F.col("_cats").cast("array<string>")).otherwise(
+            F.array(F.lit(None).cast("string")))
+        calls = F.flatten(F.transform(periods, lambda p: F.transform(cats, lambda c: F.struct(
+            tool.alias("tool"), p.alias("period"), c.alias("category"), F.col("brand").alias("merchant"),
+        ))))
+        return questions.select("question_id", calls.alias("calls"), F.lit(False).alias("used_llm"))
+
+
+class ModelPlanner(ToolPlanner):
+    """Lets a caller's language model choose the calls, in Arrow batches.
+
+    ``model(pdf)`` receives question_id, question and asked_at and returns,
+    per row, JSON text of a list of objects with tool, period, category and
+    merchant. Replies are checkpointed before use so no question is asked
+    twice; unreadable replies plan no calls.
+    """
+
+    def __init__(self, model):
+        self.model = model
+
+    def plan(self, questions: DataFrame) -> DataFrame:
+        model = self.model
+
+        def call(batches):
+            import pandas as pd
+            for pdf in batches:
+                try:
+                    texts = list(model(pdf))
+                except Exception:
+                    texts = [None] * len(pdf)
+                yield pd.DataFrame({"question_id": pdf["question_id"], "reply": pd.Series(texts, dtype="object")})
+
+        replies = questions.select("question_id", "question", "asked_at").mapInPandas(
+            call, "question_id long, reply string").checkpoint()
+        parsed = F.from_json(F.col("reply"), CALL_TYPE, {"allowSingleQuotes": "false"})
+        return replies.select("question_id", F.coalesce(parsed, F.array().cast(CALL_TYPE)).alias("calls"),
+                              F.lit(True).alias("used_llm"))
+
+
+def _mentioned_brand(questions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The longest brand of the asking account found in each question."""
+    texts = questions.select("account_id", "question").distinct()
+    hits = contains_join(texts, "question", brand_dictionary(ledger), "brand", keys=["account_id"])
+    return hits.groupBy("account_id", "question").agg(
+        F.max_by("brand", F.struct(F.char_length("brand"), F.col("brand"))).alias("brand")
+    )
+
+
+def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
+                              planner: ToolPlanner | None = None) -> DataFrame:
+    """Answers for questions the keyword rules leave unrouted.
+
+    A planner (the offline ``KeywordPlanner`` unless a model planner is
+    given) turns each question into tool calls; the calls run as one table
+    of requests (``evaluate_requests``) with the question's ``asked_at`` as
+    now, and the results are written into sentences. Columns: question_id,
+    account_id, answer, calls (with their results), steps, used_llm.
+    """
+    from wonledger.operators.requests import evaluate_requests
+
+    planner = planner or KeywordPlanner()
+    q = F.col("question")
+    cats = F.filter(F.array(*[F.when(q.contains(c), F.lit(c)) for c in vocab.CATEGORIES]), lambda x: x.isNotNull())
+    unrouted = question_intents(questions, ledger).filter(F.col("intent") == F.lit("unrouted")).select(
+        "question_id", "account_id", "asked_at", "periods")
+    base = (
+        questions.select("question_id", "question").join(unrouted, "question_id")
+        .join(_mentioned_brand(questions, ledger), ["account_id", "question"], "left")
+        .withColumn("_cats", cats)
+    ).checkpoint()
+    plans = planner.plan(base).checkpoint()
+    calls = plans.select("question_id", "used_llm", F.posexplode("calls").alias("k", "c"))
+    requests = calls.join(base.select("question_id", "account_id", "asked_at"), "question_id").select(
+        (F.col("question_id") * 64 + F.col("k")).alias("request_id"), "question_id", "k", "account_id",
+        F.col("c.tool").alias("tool"), F.coalesce(F.col("c.period"), F.lit("all")).alias("period"),
+        F.col("c.category").alias("category"), F.col("c.merchant").alias("merchant"), "asked_at",
+    )
+    answers, listings = evaluate_requests(ledger, requests)
+    picks = listings.groupBy("request_id").agg(
+        F.max_by(F.struct("merchant", "amount"), F.struct("amount", F.lit(0) - F.col("rank"))).alias("top"),
+        F.mode("weekday").alias("weekday"),
+        F.count(F.lit(1)).alias("listed"),
+    )
+    label = F.coalesce(_label(F.col("period")), F.lit("전체 기간"))
+    subject = F.concat_ws(" ", F.col("merchant"), F.col("category"))
+    sentence = (
+        F.when(~F.col("ok"), F.lit(None).cast("string"))
+        .when(F.col("tool") == F.lit("query_spending"), F.format_string(
+            "%s %s 지출은 %s원이에요 (%s건).", label, F.when(subject == "", F.lit("총")).otherwise(subject),
+            won_digits(F.col("total")), F.col("count").cast("string")))
+        .when(F.coalesce(F.col("listed"), F.lit(0)) == 0, F.format_string("%s에는 해당하는 결제가 없어요.", label))
+        .when(F.col("question").contains(WEEKDAY_WORDS), F.format_string(
+            "%s에는 %s요일 결제가 가장 많았어요.", label, F.col("weekday")))
+        .otherwise(F.format_string("%s 가장 큰 결제는 %s %s원이에요.", label, F.col("top.merchant"),
+                                   won_digits(F.col("top.amount"))))
+    )
+    results = (
+        requests.join(answers.drop("account_id"), "request_id")
+        .join(picks, "request_id", "left")
+        .join(base.select("question_id", "question"), "question_id")
+        .select("question_id", "k", sentence.alias("sentence"), F.struct(
+            "tool", "period", "category", "merchant", "ok", "error", "total", "count", "truncated",
+        ).alias("call"))
+    )
+    per_question = results.groupBy("question_id").agg(
+        F.sort_array(F.collect_list(F.struct("k", "sentence", "call"))).alias("r")
+    )
+    text = F.array_join(F.transform("r", lambda x: x["sentence"]), " ")
+    return (
+        base.select("question_id", "account_id").join(plans.select("question_id", "used_llm"), "question_id")
+        .join(per_question, "question_id", "left")
+        .select(
+            "question_id", "account_id",
+            F.when(F.coalesce(F.size("r"), F.lit(0)) > 0, F.nullif(text, F.lit(""))).alias("answer"),
+            F.coalesce(F.transform("r", lambda x: x["call"]),
+                       F.array().cast("array<struct<tool:string,period:string,category:string,merchant:string,"
+                                      "ok:boolean,error:string,total:bigint,count:bigint,truncated:boolean>>"))
+            .alias("calls"),
+            F.lit(1).alias("steps"), "used_llm",
+        )
+    )

@@ -75,30 +75,30 @@ def _keyed_spend(spend: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def stream_counts(spend: DataFrame, requests: DataFrame) -> DataFrame:
     """Per stream: sum and count of rows in [lo, hi), and the counts of rows
-    before lo and before hi (the stream's rank interval)."""
-    st = streams(spend, requests)
+    before lo and before hi (the stream's rank interval).
+
+    Both bounds of every stream are looked up in one as-of pass over the
+    spend rows keyed both ways (per category and per merchant)."""
+    st = streams(spend, requests).checkpoint()
     by_cat, by_merchant = _keyed_spend(spend)
     keys = ["account_id", "mkey", "scat"]
-
-    def lookup(points: DataFrame, rows: DataFrame, col: str, tag: str) -> DataFrame:
-        got = totals_before(rows, points.withColumn("at", F.col(col)), keys)
-        return got.select("request_id", *keys, F.col("sum_before").alias(f"s_{tag}"),
-                          F.col("count_before").alias(f"n_{tag}"))
-
-    parts = []
-    for rows, cond in ((by_cat, F.col("mkey") == F.lit("")), (by_merchant, F.col("mkey") != F.lit(""))):
-        pts = st.filter(cond)
-        hi = lookup(pts, rows, "hi", "hi")
-        lo_known = pts.filter(F.col("lo").isNotNull())
-        lo = lookup(lo_known, rows, "lo", "lo")
-        parts.append(
-            pts.join(hi, ["request_id", *keys]).join(lo, ["request_id", *keys], "left")
-            .select("request_id", *keys, "lo", "hi",
-                    F.coalesce("s_lo", F.lit(0).cast("long")).alias("s_lo"),
-                    F.coalesce("n_lo", F.lit(0).cast("long")).alias("n_lo"), "s_hi", "n_hi")
-        )
-    out = parts[0].unionByName(parts[1])
-    return out.withColumn("total", F.col("s_hi") - F.col("s_lo")).withColumn("count", F.col("n_hi") - F.col("n_lo"))
+    points = st.select("request_id", *keys, F.lit("hi").alias("edge"), F.col("hi").alias("at")).unionByName(
+        st.filter(F.col("lo").isNotNull()).select("request_id", *keys, F.lit("lo").alias("edge"),
+                                                  F.col("lo").alias("at"))
+    )
+    got = totals_before(by_cat.unionByName(by_merchant), points, keys, ["request_id", "edge"])
+    edge = F.col("edge")
+    per_stream = got.groupBy("request_id", *keys).agg(
+        F.sum(F.when(edge == "hi", F.col("sum_before"))).alias("s_hi"),
+        F.sum(F.when(edge == "hi", F.col("count_before"))).alias("n_hi"),
+        F.coalesce(F.sum(F.when(edge == "lo", F.col("sum_before"))), F.lit(0).cast("long")).alias("s_lo"),
+        F.coalesce(F.sum(F.when(edge == "lo", F.col("count_before"))), F.lit(0).cast("long")).alias("n_lo"),
+    )
+    return (
+        st.join(per_stream, ["request_id", *keys])
+        .withColumn("total", F.col("s_hi") - F.col("s_lo"))
+        .withColumn("count", F.col("n_hi") - F.col("n_lo"))
+    )
 
 
 def range_totals(spend: DataFrame, requests: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def range_totals(spend: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def list_rows(spend: DataFrame, requests: DataFrame, limit: int = vocab.MAX_LISTED) -> DataFrame:
+def list_rows(spend: DataFrame, requests: DataFrame, limit: int = vocab.MAX_LISTED,
+              counts: DataFrame | None = None) -> DataFrame:
     """The newest ``limit`` matching rows per request (by created_at, then
     seq), with ``truncated`` when more than ``limit`` rows match.
 
@@ -116,7 +117,10 @@ def list_rows(spend: DataFrame, requests: DataFrame, limit: int = vocab.MAX_LIST
     the range, joined to the rows by (stream, rank); the per-request merge
     is then a bounded top-k.
     """
-    counts = stream_counts(spend, requests)
+    if counts is None:
+        counts = stream_counts(spend, requests)
+    else:
+        counts = counts.join(requests.select("request_id"), "request_id", "left_semi")
     by_cat, by_merchant = _keyed_spend(spend)
     keys = ["account_id", "mkey", "scat"]
     order = [F.asc("created_at"), F.asc("seq")]
@@ -142,6 +146,10 @@ def list_rows(spend: DataFrame, requests: DataFrame, limit: int = vocab.MAX_LIST
 def evaluate_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(answers, listings) for a table of requests.
 
+    The checked requests and the per-stream counts are checkpointed (the
+    session needs a checkpoint directory): both outputs read them, and the
+    caller's request table is not recomputed per branch.
+
     answers: request_id, account_id, ok, error, total, count, truncated.
     listings: list_transactions rows of valid listing requests.
     """
@@ -149,10 +157,10 @@ def evaluate_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame
     checked = requests.withColumn(
         "error", request_error(F.col("tool"), F.col("period"), F.col("category"))
     )
+    checked = checked.checkpoint()
     valid = with_bounds(checked.filter(F.col("error").isNull()))
-    sums = range_totals(spend, valid).groupBy("request_id").agg(
-        F.sum("total").alias("_t"), F.sum("count").alias("_n")
-    )
+    counts = stream_counts(spend, valid).checkpoint()
+    sums = counts.groupBy("request_id").agg(F.sum("total").alias("_t"), F.sum("count").alias("_n"))
     is_list = F.col("tool") == F.lit("list_transactions")
     limit = vocab.MAX_LISTED
     n = F.coalesce(F.col("_n"), F.lit(0).cast("long"))
@@ -165,7 +173,7 @@ def evaluate_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame
         .alias("count"),
         F.when(F.col("error").isNull() & is_list, n > F.lit(limit)).alias("truncated"),
     )
-    listings = list_rows(spend, valid.filter(F.col("tool") == F.lit("list_transactions")), limit)
+    listings = list_rows(spend, valid.filter(F.col("tool") == F.lit("list_transactions")), limit, counts)
     labels = F.array(*[F.lit(x) for x in vocab.WEEKDAY_LABELS])
     utc_day = timecols.local_date(F.col("created_at"), "UTC")
     listings = listings.select(

@@ -38,3 +38,9 @@ def list_transactions(spend_spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spend_spark, base_dir)
     _, listings = evaluate_requests(t.ledger, t.spend_requests)
     return listings
+
+
+def answer_unrouted_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, base_dir)
+    return qs.answer_unrouted_questions(t.questions, t.ledger)
