@@ -129,11 +129,15 @@ def payment_time(block: Column, header: Column, captured_at: Column, offset_s: C
     offset_us = offset_s.cast("long") * F.lit(1_000_000)
     wall = F.timestamp_micros(F.unix_micros(captured_at) + offset_us)
     wall_date = F.date_from_unix_date(F.floor(F.unix_micros(wall) / F.lit(86_400_000_000)).cast("int"))
-    has_clock = block.rlike(T.CLOCK)
-    hour12 = T.ascii_digits(F.regexp_extract(block, T.CLOCK, 3)).try_cast("int")
-    minute = T.ascii_digits(F.regexp_extract(block, T.CLOCK, 4)).try_cast("int")
-    pm = F.regexp_extract(block, T.CLOCK, 2) == F.lit("오후")
-    yesterday = F.regexp_extract(block, T.CLOCK, 1) != F.lit("")
+    # The block is scanned once for its clock; the short match is then taken
+    # apart with cheap string functions.
+    clock = F.regexp_extract(block, T.CLOCK, 0)
+    has_clock = clock != F.lit("")
+    hm = F.regexp_extract(clock, r"(?U)(\d{1,2}):(\d{2})$", 0)
+    hour12 = T.ascii_digits(F.substring_index(hm, ":", 1)).try_cast("int")
+    minute = T.ascii_digits(F.substring_index(hm, ":", -1)).try_cast("int")
+    pm = clock.contains("오후")
+    yesterday = clock.startswith("어제")
     hour = hour12 % 12 + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     header_day = T.ascii_digits(T.first_match(header, T.HEADER_DAY, 1)).try_cast("int")
     day = F.coalesce(header_day, F.dayofmonth(wall_date))

@@ -90,24 +90,28 @@ class LedgerStore:
             return self.spark.createDataFrame([], like.schema)
         return None
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Append rows whose key is not stored yet; returns what was new.
-
-        The new rows are materialised once (checkpointed) so that what is
-        written and what is returned are the same rows even if a stage is
-        recomputed.
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None,
+               keep: bool = False) -> DataFrame | None:
+        """Append rows whose key is not stored yet.
+
+        With ``keep`` the new rows are checkpointed first and returned, so
+        that what is written and what the caller goes on with are the same
+        rows even if a stage is recomputed (needed when they carry
+        non-deterministic values such as generated sequence numbers).
         """
         keys = KEYS[table]
         fresh = rows
         if self.exists(table):
             stored = self.spark.read.parquet(self.path(table)).select(*keys)
             fresh = rows.join(stored, keys, "left_anti")
-        fresh = fresh.dropDuplicates(keys).checkpoint()
+        fresh = fresh.dropDuplicates(keys)
+        if keep:
+            fresh = fresh.checkpoint()
         writer = fresh.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(table))
-        return fresh
+        return fresh if keep else None
 
 
 def with_day(ledger_rows: DataFrame) -> DataFrame:
