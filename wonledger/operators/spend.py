@@ -122,3 +122,24 @@ def filter_period(ledger: DataFrame, as_of: str | dt.datetime) -> DataFrame:
         ledger.select("id", "account_id", "created_at", F.explode(periods).alias("period"))
         .select("id", "account_id", "period", "created_at")
     )
+
+
+FILTER_SPEND_SQL = """
+SELECT id, account_id, merchant, amount, category, created_at
+FROM ledger WHERE decision = 'confirm' AND category IS NOT NULL AND merchant ILIKE '%bean%'
+"""
+
+
+def filter_period_sql(as_of: str) -> str:
+    now = f"TIMESTAMPTZ '{as_of}'"
+    parts = {
+        "this_week": f"created_at >= {now} - INTERVAL 7 DAY",
+        "last_week": f"created_at >= {now} - INTERVAL 14 DAY AND created_at < {now} - INTERVAL 7 DAY",
+        "this_month": f"date_trunc('month', created_at AT TIME ZONE 'UTC') = date_trunc('month', {now} AT TIME ZONE 'UTC')",
+        "last_month": (f"date_trunc('month', created_at AT TIME ZONE 'UTC') = "
+                       f"date_trunc('month', {now} AT TIME ZONE 'UTC') - INTERVAL 1 MONTH"),
+        "all": "TRUE",
+    }
+    return " UNION ALL ".join(
+        f"SELECT id, account_id, '{p}' AS period, created_at FROM ledger WHERE {cond}" for p, cond in parts.items()
+    )

@@ -91,3 +91,53 @@ def read_captures(captures: DataFrame) -> CaptureRead:
         F.col("captured_at_text").alias("captured_at"), "received_at", "reject_reason",
     )
     return CaptureRead(valid, rejected)
+
+
+# SQL over the raw ``captures`` table: the valid captures, one per
+# capture_id, with the device time as a UTC instant and its offset.
+VALID_CAPTURES_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM captures),
+p AS (
+  SELECT *,
+    regexp_full_match(captured_at,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2}|\+[0-9]{4})?') AS ok,
+    try_strptime(replace(substr(captured_at, 1, 19), ' ', 'T'), '%Y-%m-%dT%H:%M:%S') AS wall,
+    rpad(substr(regexp_extract(substr(captured_at, 20), '^\.([0-9]+)', 1), 1, 6), 6, '0') AS frac,
+    regexp_extract(captured_at, '(Z|[+-][0-9]{2}:[0-9]{2}|\+[0-9]{4})$', 1) AS zone
+  FROM d WHERE raw_text IS NOT NULL AND captured_at IS NOT NULL
+),
+o AS (
+  SELECT *, CASE WHEN zone IN ('', 'Z') THEN 0
+    ELSE (CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END)
+         * (CAST(substr(zone, 2, 2) AS INTEGER) * 3600 + CAST(substr(zone, -2, 2) AS INTEGER) * 60) END AS off
+  FROM p WHERE ok AND wall IS NOT NULL
+)
+SELECT capture_id, account_id, raw_text,
+  timezone('UTC', wall + to_microseconds(CAST(frac AS BIGINT)) - to_seconds(off)) AS captured_at,
+  CAST(off AS INTEGER) AS utc_offset_s, received_at
+FROM o
+"""
+
+READ_CAPTURES_SQL = VALID_CAPTURES_SQL
+
+FLAG_STALE_SQL = f"""
+WITH v AS ({VALID_CAPTURES_SQL})
+SELECT capture_id, account_id,
+  CAST(epoch_us(received_at) - epoch_us(captured_at) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS delay_s,
+  epoch_us(received_at) - epoch_us(captured_at) > 300000000 AS is_stale
+FROM v
+"""
+
+DEDUP_CAPTURES_SQL = f"""
+WITH v AS ({VALID_CAPTURES_SQL}),
+h AS (SELECT *, sha256(raw_text) AS raw_text_hash FROM v),
+f AS (
+  SELECT capture_id, row_number() OVER (PARTITION BY account_id, raw_text_hash
+                                         ORDER BY received_at, capture_id) AS r
+  FROM h
+)
+SELECT h.capture_id, h.account_id, h.raw_text_hash,
+  (f.r > 1 OR EXISTS (SELECT 1 FROM capture_log l
+                      WHERE l.account_id = h.account_id AND l.raw_text_hash = h.raw_text_hash)) AS is_duplicate
+FROM h JOIN f USING (capture_id)
+"""
