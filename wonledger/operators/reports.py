@@ -259,8 +259,9 @@ def period_category_totals(ledger: DataFrame, as_of: str | dt.datetime) -> DataF
 
 
 def _accounts_by_periods(accounts: DataFrame, periods) -> DataFrame:
-    return accounts.select("account_id").distinct().crossJoin(
-        accounts.sparkSession.createDataFrame([(p,) for p in periods], "period string").hint("broadcast")
+    """One row per account and period name."""
+    return accounts.select("account_id").distinct().select(
+        "account_id", F.explode(F.array(*[F.lit(p) for p in periods])).alias("period")
     )
 
 

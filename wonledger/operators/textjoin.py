@@ -27,12 +27,16 @@ def contains_join(
     as an exact, case-sensitive substring, optionally within equal ``keys``.
 
     ``texts`` should be distinct on (``keys``, ``text_col``); each pair is
-    returned once. An empty keyword occurs in every text.
+    returned once. An empty keyword occurs in every text; without ``keys``
+    the keyword column is taken to be unique.
     """
     longest = keywords.select(F.max(F.char_length(keyword_col))).scalar()
     n = F.char_length(F.col(text_col))
+    top = F.least(n, longest)
     lengths = texts.select(
-        "*", F.explode(F.sequence(F.lit(1), F.least(n, longest))).alias("_len")
+        "*",
+        F.explode(F.when(top >= 1, F.sequence(F.lit(1), top)).otherwise(F.array().cast("array<int>")))
+        .alias("_len"),
     )
     grams = lengths.select(
         "*", F.explode(F.sequence(F.lit(1), n - F.col("_len") + 1)).alias("_pos")
@@ -44,5 +48,11 @@ def contains_join(
     if keys:
         everywhere = texts.join(empty, list(keys))
     else:
-        everywhere = texts.crossJoin(F.broadcast(empty.limit(1)))
+        # Keywords are unique, so at most one row is empty; it is read as a
+        # scalar subquery and attached to every text without a join.
+        others = [c for c in keywords.columns]
+        row = empty.select(F.min(F.struct(*others)).alias("_e")).scalar()
+        everywhere = texts.select("*", row.alias("_e")).filter(F.col("_e").isNotNull()).select(
+            *texts.columns, *[F.col("_e")[c].alias(c) for c in others]
+        )
     return hits.unionByName(everywhere.select(*hits.columns))
