@@ -3,7 +3,10 @@ import os
 import pytest
 
 from oracle import assert_same
+from wonledger.operators import questions as qs
+from wonledger.operators import reports as rp
 from wonledger.operators import spend
+from wonledger.plans import questions as question_jobs
 from wonledger.plans import captures as capture_jobs
 from wonledger.plans import reports as report_jobs
 from wonledger.sources import captures as cap_sql
@@ -25,3 +28,26 @@ def test_matches_sql(spark, data_dir, folder, name):
     job, sql = CASES[name]
     base = os.path.join(data_dir, folder)
     assert_same(job(spark, base), base, sql)
+
+MORE = {
+    "brand_dictionary": (report_jobs.brand_dictionary, rp.BRAND_DICTIONARY_SQL),
+    "flag_brand_mentions": (question_jobs.flag_brand_mentions, qs.FLAG_BRAND_MENTIONS_SQL),
+    "question_intents": (question_jobs.question_intents, qs.QUESTION_INTENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_text_rules_match_sql(spark, data_dir, folder, name):
+    job, sql = MORE[name]
+    base = os.path.join(data_dir, folder)
+    assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_normalize_decisions_matches_sql(spark, data_dir, folder):
+    from wonledger.operators import judge
+    from wonledger.plans import classify
+
+    base = os.path.join(data_dir, folder)
+    assert_same(classify.normalize_decisions(spark, base), base, judge.NORMALIZE_DECISIONS_SQL)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wonledger import vocab
 from wonledger.functions.money import won_digits
-from wonledger.operators.reports import brand_dictionary
+from wonledger.operators.reports import BRAND_DICTIONARY_SQL, brand_dictionary
 from wonledger.operators.requests import range_totals, with_bounds
 from wonledger.operators.spend import spend_rows
 from wonledger.operators.textjoin import contains_join
@@ -295,3 +295,49 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
             F.lit(1).alias("steps"), "used_llm",
         )
     )
+
+
+def _intents_sql() -> str:
+    sp = r"[\s\p{Z}]*"
+    cats = ", ".join(f"'{c}'" for c in vocab.CATEGORIES)
+    brands = BRAND_DICTIONARY_SQL
+    return f"""
+WITH b AS ({brands}),
+f AS (
+  SELECT q.question_id,
+         EXISTS (SELECT 1 FROM b WHERE b.account_id = q.account_id AND contains(q.question, b.brand)) AS mentions_brand
+  FROM questions q
+),
+x AS (
+  SELECT q.question_id, q.account_id, f.mentions_brand,
+    list_filter([
+      CASE WHEN regexp_matches(q.question, '이번{sp}주') THEN 'this_week' END,
+      CASE WHEN regexp_matches(q.question, '(지난|저번){sp}주') THEN 'last_week' END,
+      CASE WHEN regexp_matches(q.question, '이번{sp}달') THEN 'this_month' END,
+      CASE WHEN regexp_matches(q.question, '(지난|저번){sp}달') THEN 'last_month' END
+    ], lambda p: p IS NOT NULL) AS periods,
+    list_filter([{cats}], lambda c: contains(q.question, c)) AS cats,
+    regexp_matches(q.question, '(늘었|줄었|비교|보다)') AS cmp,
+    regexp_matches(q.question, '(제일|가장){sp}많이') AS most,
+    contains(q.question, '얼마') AS how
+  FROM questions q JOIN f USING (question_id)
+)
+"""
+
+
+FLAG_BRAND_MENTIONS_SQL = _intents_sql() + """
+SELECT question_id, account_id, mentions_brand FROM x
+"""
+
+QUESTION_INTENTS_SQL = _intents_sql() + """
+SELECT question_id, account_id, periods,
+  CASE WHEN len(cats) = 1 THEN cats[1] END AS category,
+  CASE
+    WHEN mentions_brand OR len(cats) >= 2 THEN 'unrouted'
+    WHEN len(periods) = 2 AND len(cats) = 0 AND cmp THEN 'compare'
+    WHEN len(periods) = 1 AND NOT cmp AND most AND len(cats) = 0 THEN 'top_category'
+    WHEN len(periods) = 1 AND NOT cmp AND how AND len(cats) = 1 THEN 'category_total'
+    WHEN len(periods) = 1 AND NOT cmp AND how AND len(cats) = 0 THEN 'total'
+    ELSE 'unrouted' END AS intent
+FROM x
+"""

@@ -625,3 +625,14 @@ FROM (SELECT DISTINCT account_id FROM accounts) a
 LEFT JOIN ledger l ON l.account_id = a.account_id AND l.decision = 'confirm' AND l.category IS NOT NULL
 GROUP BY 1
 """
+
+
+# White space as the brand rule sees it: Unicode separators, ASCII white
+# space and the information separators U+001C..U+001F.
+BRAND_DICTIONARY_SQL = r"""
+SELECT DISTINCT account_id, brand FROM (
+  SELECT account_id,
+         regexp_extract(merchant, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]*([^\s\p{Z}\x{1c}-\x{1f}\x{85}]+)', 1) AS brand
+  FROM ledger
+) WHERE length(brand) >= 2
+"""
