@@ -138,3 +138,26 @@ def test_model_planner_gets_each_question_once(spark, data_dir):
     rows = qs.answer_unrouted_questions(t.questions, t.ledger, qs.ModelPlanner(model)).collect()
     assert rows and all(r.used_llm for r in rows)
     assert all(len(r.calls) == 1 and r.calls[0].period == "this_month" for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_tolerance(spark, data_dir, folder):
+    import math
+
+    from oracle import duck
+
+    base = os.path.join(data_dir, folder)
+    exact = {}
+    for r in duck(base, "SELECT category, list(amount ORDER BY amount) AS a FROM ledger "
+                        "WHERE decision = 'confirm' AND category IS NOT NULL GROUP BY 1"):
+        exact[r["category"]] = r["a"]
+    got = report_jobs.category_amount_quantiles(spark, base).collect()
+    assert {r.category for r in got} == set(exact)
+    for r in got:
+        values = exact[r.category]
+        n = len(values)
+        assert r.rows == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)

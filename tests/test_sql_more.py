@@ -51,3 +51,13 @@ def test_normalize_decisions_matches_sql(spark, data_dir, folder):
 
     base = os.path.join(data_dir, folder)
     assert_same(classify.normalize_decisions(spark, base), base, judge.NORMALIZE_DECISIONS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_evidence_and_answers_match_sql(spark, data_dir, folder):
+    from wonledger.operators import judge
+    from wonledger.plans import classify
+
+    base = os.path.join(data_dir, folder)
+    assert_same(classify.attach_evidence(spark, base), base, judge.ATTACH_EVIDENCE_SQL)
+    assert_same(question_jobs.answer_questions(spark, base), base, qs.ANSWER_QUESTIONS_SQL)

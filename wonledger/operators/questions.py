@@ -341,3 +341,60 @@ SELECT question_id, account_id, periods,
     ELSE 'unrouted' END AS intent
 FROM x
 """
+
+
+def _answer_sql() -> str:
+    labels = "CASE p WHEN 'this_week' THEN '이번 주' WHEN 'last_week' THEN '지난주' " \
+             "WHEN 'this_month' THEN '이번 달' WHEN 'last_month' THEN '지난달' END"
+    return f"""
+WITH i AS ({QUESTION_INTENTS_SQL}),
+r AS (
+  SELECT i.question_id, i.account_id, i.intent, i.category, q.asked_at, k, p
+  FROM i JOIN questions q USING (question_id), UNNEST(i.periods) WITH ORDINALITY AS u(p, k)
+  WHERE i.intent <> 'unrouted'
+),
+c AS (
+  SELECT r.question_id, r.k, l.category, SUM(l.amount) AS total, COUNT(*) AS n
+  FROM r JOIN ledger l ON l.account_id = r.account_id
+  WHERE l.decision = 'confirm' AND l.category IS NOT NULL
+    AND (r.intent <> 'category_total' OR l.category = r.category)
+    AND CASE r.p
+      WHEN 'this_week' THEN l.created_at >= r.asked_at - INTERVAL 7 DAY
+      WHEN 'last_week' THEN l.created_at >= r.asked_at - INTERVAL 14 DAY AND l.created_at < r.asked_at - INTERVAL 7 DAY
+      WHEN 'this_month' THEN date_trunc('month', l.created_at AT TIME ZONE 'UTC') = date_trunc('month', r.asked_at AT TIME ZONE 'UTC')
+      WHEN 'last_month' THEN date_trunc('month', l.created_at AT TIME ZONE 'UTC')
+                             = date_trunc('month', r.asked_at AT TIME ZONE 'UTC') - INTERVAL 1 MONTH
+      ELSE TRUE END
+  GROUP BY 1, 2, 3
+),
+t AS (
+  SELECT r.question_id, r.k, r.p, r.intent, r.category,
+    CAST(coalesce(SUM(c.total), 0) AS BIGINT) AS t, coalesce(SUM(c.n), 0) AS n,
+    arg_min(c.category, (-c.total, c.category)) AS top_c,
+    CAST(max(c.total) AS BIGINT) AS top_t,
+    arg_min(c.n, (-c.total, c.category)) AS top_n,
+    {labels} AS lab
+  FROM r LEFT JOIN c USING (question_id, k)
+  GROUP BY 1, 2, 3, 4, 5
+),
+w AS (
+  SELECT a.question_id, a.intent,
+    CASE a.intent
+      WHEN 'compare' THEN format('{{}} 지출은 {{:,}}원, {{}} 지출은 {{:,}}원으로 {{:,}}원 {{}}.', a.lab, a.t, b.lab, b.t,
+                                 abs(a.t - b.t),
+                                 CASE WHEN a.t > b.t THEN '늘었어요' WHEN a.t < b.t THEN '줄었어요' ELSE '똑같아요' END)
+      WHEN 'top_category' THEN CASE WHEN a.n = 0 THEN format('{{}}에는 지출 내역이 없어요.', a.lab)
+        ELSE format('{{}}에는 {{}}에 가장 많이 썼어요 ({{:,}}원, {{}}건).', a.lab, a.top_c, a.top_t, a.top_n) END
+      WHEN 'category_total' THEN CASE WHEN a.t = 0 THEN format('{{}}에는 {{}} 지출이 없어요.', a.lab, a.category)
+        ELSE format('{{}} {{}} 지출은 총 {{:,}}원이에요 ({{}}건).', a.lab, a.category, a.t, a.n) END
+      WHEN 'total' THEN format('{{}} 총 지출은 {{:,}}원이에요 ({{}}건).', a.lab, a.t, a.n)
+    END AS answer
+  FROM t a LEFT JOIN t b ON b.question_id = a.question_id AND b.k = 2
+  WHERE a.k = 1
+)
+SELECT i.question_id, i.account_id, i.intent, w.answer, 0 AS steps, false AS used_llm
+FROM i LEFT JOIN w USING (question_id)
+"""
+
+
+ANSWER_QUESTIONS_SQL = _answer_sql()
