@@ -161,3 +161,46 @@ def test_quantiles_within_rank_tolerance(spark, data_dir, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_summarizer_failures_affect_only_their_rows(spark, data_dir):
+    from wonledger import vocab
+    from wonledger.operators import reports
+
+    base = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, base)
+    briefings = reports.weekly_briefing(t.ledger, t.accounts, report_jobs.AS_OF).drop("summary")
+    spenders = sorted(r.account_id for r in briefings.filter("count > 0").select("account_id").collect())
+    bad = set(spenders[::3])
+
+    def summarizer(pdf):
+        # A made-up summarizer that fails for some accounts.
+        if any(a in bad for a in pdf["account_id"]):
+            raise RuntimeError("service down")
+        return [f"요약 {total:,}원" for total in pdf["total"]]
+
+    got = {r.account_id: r.summary for r in reports.summarize_briefings(briefings, summarizer).collect()}
+    for r in briefings.collect():
+        if r["count"] == 0:
+            assert got[r.account_id] == vocab.BRIEFING_EMPTY
+        elif r.account_id in bad:
+            assert got[r.account_id] == vocab.BRIEFING_FAILED
+        else:
+            assert got[r.account_id] == f"요약 {r.total:,}원"
+
+
+def test_corrected_ledger_overlays_winning_corrections(spark, data_dir):
+    from wonledger.operators import corrections as corr
+
+    base = os.path.join(data_dir, "odd")
+    t = Tables(spark, base)
+    fixed = {r.id: r for r in corr.apply_corrections(t.ledger, t.corrections).corrected.collect()}
+    full = corr.corrected_ledger(t.ledger, t.corrections).collect()
+    assert len(full) == t.ledger.count()
+    original = {r.id: r for r in t.ledger.collect()}
+    for r in full:
+        if r.id in fixed:
+            assert (r.category, r.decision, r.confidence, r.reason) == (
+                fixed[r.id].category, "confirm", None, "사람이 직접 지정")
+        else:
+            assert r == original[r.id]

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from oracle import assert_same
+from wonledger.operators import corrections as corr
 from wonledger.operators import questions as qs
 from wonledger.operators import reports as rp
 from wonledger.operators import spend
@@ -18,6 +19,8 @@ CASES = {
     "flag_stale": (capture_jobs.flag_stale, cap_sql.FLAG_STALE_SQL),
     "dedup_captures": (capture_jobs.dedup_captures, cap_sql.DEDUP_CAPTURES_SQL),
     "filter_spend": (report_jobs.filter_spend, spend.FILTER_SPEND_SQL),
+    "rejected_captures": (capture_jobs.rejected_captures, cap_sql.REJECTED_CAPTURES_SQL),
+    "rejected_corrections": (report_jobs.rejected_corrections, corr.REJECTED_CORRECTIONS_SQL),
     "filter_period": (report_jobs.filter_period, spend.filter_period_sql(report_jobs.AS_OF)),
 }
 

@@ -75,21 +75,21 @@ def apply_corrections(ledger: DataFrame, corrections: DataFrame) -> CorrectionRe
 
 
 def corrected_ledger(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The ledger with valid corrections applied, as reports should read it."""
-    fixed = apply_corrections(ledger, corrections).corrected.withColumnRenamed("category", "_c")
-    keep = ledger.join(fixed.select("account_id", "id"), ["account_id", "id"], "left_anti")
-    cols = [c for c in ledger.columns]
-    patched = ledger.join(fixed.select("account_id", "id", "_c"), ["account_id", "id"]).select(
-        *[
-            F.col("_c").alias("category") if c == "category"
-            else F.lit(vocab.CONFIRM).alias("decision") if c == "decision"
-            else F.lit(None).cast("double").alias("confidence") if c == "confidence"
-            else F.lit(vocab.REASON_HUMAN).alias("reason") if c == "reason"
-            else F.col(c)
-            for c in cols
-        ]
+    """The whole ledger with valid corrections applied, as reports should
+    read it: one left join of the ledger to the winning correction per id."""
+    fixed = apply_corrections(ledger, corrections).corrected.select(
+        "account_id", "id", F.col("category").alias("_c")
     )
-    return keep.unionByName(patched)
+    hit = F.col("_c").isNotNull()
+    return ledger.join(fixed, ["account_id", "id"], "left").select(*[
+        F.when(hit, F.col("_c")).otherwise(F.col("category")).alias("category") if c == "category"
+        else F.when(hit, F.lit(vocab.CONFIRM)).otherwise(F.col("decision")).alias("decision") if c == "decision"
+        else F.when(hit, F.lit(None).cast("double")).otherwise(F.col("confidence")).alias("confidence")
+        if c == "confidence"
+        else F.when(hit, F.lit(vocab.REASON_HUMAN)).otherwise(F.col("reason")).alias("reason") if c == "reason"
+        else F.col(c)
+        for c in ledger.columns
+    ])
 
 
 def resolve_map(changes: DataFrame) -> DataFrame:
@@ -207,3 +207,16 @@ SELECT l.id, l.account_id, l.merchant, l.amount, w.category, 'confirm' AS decisi
        CAST(NULL AS DOUBLE) AS confidence, '사람이 직접 지정' AS reason, l.created_at
 FROM ledger l JOIN w ON w.account_id = l.account_id AND w.id = l.id
 """
+
+
+REJECTED_CORRECTIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM corrections)
+SELECT c.id, c.account_id, c.category, c.corrected_at, c.seq,
+  CASE WHEN c.category IS NULL OR c.category NOT IN
+         ('음식점','카페','베이커리','편의점','쇼핑','의류','식료품','교육','여가/오락','의료','미용','교통','여행','기타')
+       THEN 'unknown_category' ELSE 'unknown_id' END AS reject_reason
+FROM c
+WHERE c.category IS NULL
+   OR c.category NOT IN ('음식점','카페','베이커리','편의점','쇼핑','의류','식료품','교육','여가/오락','의료','미용','교통','여행','기타')
+   OR NOT EXISTS (SELECT 1 FROM ledger l WHERE l.account_id = c.account_id AND l.id = c.id)
+"""

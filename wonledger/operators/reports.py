@@ -462,8 +462,9 @@ def summarize_briefings(briefings: DataFrame, summarizer=None) -> DataFrame:
     summarizer is a function ``pandas.DataFrame -> pandas.Series`` of strings
     that receives the columns ``account_id``, ``total``, ``count`` and
     ``payload`` (the briefing as JSON); it runs in Arrow batches on the
-    executors. A batch that raises, or a null result, gives the fixed failure
-    text for its rows only. Accounts without spend never reach it.
+    executors. When a batch raises, its rows are asked again one at a time,
+    so only the rows that fail (or come back null or empty) get the fixed
+    failure text. Accounts without spend never reach it.
     """
     empty = F.col("count") == 0
     if summarizer is None:
@@ -476,16 +477,26 @@ def summarize_briefings(briefings: DataFrame, summarizer=None) -> DataFrame:
     todo = briefings.filter(~empty).select("account_id", "total", "count", payload.alias("payload"))
     failed = vocab.BRIEFING_FAILED
 
+    def clean(texts, n):
+        import pandas as pd
+        texts = list(pd.Series(texts).reset_index(drop=True))
+        if len(texts) != n:
+            raise ValueError("summarizer returned a different number of rows")
+        return [t if isinstance(t, str) and t.strip() else failed for t in texts]
+
     def run(batches):
         import pandas as pd
         for pdf in batches:
-            out = []
             try:
-                texts = pd.Series(summarizer(pdf)).reset_index(drop=True)
-                for t in texts:
-                    out.append(t if isinstance(t, str) and t.strip() else failed)
+                out = clean(summarizer(pdf), len(pdf))
             except Exception:
-                out = [failed] * len(pdf)
+                # Isolate the failing rows: ask again one row at a time.
+                out = []
+                for i in range(len(pdf)):
+                    try:
+                        out.extend(clean(summarizer(pdf.iloc[i:i + 1].reset_index(drop=True)), 1))
+                    except Exception:
+                        out.append(failed)
             yield pd.DataFrame({"account_id": pdf["account_id"].to_numpy(), "summary": out})
 
     written = todo.mapInPandas(run, "account_id long, summary string")

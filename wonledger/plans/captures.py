@@ -18,6 +18,7 @@ def read_captures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capture rows that cannot be read, with the reason and original values."""
     return read(Tables(spark, base_dir).captures).rejected
 
 

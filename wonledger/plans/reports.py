@@ -132,3 +132,9 @@ def category_map_as_of(spark: SparkSession, base_dir: str,
 def classify_merchants_learned(spark: SparkSession, base_dir: str) -> DataFrame:
     from wonledger.operators.merchant_model import classify_merchants_learned as run
     return run(Tables(spark, base_dir).ledger)
+
+
+def rejected_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrections that cannot be applied: unknown category or ledger id."""
+    t = Tables(spark, base_dir)
+    return corr.apply_corrections(t.ledger, t.corrections).rejected

@@ -141,3 +141,20 @@ SELECT h.capture_id, h.account_id, h.raw_text_hash,
                       WHERE l.account_id = h.account_id AND l.raw_text_hash = h.raw_text_hash)) AS is_duplicate
 FROM h JOIN f USING (capture_id)
 """
+
+
+# SQL: quarantined capture rows with the reason they could not be read.
+REJECTED_CAPTURES_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM captures),
+p AS (
+  SELECT *,
+    regexp_full_match(captured_at,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2}|\+[0-9]{4})?') AS ok,
+    try_strptime(replace(substr(captured_at, 1, 19), ' ', 'T'), '%Y-%m-%dT%H:%M:%S') AS wall
+  FROM d
+)
+SELECT capture_id, account_id, raw_text, captured_at, received_at,
+  CASE WHEN raw_text IS NULL THEN 'null_text' WHEN captured_at IS NULL THEN 'null_time' ELSE 'bad_time' END
+    AS reject_reason
+FROM p WHERE raw_text IS NULL OR captured_at IS NULL OR NOT ok OR wall IS NULL
+"""
