@@ -83,14 +83,55 @@ def block_merchant(block: Column) -> Column:
     )
 
 
-def anchors_and_payments(text: Column) -> tuple[Column, Column]:
-    """(anchor count, extractable payment count) of a capture text, computed
-    on the block array in place — no explode and no shuffle."""
+def readable_payments(text: Column, captured_at: Column, offset_s: Column) -> tuple[Column, Column]:
+    """(anchor count, array of readable payments) of one capture, computed
+    on the block array in place — no explode and no shuffle.
+
+    Each payment is a struct of block_index, merchant, amount,
+    force_escalate and occurred_at; every block is read exactly once.
+    """
+    first = F.regexp_instr(text, F.lit(f"(?U){T.ANCHOR}"))
+    header = F.substring(text, F.lit(1), first - 1)
+    blocks = F.regexp_extract_all(text, F.lit(_BLOCKS), 1)
+    parsed = F.transform(blocks, lambda b, i: F.struct(
+        i.cast("int").alias("block_index"),
+        block_merchant(b).alias("merchant"),
+        block_amount(b).alias("amount"),
+        (block_kind(b) == F.lit(T.KIND_WITHDRAWAL)).alias("force_escalate"),
+        b.alias("_block"),
+    ))
+    readable = F.filter(parsed, lambda p: p["amount"].isNotNull() & p["merchant"].isNotNull())
+    timed = F.transform(readable, lambda p: F.struct(
+        p["block_index"].alias("block_index"), p["merchant"].alias("merchant"), p["amount"].alias("amount"),
+        p["force_escalate"].alias("force_escalate"),
+        payment_time(p["_block"], header, captured_at, offset_s).alias("occurred_at"),
+    ))
+    return F.size(blocks), timed
+
+
+def readable_count(text: Column) -> tuple[Column, Column]:
+    """(anchor count, readable payment count) of a capture text, without
+    rebuilding payment times."""
     blocks = F.regexp_extract_all(text, F.lit(_BLOCKS), 1)
     readable = F.filter(blocks, lambda b: block_amount(b).isNotNull() & block_merchant(b).isNotNull())
     return F.size(blocks), F.size(readable)
 
 
+def explode_payments(rows: DataFrame, payments_col: str = "payments") -> DataFrame:
+    """One row per payment of rows that carry a ``readable_payments`` array:
+    capture_id, block_index, account_id, merchant, amount, force_escalate,
+    occurred_at, captured_at, utc_offset_s, received_at."""
+    return rows.select(
+        "capture_id", "account_id", "captured_at", "utc_offset_s", "received_at",
+        F.explode(payments_col).alias("_p"),
+    ).select(
+        "capture_id", F.col("_p.block_index").alias("block_index"), "account_id",
+        F.col("_p.merchant").alias("merchant"), F.col("_p.amount").alias("amount"),
+        F.col("_p.force_escalate").alias("force_escalate"), F.col("_p.occurred_at").alias("occurred_at"),
+        "captured_at", "utc_offset_s", "received_at",
+    )
+
+
 def extract_payments(blocks: DataFrame) -> DataFrame:
     """Payments of both kinds from blocks in a single pass; blocks without an
     amount or a readable name are dropped."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wonledger import vocab
-from wonledger.operators.extract import anchors_and_payments
+from wonledger.operators.extract import readable_count, readable_payments
 
 
 def text_hash(text: Column) -> Column:
@@ -94,18 +94,27 @@ def flag_stale(valid_captures: DataFrame) -> DataFrame:
     )
 
 
-def capture_status(valid_captures: DataFrame, capture_log: DataFrame) -> DataFrame:
+def capture_status(valid_captures: DataFrame, capture_log: DataFrame,
+                   keep_payments: bool = False) -> DataFrame:
     """Gate status, anchor count, payment count and partial flag per capture.
 
-    Anchors and readable payments are counted on each text's block array in
+    Anchors and readable payments are read from each text's block array in
     place, so the only shuffles are the hash aggregate of the duplicate check
-    and the join of first sightings back on capture_id.
+    and the join of first sightings back on capture_id. With
+    ``keep_payments`` the readable payments stay on the row as an array
+    (``payments``), so later steps explode them instead of reading the text
+    again (see ``extract.explode_payments``).
     """
     new_ids = first_sightings(valid_captures, capture_log).filter(~F.col("logged")).select(
         F.col("first.capture_id").alias("capture_id"), F.lit(True).alias("_new")
     )
-    n_anchors, n_payments = anchors_and_payments(F.col("raw_text"))
-    counted = valid_captures.withColumn("_a", n_anchors).withColumn("_n", n_payments)
+    if keep_payments:
+        n_anchors, pays = readable_payments(F.col("raw_text"), F.col("captured_at"), F.col("utc_offset_s"))
+        counted = valid_captures.withColumn("_a", n_anchors).withColumn("payments", pays) \
+            .withColumn("_n", F.size("payments"))
+    else:
+        n_anchors, n_readable = readable_count(F.col("raw_text"))
+        counted = valid_captures.withColumn("_a", n_anchors).withColumn("_n", n_readable)
     stale = delay_micros() > F.lit(vocab.STALE_AFTER_SECONDS * 1_000_000)
     extracted = F.col("_n")
     status = (
@@ -116,12 +125,13 @@ def capture_status(valid_captures: DataFrame, capture_log: DataFrame) -> DataFra
     )
     accepted = status == F.lit(vocab.STATUS_ACCEPTED)
     anchors = F.col("_a").cast("int")
+    extra = ["payments"] if keep_payments else []
     return (
         counted.join(new_ids, "capture_id", "left")
         .select(
             "capture_id", "account_id", status.alias("status"), anchors.alias("anchors"),
             F.when(accepted, extracted).otherwise(F.lit(0)).cast("int").alias("payment_count"),
             (accepted & (extracted < anchors)).alias("partial"),
-            "raw_text", "received_at", "captured_at",
+            "raw_text", "received_at", "captured_at", "utc_offset_s", *extra,
         )
     )

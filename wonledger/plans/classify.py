@@ -33,12 +33,8 @@ def _batch(spark: SparkSession, base_dir: str, with_corrections: bool = False,
 def lookup_category(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     valid = read_captures(t.captures).valid
-    payments = extract.payments_from_captures(valid)
-    status = gate.capture_status(valid, t.capture_log)
-    accepted = payments.join(
-        status.filter(F.col("status") == F.lit(vocab.STATUS_ACCEPTED)).select("capture_id"),
-        "capture_id", "left_semi",
-    )
+    status = gate.capture_status(valid, t.capture_log, keep_payments=True)
+    accepted = extract.explode_payments(status.filter(F.col("status") == F.lit(vocab.STATUS_ACCEPTED)))
     routed = learn.lookup_category(accepted, corr.resolve_map(t.category_changes))
     return routed.select("capture_id", "block_index", "account_id", "merchant", "route", "decision",
                          "category", "confidence", "reason")
