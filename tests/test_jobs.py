@@ -204,3 +204,30 @@ def test_corrected_ledger_overlays_winning_corrections(spark, data_dir):
                 fixed[r.id].category, "confirm", None, "사람이 직접 지정")
         else:
             assert r == original[r.id]
+
+
+def test_backfill_commit_and_imputed_hours(spark, data_dir):
+    import datetime as dt
+
+    from wonledger import vocab
+    from wonledger.plans import history as history_jobs
+
+    base = os.path.join(data_dir, "odd")
+    routed = history_jobs._routed_history(spark, base)
+    store = LedgerStore(spark, new_run_root(spark, "backfill-test"))
+    written = history_jobs.commit_backfill(store, routed, Tables(spark, base).ledger)
+    rows = routed.collect()
+    ok = [r for r in rows if r.decision is not None]
+    assert written.count() == len(ok)
+    assert store.read("history_review").count() == len(rows) - len(ok)
+    judged_confirms = [r for r in ok if r.route == "judge" and r.decision == "confirm"]
+    assert store.read("category_changes").count() == len(judged_confirms)
+    kst = dt.timezone(dt.timedelta(hours=9))
+    for r in ok:
+        local = r.created_at.replace(tzinfo=dt.timezone.utc).astimezone(kst)
+        assert local.date() == r.date
+        ranges = vocab.CATEGORY_HOUR_RANGES.get(r.category, vocab.DEFAULT_HOUR_RANGES)
+        assert any(a <= local.hour < b for a, b in ranges)
+    # the same row always gets the same time
+    again = {(r.file_id, r.line_no): r.created_at for r in history_jobs._routed_history(spark, base).collect()}
+    assert all(again[(r.file_id, r.line_no)] == r.created_at for r in rows)

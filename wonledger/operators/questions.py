@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wonledger import vocab
+from wonledger.functions.lineage import ensure_checkpoint_dir
 from wonledger.functions.money import won_digits
 from wonledger.operators.reports import BRAND_DICTIONARY_SQL, brand_dictionary
 from wonledger.operators.requests import range_totals, with_bounds
@@ -92,6 +93,7 @@ def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     The labelled questions are checkpointed (a checkpoint directory is
     needed) since both the requests and the final answers read them.
     """
+    ensure_checkpoint_dir(questions.sparkSession)
     intents = question_intents(questions, ledger).checkpoint()
     routed = intents.filter(F.col("intent") != F.lit("unrouted"))
     reqs = routed.select(
@@ -206,6 +208,7 @@ class ModelPlanner(ToolPlanner):
                     texts = [None] * len(pdf)
                 yield pd.DataFrame({"question_id": pdf["question_id"], "reply": pd.Series(texts, dtype="object")})
 
+        ensure_checkpoint_dir(questions.sparkSession)
         replies = questions.select("question_id", "question", "asked_at").mapInPandas(
             call, "question_id long, reply string").checkpoint()
         parsed = F.from_json(F.col("reply"), CALL_TYPE, {"allowSingleQuotes": "false"})
@@ -234,6 +237,7 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
     """
     from wonledger.operators.requests import evaluate_requests
 
+    ensure_checkpoint_dir(questions.sparkSession)
     planner = planner or KeywordPlanner()
     q = F.col("question")
     cats = F.filter(F.array(*[F.when(q.contains(c), F.lit(c)) for c in vocab.CATEGORIES]), lambda x: x.isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wonledger import vocab
 from wonledger.functions import timecols
+from wonledger.functions.lineage import ensure_checkpoint_dir
 from wonledger.operators import ranking
 from wonledger.operators.prefix import totals_before
 from wonledger.operators.spend import merchant_matches, period_bounds, spend_rows
@@ -79,6 +80,7 @@ def stream_counts(spend: DataFrame, requests: DataFrame) -> DataFrame:
 
     Both bounds of every stream are looked up in one as-of pass over the
     spend rows keyed both ways (per category and per merchant)."""
+    ensure_checkpoint_dir(requests.sparkSession)
     st = streams(spend, requests).checkpoint()
     by_cat, by_merchant = _keyed_spend(spend)
     keys = ["account_id", "mkey", "scat"]
@@ -157,6 +159,7 @@ def evaluate_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame
     checked = requests.withColumn(
         "error", request_error(F.col("tool"), F.col("period"), F.col("category"))
     )
+    ensure_checkpoint_dir(requests.sparkSession)
     checked = checked.checkpoint()
     valid = with_bounds(checked.filter(F.col("error").isNull()))
     counts = stream_counts(spend, valid).checkpoint()

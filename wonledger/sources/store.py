@@ -8,6 +8,7 @@ Tables under one root folder:
 * ``review_queue``     – rejected input for people to look at
 * ``alerts_outbox``    – escalation alerts waiting to be delivered
 * ``capture_rejects``  – capture rows that could not be read
+* ``history_review``   – history rows whose judging failed
 
 Every append is idempotent: rows whose key is already stored are skipped
 (an anti join against the table), so a retried batch or a rerun of the same
@@ -18,13 +19,13 @@ session's ``spark.checkpoint.dir``), never a machine-local one on a cluster.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wonledger.functions import timecols
+from wonledger.functions.lineage import checkpoint_root, ensure_checkpoint_dir
 
 KEYS = {
     "capture_log": ["account_id", "raw_text_hash"],
@@ -33,35 +34,10 @@ KEYS = {
     "review_queue": ["capture_id", "block_index", "reason"],
     "alerts_outbox": ["capture_id", "block_index"],
     "capture_rejects": ["capture_id"],
+    "history_review": ["file_id", "line_no", "reason"],
 }
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Only a local session without that setting gets a private temporary
-    folder, which is then also set as its checkpoint directory.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="wonledger-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point it at the shared root."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-
-
 def new_run_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's state under the shared root."""
     return os.path.join(checkpoint_root(spark), "wonledger", f"{name}-{uuid.uuid4().hex}")
@@ -99,6 +75,7 @@ class LedgerStore:
         rows even if a stage is recomputed (needed when they carry
         non-deterministic values such as generated sequence numbers).
         """
+        ensure_checkpoint_dir(self.spark)
         keys = KEYS[table]
         fresh = rows
         if self.exists(table):
@@ -130,3 +107,10 @@ def append_ledger(existing: DataFrame, new_rows: DataFrame, order: list[str]) ->
     fresh = new_rows.join(existing.select("id"), "id", "left_anti").dropDuplicates(["id"])
     base = existing.select(F.coalesce(F.max("seq"), F.lit(0)).alias("m")).scalar()
     return fresh.orderBy(*order).withColumn("seq", base + F.lit(1) + F.monotonically_increasing_id())
+
+
+def number_after(existing_seq: DataFrame, rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` with a ``seq`` above every seq in ``existing_seq``, increasing
+    in ``order`` (a distributed range sort; see ``append_ledger``)."""
+    base = existing_seq.select(F.coalesce(F.max("seq"), F.lit(0)).alias("m")).scalar()
+    return rows.orderBy(*order).withColumn("seq", base + F.lit(1) + F.monotonically_increasing_id())
