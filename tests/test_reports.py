@@ -78,3 +78,25 @@ def test_briefing_summaries(spark, data_dir, folder):
             assert r.summary == vocab.BRIEFING_EMPTY
         else:
             assert f"{r.total:,}" in r.summary and r.by_category[0].category in r.summary
+
+
+ARRAY_CASES = {
+    "spending_overview": (jobs.spending_overview, reports.spending_overview_sql(AS_OF)),
+    "query_spending": (jobs.query_spending, reports.query_spending_sql(AS_OF)),
+    "weekly_briefing": (jobs.weekly_briefing, reports.weekly_briefing_full_sql(AS_OF)),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(ARRAY_CASES))
+def test_report_arrays_match_sql(spark, data_dir, folder, name):
+    job, sql = ARRAY_CASES[name]
+    base = os.path.join(data_dir, folder)
+    assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_summaries_match_sql(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    sql = f"SELECT account_id, summary FROM ({reports.weekly_briefing_full_sql(AS_OF)})"
+    assert_same(jobs.summarize_briefings(spark, base), base, sql)

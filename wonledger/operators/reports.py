@@ -647,3 +647,72 @@ SELECT DISTINCT account_id, brand FROM (
   FROM ledger
 ) WHERE length(brand) >= 2
 """
+
+
+def spending_overview_sql(as_of: str) -> str:
+    """SQL for the whole ``spending_overview`` record, arrays included."""
+    return f"""
+WITH s AS (
+  SELECT account_id, amount, category, created_at, (created_at AT TIME ZONE 'Asia/Seoul')::date AS d
+  FROM ledger WHERE decision = 'confirm' AND category IS NOT NULL
+),
+daily AS ({DAILY_TOTALS_SQL}),
+dl AS (SELECT account_id, list({{'date': date, 'total': total}} ORDER BY date) AS daily FROM daily GROUP BY 1),
+wl AS (
+  SELECT account_id, list({{'week_start': week_start, 'total': total}} ORDER BY week_start) AS weekly
+  FROM ({WEEKLY_TOTALS_SQL}) GROUP BY 1
+),
+cat AS (SELECT account_id, category, CAST(SUM(amount) AS BIGINT) AS total, COUNT(*) AS count FROM s GROUP BY 1, 2),
+cl AS (
+  SELECT account_id, CAST(SUM(total) AS BIGINT) AS total, CAST(SUM(count) AS BIGINT) AS count,
+         list({{'category': category, 'total': total, 'count': count}} ORDER BY total DESC, category) AS by_category
+  FROM cat GROUP BY 1
+),
+mt AS ({month_total_sql(as_of)})
+SELECT a.account_id, coalesce(cl.total, 0) AS total, coalesce(cl.count, 0) AS count, mt.total AS month_total,
+       coalesce(dl.daily, []) AS daily, coalesce(wl.weekly, []) AS weekly, coalesce(cl.by_category, []) AS by_category
+FROM (SELECT DISTINCT account_id FROM accounts) a
+LEFT JOIN cl USING (account_id) LEFT JOIN dl USING (account_id) LEFT JOIN wl USING (account_id)
+LEFT JOIN mt USING (account_id)
+"""
+
+
+def query_spending_sql(as_of: str) -> str:
+    """SQL for ``query_spending`` with its by_category arrays."""
+    periods = " UNION ALL ".join(f"SELECT '{p}' AS period" for p in vocab.PERIODS)
+    return f"""
+WITH c AS (SELECT account_id, period, category, CAST(SUM(amount) AS BIGINT) AS total, COUNT(*) AS count
+           FROM ({period_rows_sql(as_of)}) GROUP BY 1, 2, 3),
+t AS (SELECT account_id, period, CAST(SUM(total) AS BIGINT) AS total, CAST(SUM(count) AS BIGINT) AS count,
+             list({{'category': category, 'total': total, 'count': count}} ORDER BY total DESC, category) AS by_category
+      FROM c GROUP BY 1, 2)
+SELECT a.account_id, p.period, coalesce(t.total, 0) AS total, coalesce(t.count, 0) AS count,
+       coalesce(t.by_category, []) AS by_category
+FROM (SELECT DISTINCT account_id FROM accounts) a CROSS JOIN ({periods}) p
+LEFT JOIN t ON t.account_id = a.account_id AND t.period = p.period
+"""
+
+
+def weekly_briefing_full_sql(as_of: str) -> str:
+    """SQL for ``weekly_briefing`` including the default summary sentence."""
+    return f"""
+WITH c AS (
+  SELECT account_id, category, CAST(SUM(amount) AS BIGINT) AS total, COUNT(*) AS count
+  FROM ledger WHERE decision = 'confirm' AND category IS NOT NULL
+    AND created_at >= TIMESTAMPTZ '{as_of}' - INTERVAL 7 DAY
+  GROUP BY 1, 2
+),
+t AS (SELECT account_id, CAST(SUM(total) AS BIGINT) AS total, CAST(SUM(count) AS BIGINT) AS count,
+             list({{'category': category, 'total': total, 'count': count}} ORDER BY total DESC, category) AS by_category
+      FROM c GROUP BY 1),
+b AS (
+  SELECT a.account_id, coalesce(t.total, 0) AS total, coalesce(t.count, 0) AS count,
+         coalesce(t.by_category, []) AS by_category
+  FROM (SELECT DISTINCT account_id FROM accounts) a LEFT JOIN t USING (account_id)
+)
+SELECT account_id, total, count, by_category,
+  CASE WHEN count = 0 THEN '{vocab.BRIEFING_EMPTY}'
+       ELSE format('최근 7일 동안 총 {{:,}}원을 썼고, 가장 많이 쓴 카테고리는 {{}}({{:,}}원)예요.',
+                   total, by_category[1].category, by_category[1].total) END AS summary
+FROM b
+"""
