@@ -231,3 +231,38 @@ def test_backfill_commit_and_imputed_hours(spark, data_dir):
     # the same row always gets the same time
     again = {(r.file_id, r.line_no): r.created_at for r in history_jobs._routed_history(spark, base).collect()}
     assert all(again[(r.file_id, r.line_no)] == r.created_at for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_rows_and_alerts_follow_the_batch(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    t = Tables(spark, base)
+    run = classify._batch(spark, base)
+    status = run.status.collect()
+    review = run.review.collect()
+    by_reason = {}
+    for r in review:
+        by_reason.setdefault(r.reason, []).append(r)
+    assert {r.capture_id for r in by_reason.get("stale_capture", [])} == {s.capture_id for s in status if s.status == "stale"}
+    assert {r.capture_id for r in by_reason.get("ocr_parse_fail", [])} == {
+        s.capture_id for s in status if s.status == "parse_failed"}
+    assert {r.capture_id for r in by_reason.get("partial_parse_fail", [])} == {s.capture_id for s in status if s.partial}
+    failed = {(r.capture_id, r.block_index) for r in run.routed.collect() if r.judge_outcome == "failure"}
+    assert {(r.capture_id, r.block_index) for r in by_reason.get("llm_unavailable", [])} == failed
+    raw = {s.capture_id: s.raw_text for s in status}
+    for r in review:
+        if r.reason != "llm_unavailable":
+            assert r.block_index is None and r.raw_text == raw[r.capture_id]
+    accounts = {a.account_id: a for a in t.accounts.collect()}
+    ledger = run.ledger.collect()
+    expected = {(r.capture_id, r.block_index): r for r in ledger if r.decision == "escalate"
+                and accounts[r.account_id].notify_topic is not None
+                and accounts[r.account_id].review_base_url is not None}
+    alerts = {(a.capture_id, a.block_index): a for a in run.alerts.collect()}
+    assert set(alerts) == set(expected)
+    for k, a in alerts.items():
+        row = expected[k]
+        acc = accounts[row.account_id]
+        assert a.topic == acc.notify_topic and a.title == "카테고리 확인 필요"
+        assert a.message == f"{row.merchant} / {row.amount:,}원"
+        assert a.url == f"{acc.review_base_url}/review/{row.id}"
