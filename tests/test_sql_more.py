@@ -64,3 +64,12 @@ def test_evidence_and_answers_match_sql(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     assert_same(classify.attach_evidence(spark, base), base, judge.ATTACH_EVIDENCE_SQL)
     assert_same(question_jobs.answer_questions(spark, base), base, qs.ANSWER_QUESTIONS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_history_csv_matches_sql(spark, data_dir, folder):
+    from wonledger.plans import history as history_jobs
+    from wonledger.sources.history_csv import READ_HISTORY_CSV_SQL
+
+    base = os.path.join(data_dir, folder)
+    assert_same(history_jobs.read_history_csv(spark, base), base, READ_HISTORY_CSV_SQL)
