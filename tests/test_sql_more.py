@@ -73,3 +73,22 @@ def test_history_csv_matches_sql(spark, data_dir, folder):
 
     base = os.path.join(data_dir, folder)
     assert_same(history_jobs.read_history_csv(spark, base), base, READ_HISTORY_CSV_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_extraction_matches_sql(spark, data_dir, folder):
+    from wonledger.operators import extract
+
+    base = os.path.join(data_dir, folder)
+    assert_same(capture_jobs.split_payment_blocks(spark, base), base, extract.SPLIT_PAYMENT_BLOCKS_SQL)
+    assert_same(capture_jobs.extract_card_payments(spark, base), base, extract.EXTRACT_CARD_PAYMENTS_SQL)
+    assert_same(capture_jobs.extract_withdrawals(spark, base), base, extract.EXTRACT_WITHDRAWALS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_times_and_status_match_sql(spark, data_dir, folder):
+    from wonledger.operators import extract
+
+    base = os.path.join(data_dir, folder)
+    assert_same(capture_jobs.resolve_payment_time(spark, base), base, extract.RESOLVE_PAYMENT_TIME_SQL)
+    assert_same(capture_jobs.capture_status(spark, base), base, extract.CAPTURE_STATUS_SQL)

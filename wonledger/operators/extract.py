@@ -209,3 +209,141 @@ def payments_from_captures(valid_captures: DataFrame) -> DataFrame:
         "capture_id", "block_index", "account_id", "merchant", "amount", "force_escalate",
         "occurred_at", "captured_at", "utc_offset_s", "received_at",
     )
+
+
+# ---------------------------------------------------------------------------
+# The same rules as SQL for DuckDB (RE2 has no lookahead, so blocks come from
+# splitting the text at its anchors: block i = anchor i + the text after it).
+# White space and digits are spelled as the Unicode classes Java's (?U) uses.
+# ---------------------------------------------------------------------------
+
+def _blocks_sql() -> str:
+    from wonledger.sources.captures import VALID_CAPTURES_SQL
+
+    sp = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
+    anchor = rf"[\p{{Nd}},]+{sp}*원{sp}*(?:결제|출금)"
+    return f"""
+WITH v AS ({VALID_CAPTURES_SQL}),
+a AS (
+  SELECT capture_id, account_id, captured_at, utc_offset_s, received_at, raw_text,
+         regexp_extract_all(raw_text, '{anchor}') AS anchors,
+         string_split_regex(raw_text, '{anchor}') AS pieces
+  FROM v
+),
+b AS (
+  SELECT capture_id, CAST(i - 1 AS INTEGER) AS block_index, account_id, captured_at, utc_offset_s,
+         received_at, anchors[i] AS anchor, anchors[i] || pieces[i + 1] AS block, pieces[1] AS header
+  FROM a, range(1, len(anchors) + 1) AS t(i)
+)
+SELECT capture_id, block_index, account_id, captured_at, utc_offset_s, received_at, block, header,
+  regexp_extract(anchor, '(결제|출금)$', 1) AS kind,
+  TRY_CAST(NULLIF(replace(translate(regexp_extract(anchor, '^([\\p{{Nd}},]+)', 1),
+                                    '{T._DIGITS_FROM}', '{T._DIGITS_TO}'), ',', ''), '') AS BIGINT) AS amount
+FROM b
+"""
+
+
+def _payments_sql() -> str:
+    sp = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
+    strip = r"'^[\t\n\x{0b}\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+$'"
+    banner = rf"(?s)결제{sp}*\|{sp}*(.+?)\n?{sp}*잔액"
+    centre = rf"(?s)체크카드{sp}*\|{sp}*(.+?){sp}*잔액"
+    withdrawal = rf"통장{sp}*(?:→|>+){sp}*([^\n]+?)(?:\n|$)"
+    return f"""
+WITH k AS ({_blocks_sql()}),
+m AS (
+  SELECT *, CASE WHEN kind = '출금'
+    THEN NULLIF(regexp_replace(regexp_extract(block, '{withdrawal}', 1), {strip}, '', 'g'), '')
+    ELSE NULLIF(regexp_replace(replace(coalesce(NULLIF(regexp_extract(block, '{banner}', 1), ''),
+                                                NULLIF(regexp_extract(block, '{centre}', 1), '')),
+                                       chr(10), ''), {strip}, '', 'g'), '') END AS merchant
+  FROM k WHERE amount IS NOT NULL
+)
+SELECT capture_id, block_index, account_id, merchant, amount, kind = '출금' AS force_escalate,
+       kind, captured_at, utc_offset_s, received_at, block, header
+FROM m WHERE merchant IS NOT NULL
+"""
+
+
+SPLIT_PAYMENT_BLOCKS_SQL = f"""
+SELECT capture_id, block_index, account_id, kind, amount, block, header FROM ({_blocks_sql()})
+"""
+
+EXTRACT_CARD_PAYMENTS_SQL = f"""
+SELECT capture_id, block_index, account_id, merchant, amount, force_escalate
+FROM ({_payments_sql()}) WHERE kind = '결제'
+"""
+
+EXTRACT_WITHDRAWALS_SQL = f"""
+SELECT capture_id, block_index, account_id, merchant, amount, force_escalate
+FROM ({_payments_sql()}) WHERE kind = '출금'
+"""
+
+
+def _times_sql() -> str:
+    sp = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
+    clock = rf"(어제{sp}*)?(오전|오후){sp}*(\p{{Nd}}{{1,2}}):(\p{{Nd}}{{2}})"
+    digits = f"'{T._DIGITS_FROM}', '{T._DIGITS_TO}'"
+    return f"""
+WITH p AS ({_payments_sql()}),
+c AS (
+  SELECT *, regexp_extract(block, '{clock}', 0) AS clock,
+         (captured_at AT TIME ZONE 'UTC') + to_seconds(utc_offset_s) AS wall,
+         TRY_CAST(translate(NULLIF(regexp_extract(header, '(\\p{{Nd}}{{1,2}})일', 1), ''), {digits}) AS INTEGER)
+           AS header_day
+  FROM p
+),
+t AS (
+  SELECT *,
+    TRY_CAST(translate(regexp_extract(clock, '(\\p{{Nd}}{{1,2}}):(\\p{{Nd}}{{2}})$', 1), {digits}) AS INTEGER) % 12
+      + CASE WHEN contains(clock, '오후') THEN 12 ELSE 0 END AS hour,
+    TRY_CAST(translate(regexp_extract(clock, '(\\p{{Nd}}{{1,2}}):(\\p{{Nd}}{{2}})$', 2), {digits}) AS INTEGER) AS minute
+  FROM c
+),
+r AS (
+  SELECT *, CASE WHEN clock <> '' THEN try(make_timestamp(year(wall), month(wall),
+                                                          coalesce(header_day, day(wall)), hour, minute, 0)) END
+              AS rebuilt
+  FROM t
+)
+SELECT capture_id, block_index, account_id,
+  CASE WHEN rebuilt IS NULL THEN captured_at
+       ELSE timezone('UTC', rebuilt - CASE WHEN starts_with(clock, '어제') THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END
+                                    - to_seconds(utc_offset_s)) END AS occurred_at,
+  utc_offset_s
+FROM r
+"""
+
+
+RESOLVE_PAYMENT_TIME_SQL = _times_sql()
+
+
+def _status_sql() -> str:
+    from wonledger.sources.captures import DEDUP_CAPTURES_SQL, VALID_CAPTURES_SQL
+
+    sp = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
+    anchor = rf"[\p{{Nd}},]+{sp}*원{sp}*(?:결제|출금)"
+    return f"""
+WITH v AS ({VALID_CAPTURES_SQL}),
+d AS ({DEDUP_CAPTURES_SQL}),
+n AS (SELECT capture_id, COUNT(*) AS n FROM ({_payments_sql()}) GROUP BY 1),
+s AS (
+  SELECT v.capture_id, v.account_id, d.is_duplicate,
+         epoch_us(v.received_at) - epoch_us(v.captured_at) > 300000000 AS stale,
+         CAST(len(regexp_extract_all(v.raw_text, '{anchor}')) AS INTEGER) AS anchors,
+         CAST(coalesce(n.n, 0) AS INTEGER) AS extracted
+  FROM v JOIN d USING (capture_id) LEFT JOIN n USING (capture_id)
+),
+st AS (
+  SELECT *, CASE WHEN is_duplicate THEN 'duplicate' WHEN stale THEN 'stale'
+                 WHEN extracted = 0 THEN 'parse_failed' ELSE 'accepted' END AS status
+  FROM s
+)
+SELECT capture_id, account_id, status, anchors,
+       CASE WHEN status = 'accepted' THEN extracted ELSE 0 END AS payment_count,
+       status = 'accepted' AND extracted < anchors AS partial
+FROM st
+"""
+
+
+CAPTURE_STATUS_SQL = _status_sql()
