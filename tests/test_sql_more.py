@@ -92,3 +92,14 @@ def test_times_and_status_match_sql(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     assert_same(capture_jobs.resolve_payment_time(spark, base), base, extract.RESOLVE_PAYMENT_TIME_SQL)
     assert_same(capture_jobs.capture_status(spark, base), base, extract.CAPTURE_STATUS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_routing_matches_sql(spark, data_dir, folder):
+    from wonledger.operators import extract, judge, learn
+    from wonledger.plans import classify
+
+    base = os.path.join(data_dir, folder)
+    assert_same(classify.capture_quality_report(spark, base), base, extract.CAPTURE_QUALITY_REPORT_SQL)
+    assert_same(classify.lookup_category(spark, base), base, learn.LOOKUP_CATEGORY_SQL)
+    assert_same(classify.judge_merchants(spark, base), base, judge.judge_merchants_sql(learn.misses_sql()))

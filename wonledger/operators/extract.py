@@ -318,7 +318,8 @@ FROM r
 RESOLVE_PAYMENT_TIME_SQL = _times_sql()
 
 
-def _status_sql() -> str:
+def status_rows_sql() -> str:
+    """SQL: gate status per valid capture, with its arrival time."""
     from wonledger.sources.captures import DEDUP_CAPTURES_SQL, VALID_CAPTURES_SQL
 
     sp = r"[\t\n\x{0b}\f\r\x{85}\p{Z}]"
@@ -328,7 +329,7 @@ WITH v AS ({VALID_CAPTURES_SQL}),
 d AS ({DEDUP_CAPTURES_SQL}),
 n AS (SELECT capture_id, COUNT(*) AS n FROM ({_payments_sql()}) GROUP BY 1),
 s AS (
-  SELECT v.capture_id, v.account_id, d.is_duplicate,
+  SELECT v.capture_id, v.account_id, v.received_at, v.raw_text, d.is_duplicate,
          epoch_us(v.received_at) - epoch_us(v.captured_at) > 300000000 AS stale,
          CAST(len(regexp_extract_all(v.raw_text, '{anchor}')) AS INTEGER) AS anchors,
          CAST(coalesce(n.n, 0) AS INTEGER) AS extracted
@@ -341,9 +342,45 @@ st AS (
 )
 SELECT capture_id, account_id, status, anchors,
        CASE WHEN status = 'accepted' THEN extracted ELSE 0 END AS payment_count,
-       status = 'accepted' AND extracted < anchors AS partial
+       status = 'accepted' AND extracted < anchors AS partial, received_at, raw_text
 FROM st
 """
 
 
+def _status_sql() -> str:
+    return f"SELECT capture_id, account_id, status, anchors, payment_count, partial FROM ({status_rows_sql()})"
+
+
 CAPTURE_STATUS_SQL = _status_sql()
+
+
+def accepted_payments_sql() -> str:
+    """SQL: payments of accepted captures."""
+    return f"""
+SELECT p.* FROM ({_payments_sql()}) p
+JOIN ({status_rows_sql()}) s ON s.capture_id = p.capture_id AND s.status = 'accepted'
+"""
+
+
+def capture_quality_report_sql() -> str:
+    from wonledger.sources.captures import REJECTED_CAPTURES_SQL
+
+    return f"""
+WITH r AS (
+  SELECT capture_id, account_id, received_at, status, partial, payment_count FROM ({status_rows_sql()})
+  UNION ALL
+  SELECT capture_id, account_id, received_at, 'invalid', false, 0 FROM ({REJECTED_CAPTURES_SQL})
+)
+SELECT account_id, (received_at AT TIME ZONE 'Asia/Seoul')::date AS day, COUNT(*) AS captures,
+  COUNT(*) FILTER (WHERE status = 'accepted') AS accepted,
+  COUNT(*) FILTER (WHERE status = 'duplicate') AS duplicate,
+  COUNT(*) FILTER (WHERE status = 'stale') AS stale,
+  COUNT(*) FILTER (WHERE status = 'parse_failed') AS parse_failed,
+  COUNT(*) FILTER (WHERE status = 'invalid') AS invalid,
+  COUNT(*) FILTER (WHERE partial) AS partial,
+  CAST(SUM(payment_count) AS BIGINT) AS payments
+FROM r GROUP BY 1, 2
+"""
+
+
+CAPTURE_QUALITY_REPORT_SQL = capture_quality_report_sql()

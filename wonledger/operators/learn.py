@@ -168,3 +168,42 @@ def learn_categories(
         F.when(~hit, F.coalesce(F.col("_j"), F.lit("failure"))).alias("judge_outcome"),
     )
     return routed.unionByName(withdrawals)
+
+
+def _map_sql() -> str:
+    return """
+SELECT account_id, merchant, arg_max(category, (seq, updated_at, category)) AS category
+FROM category_changes GROUP BY 1, 2
+"""
+
+
+def lookup_category_sql() -> str:
+    from wonledger.operators.extract import accepted_payments_sql
+
+    return f"""
+WITH p AS ({accepted_payments_sql()}),
+m AS ({_map_sql()})
+SELECT p.capture_id, p.block_index, p.account_id, p.merchant,
+  CASE WHEN p.force_escalate THEN 'withdrawal' WHEN m.category IS NOT NULL THEN 'hit' ELSE 'miss' END AS route,
+  CASE WHEN p.force_escalate THEN 'escalate' WHEN m.category IS NOT NULL THEN 'confirm' END AS decision,
+  CASE WHEN NOT p.force_escalate THEN m.category END AS category,
+  CASE WHEN NOT p.force_escalate AND m.category IS NOT NULL THEN 1.0 END AS confidence,
+  CASE WHEN p.force_escalate THEN '{vocab.REASON_WITHDRAWAL}'
+       WHEN m.category IS NOT NULL THEN '{vocab.REASON_CACHE_HIT}' END AS reason
+FROM p LEFT JOIN m ON m.account_id = p.account_id AND m.merchant = p.merchant
+"""
+
+
+LOOKUP_CATEGORY_SQL = lookup_category_sql()
+
+
+def misses_sql() -> str:
+    """SQL: (merchant, amount) of accepted payments the fixed map misses."""
+    return f"SELECT merchant, amount FROM ({lookup_category_sql()}) l " \
+           f"JOIN (SELECT capture_id, block_index, amount FROM ({_accepted()})) p USING (capture_id, block_index) " \
+           f"WHERE route = 'miss'"
+
+
+def _accepted() -> str:
+    from wonledger.operators.extract import accepted_payments_sql
+    return accepted_payments_sql()
