@@ -103,3 +103,24 @@ def test_routing_matches_sql(spark, data_dir, folder):
     assert_same(classify.capture_quality_report(spark, base), base, extract.CAPTURE_QUALITY_REPORT_SQL)
     assert_same(classify.lookup_category(spark, base), base, learn.LOOKUP_CATEGORY_SQL)
     assert_same(classify.judge_merchants(spark, base), base, judge.judge_merchants_sql(learn.misses_sql()))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_learning_and_batch_match_sql(spark, data_dir, folder):
+    from wonledger.operators import learn
+    from wonledger.plans import classify
+
+    base = os.path.join(data_dir, folder)
+    assert_same(classify.learn_categories(spark, base), base, learn.LEARN_CATEGORIES_SQL)
+    assert_same(classify.process_captures(spark, base), base, learn.PROCESS_CAPTURES_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_review_and_alerts_match_sql(spark, data_dir, folder):
+    from wonledger.operators import learn
+    from wonledger.plans import classify
+
+    base = os.path.join(data_dir, folder)
+    assert_same(classify.review_queue(spark, base), base, learn.REVIEW_QUEUE_SQL)
+    assert_same(classify.review_backlog(spark, base), base, learn.REVIEW_BACKLOG_SQL)
+    assert_same(classify.escalation_alerts(spark, base), base, learn.ESCALATION_ALERTS_SQL)

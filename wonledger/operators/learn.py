@@ -207,3 +207,132 @@ def misses_sql() -> str:
 def _accepted() -> str:
     from wonledger.operators.extract import accepted_payments_sql
     return accepted_payments_sql()
+
+
+_CATEGORY_LIST = ", ".join(f"'{c}'" for c in vocab.CATEGORIES)
+
+
+def learning_sql(with_corrections: bool) -> str:
+    """SQL: every accepted payment routed through the learning map in
+    arrival order, with judge outcome, amount and payment time; with
+    ``with_corrections`` valid human corrections write the map at their
+    corrected_at (before payments received later)."""
+    from wonledger.operators.extract import RESOLVE_PAYMENT_TIME_SQL, status_rows_sql, _payments_sql
+    from wonledger.operators.judge import judge_merchants_sql
+
+    fixes = f"""
+  SELECT c.account_id, l.merchant, c.category, c.corrected_at
+  FROM (SELECT DISTINCT * FROM corrections) c
+  JOIN ledger l ON l.account_id = c.account_id AND l.id = c.id
+  WHERE c.category IN ({_CATEGORY_LIST})""" if with_corrections else """
+  SELECT CAST(NULL AS BIGINT) AS account_id, CAST(NULL AS VARCHAR) AS merchant,
+         CAST(NULL AS VARCHAR) AS category, CAST(NULL AS TIMESTAMPTZ) AS corrected_at WHERE false"""
+    return f"""
+WITH st AS MATERIALIZED ({status_rows_sql()}),
+pay AS MATERIALIZED (
+  SELECT p.capture_id, p.block_index, p.account_id, p.merchant, p.amount, p.force_escalate, p.received_at
+  FROM ({_payments_sql()}) p JOIN st ON st.capture_id = p.capture_id AND st.status = 'accepted'
+),
+tm AS MATERIALIZED (SELECT capture_id, block_index, occurred_at FROM ({RESOLVE_PAYMENT_TIME_SQL})),
+m AS ({_map_sql()}),
+lk AS MATERIALIZED (
+  SELECT pay.*, m.category AS v0 FROM pay LEFT JOIN m USING (account_id, merchant)
+),
+j AS MATERIALIZED ({judge_merchants_sql("SELECT merchant, amount FROM lk WHERE NOT force_escalate AND v0 IS NULL")}),
+fx AS ({fixes}),
+ev AS (
+  SELECT lk.account_id, lk.merchant, lk.received_at AS t, 0 AS tie, lk.capture_id, lk.block_index, lk.amount,
+         j.outcome, j.category AS jc, j.confidence AS jconf, j.reason AS jr, j.calls, j.searches,
+         CAST(NULL AS VARCHAR) AS ccat
+  FROM lk LEFT JOIN j USING (merchant, amount) WHERE NOT lk.force_escalate
+  UNION ALL
+  SELECT account_id, merchant, corrected_at, 1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, category
+  FROM fx
+),
+o AS (
+  SELECT ev.*, m.category AS v0,
+         row_number() OVER (PARTITION BY ev.account_id, ev.merchant ORDER BY t, tie, capture_id, block_index) AS rn
+  FROM ev LEFT JOIN m USING (account_id, merchant)
+),
+f AS (
+  SELECT *, min(CASE WHEN tie = 1 OR outcome = 'confirm' THEN rn END)
+              OVER (PARTITION BY account_id, merchant) AS fc_rn
+  FROM o
+),
+g AS (
+  SELECT *,
+    max(CASE WHEN rn = fc_rn THEN tie END) OVER (PARTITION BY account_id, merchant) AS fc_tie,
+    max(CASE WHEN rn = fc_rn THEN coalesce(ccat, jc) END) OVER (PARTITION BY account_id, merchant) AS fc_cat,
+    last_value(ccat IGNORE NULLS) OVER (PARTITION BY account_id, merchant ORDER BY rn
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS corr_before
+  FROM f
+),
+val AS (
+  SELECT *, coalesce(corr_before, CASE WHEN fc_tie = 0 AND v0 IS NULL AND fc_rn < rn THEN fc_cat END, v0) AS value
+  FROM g WHERE tie = 0
+)
+SELECT capture_id, block_index, account_id, merchant, amount,
+  CASE WHEN value IS NOT NULL THEN 'hit' ELSE 'judge' END AS route,
+  CASE WHEN value IS NOT NULL THEN 'confirm' WHEN outcome IN ('confirm', 'escalate') THEN outcome END AS decision,
+  CASE WHEN value IS NOT NULL THEN value ELSE jc END AS category,
+  CASE WHEN value IS NOT NULL THEN 1.0 ELSE jconf END AS confidence,
+  CASE WHEN value IS NOT NULL THEN '{vocab.REASON_CACHE_HIT}' ELSE jr END AS reason,
+  CASE WHEN value IS NULL THEN coalesce(outcome, 'failure') END AS judge_outcome,
+  tm.occurred_at
+FROM val LEFT JOIN tm USING (capture_id, block_index)
+UNION ALL
+SELECT lk.capture_id, lk.block_index, lk.account_id, lk.merchant, lk.amount, 'withdrawal', 'escalate',
+  NULL, NULL, '{vocab.REASON_WITHDRAWAL}', NULL, tm.occurred_at
+FROM lk LEFT JOIN tm USING (capture_id, block_index) WHERE lk.force_escalate
+"""
+
+
+LEARN_CATEGORIES_SQL = f"""
+SELECT capture_id, block_index, account_id, merchant, route, decision, category, confidence, reason
+FROM ({learning_sql(True)})
+"""
+
+PROCESS_CAPTURES_SQL = f"""
+SELECT capture_id, block_index, account_id, merchant, amount, category, decision, confidence, reason,
+       occurred_at AS created_at
+FROM ({learning_sql(False)}) WHERE decision IS NOT NULL
+"""
+
+
+def _review_sql() -> str:
+    from wonledger.operators.extract import status_rows_sql
+
+    return f"""
+WITH st AS MATERIALIZED ({status_rows_sql()}),
+lr AS MATERIALIZED ({learning_sql(False)})
+SELECT capture_id, CAST(NULL AS INTEGER) AS block_index, account_id, '{vocab.REVIEW_STALE}' AS reason, raw_text
+FROM st WHERE status = 'stale'
+UNION ALL
+SELECT capture_id, NULL, account_id, '{vocab.REVIEW_PARSE_FAIL}', raw_text FROM st WHERE status = 'parse_failed'
+UNION ALL
+SELECT capture_id, NULL, account_id, '{vocab.REVIEW_PARTIAL}', raw_text FROM st WHERE partial
+UNION ALL
+SELECT capture_id, block_index, account_id, '{vocab.REVIEW_LLM_UNAVAILABLE}',
+       merchant || ' / ' || CAST(amount AS VARCHAR) || '원 — 가맹점 판단 실패'
+FROM lr WHERE route = 'judge' AND judge_outcome = 'failure'
+"""
+
+
+REVIEW_QUEUE_SQL = _review_sql()
+
+REVIEW_BACKLOG_SQL = f"""
+WITH r AS ({REVIEW_QUEUE_SQL}),
+t AS (SELECT DISTINCT capture_id, received_at FROM captures)
+SELECT r.account_id, r.reason, COUNT(*) AS items, min(t.received_at) AS oldest, max(t.received_at) AS newest
+FROM r JOIN t USING (capture_id) GROUP BY 1, 2
+"""
+
+ESCALATION_ALERTS_SQL = f"""
+WITH p AS ({PROCESS_CAPTURES_SQL})
+SELECT p.capture_id, p.block_index, p.account_id, a.notify_topic AS topic, '{vocab.ALERT_TITLE}' AS title,
+       p.merchant || ' / ' || format('{{:,}}', p.amount) || '원' AS message,
+       a.review_base_url || '/review/' || 'c' || CAST(p.capture_id AS VARCHAR) || '-' || CAST(p.block_index AS VARCHAR)
+         AS url
+FROM p JOIN accounts a ON a.account_id = p.account_id
+WHERE p.decision = 'escalate' AND a.notify_topic IS NOT NULL AND a.review_base_url IS NOT NULL
+"""
