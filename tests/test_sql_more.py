@@ -124,3 +124,13 @@ def test_review_and_alerts_match_sql(spark, data_dir, folder):
     assert_same(classify.review_queue(spark, base), base, learn.REVIEW_QUEUE_SQL)
     assert_same(classify.review_backlog(spark, base), base, learn.REVIEW_BACKLOG_SQL)
     assert_same(classify.escalation_alerts(spark, base), base, learn.ESCALATION_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_replay_matches_sql(spark, data_dir, folder):
+    from wonledger.operators import history
+    from wonledger.plans import history as history_jobs
+
+    base = os.path.join(data_dir, folder)
+    assert_same(history_jobs.replay_report(spark, base), base, history.REPLAY_REPORT_SQL)
+

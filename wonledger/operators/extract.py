@@ -384,3 +384,6 @@ FROM r GROUP BY 1, 2
 
 
 CAPTURE_QUALITY_REPORT_SQL = capture_quality_report_sql()
+
+
+STREAM_CAPTURES_SQL = f"SELECT capture_id, account_id, status, payment_count FROM ({status_rows_sql()})"

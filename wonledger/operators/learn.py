@@ -336,3 +336,10 @@ SELECT p.capture_id, p.block_index, p.account_id, a.notify_topic AS topic, '{voc
 FROM p JOIN accounts a ON a.account_id = p.account_id
 WHERE p.decision = 'escalate' AND a.notify_topic IS NOT NULL AND a.review_base_url IS NOT NULL
 """
+
+
+STREAM_LEDGER_SQL = f"""
+SELECT capture_id, block_index, account_id, merchant, amount, category, decision, confidence, reason,
+       occurred_at AS created_at
+FROM ({learning_sql(True)}) WHERE decision IS NOT NULL
+"""

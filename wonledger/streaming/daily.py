@@ -50,3 +50,10 @@ def current_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
         rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
         .select("account_id", "date", "total", "count")
     )
+
+
+DAILY_SPEND_SQL = """
+SELECT account_id, (created_at AT TIME ZONE 'Asia/Seoul')::date AS date, CAST(SUM(amount) AS BIGINT) AS total,
+       COUNT(*) AS count
+FROM ledger WHERE decision = 'confirm' AND category IS NOT NULL GROUP BY 1, 2
+"""
