@@ -88,7 +88,10 @@ def stream_counts(spend: DataFrame, requests: DataFrame) -> DataFrame:
         st.filter(F.col("lo").isNotNull()).select("request_id", *keys, F.lit("lo").alias("edge"),
                                                   F.col("lo").alias("at"))
     )
-    got = totals_before(by_cat.unionByName(by_merchant), points, keys, ["request_id", "edge"])
+    # Only rows of streams some request asks about take part (a semi join to
+    # the small set of stream keys).
+    rows = by_cat.unionByName(by_merchant).join(st.select(*keys).distinct(), keys, "left_semi")
+    got = totals_before(rows, points, keys, ["request_id", "edge"])
     edge = F.col("edge")
     per_stream = got.groupBy("request_id", *keys).agg(
         F.sum(F.when(edge == "hi", F.col("sum_before"))).alias("s_hi"),
@@ -126,9 +129,10 @@ def list_rows(spend: DataFrame, requests: DataFrame, limit: int = vocab.MAX_LIST
     by_cat, by_merchant = _keyed_spend(spend)
     keys = ["account_id", "mkey", "scat"]
     order = [F.asc("created_at"), F.asc("seq")]
+    wanted_keys = counts.filter(F.col("count") > 0).select(*keys).distinct()
     ranked = ranking.bucketed_rank(
-        by_cat.unionByName(by_merchant), keys, order, timecols.local_date(F.col("created_at"), "UTC"),
-        bucket_descending=False, rank_col="srank",
+        by_cat.unionByName(by_merchant).join(wanted_keys, keys, "left_semi"), keys, order,
+        timecols.local_date(F.col("created_at"), "UTC"), bucket_descending=False, rank_col="srank",
     )
     want = counts.filter(F.col("count") > 0).select(
         "request_id", *keys,
