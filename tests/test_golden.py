@@ -134,3 +134,27 @@ def test_learning_sequence(spark):
     assert (got[3].route, got[3].category) == ("hit", "카페")
     assert (got[5].route, got[5].category) == ("hit", "베이커리")
     assert (got[6].route, got[6].decision, got[6].category) == ("withdrawal", "escalate", None)
+
+
+def test_model_judge_sees_evidence_in_round_two(spark):
+    import json
+
+    misses = spark.createDataFrame([("카페A", 100), ("가게B", 200)], "merchant string, amount long")
+    evidence = spark.createDataFrame([("카페A", "커피 판매점", 1)], "keyword string, snippet string, priority int")
+
+    def model(pdf):
+        # A made-up model: search first, then confirm a cafe only when the
+        # evidence says coffee.
+        out = []
+        for _, r in pdf.iterrows():
+            if r["round"] == 1:
+                out.append(json.dumps({"reason": "r", "decision": "search", "search_query": r["merchant"] + " 업종"}))
+            elif r["snippet"] and "커피" in r["snippet"]:
+                out.append(json.dumps({"reason": "커피", "decision": "confirm", "category": "카페", "confidence": 0.9}))
+            else:
+                out.append(json.dumps({"reason": "모름", "decision": "escalate"}))
+        return out
+
+    got = {r.merchant: r for r in judge.judge_merchants(misses, judge.ModelJudge(model), evidence).collect()}
+    assert (got["카페A"].outcome, got["카페A"].category, got["카페A"].calls, got["카페A"].searches) == ("confirm", "카페", 2, 1)
+    assert (got["가게B"].outcome, got["가게B"].category) == ("escalate", None)
