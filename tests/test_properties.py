@@ -74,3 +74,21 @@ def test_reports_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_bucketed_rank_equals_plain_rank_on_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from wonledger.operators import ranking
+
+    # Made-up rows: account 1 holds most of them, spread over many days.
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 7 + 2).alias("account_id"),
+        (F.lit(1_700_000_000_000_000) + F.col("id") * 7919 % 20000 * 3_600_000_000).alias("seq"),
+    ).withColumn("seq", F.col("seq") + F.col("account_id"))
+    bucket = F.floor(F.col("seq") / F.lit(86_400_000_000))
+    got = ranking.bucketed_rank(rows, ["account_id"], [F.desc("seq")], bucket)
+    want = rows.withColumn("rank", F.row_number().over(Window.partitionBy("account_id").orderBy(F.desc("seq"))))
+    assert sorted(map(tuple, got.select("account_id", "seq", "rank").collect())) == \
+        sorted(map(tuple, want.select("account_id", "seq", "rank").collect()))
