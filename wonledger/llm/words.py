@@ -46,11 +46,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    if n:
+    """``base`` to the powers 0 to n - 1; tables of common sizes are kept."""
+    if n > SEGMENT_BYTES + 4096 or int(base) not in _POWERS:
+        out = np.full(max(n, SEGMENT_BYTES + 4096), base, np.uint64)
         out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+        out = np.cumprod(out, dtype=np.uint64)
+        if len(out) > SEGMENT_BYTES + 4096:
+            return out[:n]
+        _POWERS[int(base)] = out
+    return _POWERS[int(base)][:n]
 
 
 def joined(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
