@@ -210,6 +210,24 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, shingle_words: int = 5
     )
 
 
+def drop_near_duplicates(docs: DataFrame, threshold: int = 80, shingle_words: int = 5) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates.
+
+    Rows without a doc_id stay unless a document with an id is in their group;
+    of rows that repeat an id one stays.
+    """
+    groups_of = near_duplicates(docs, threshold, shingle_words)
+    kept = stored(groups_of.filter("kept").groupBy(F.col("doc_id").alias("_kept")).agg(
+        F.count(F.lit(1)).alias("_rows")), "kept")
+    chosen = docs.join(kept, F.expr("doc_id <=> _kept"))
+    if not kept.filter("_rows > 1").limit(1).count():
+        return chosen.select(docs.columns)
+    once = chosen.filter("_rows = 1").select(docs.columns)
+    named = chosen.filter("_rows > 1 AND doc_id IS NOT NULL").select(docs.columns).dropDuplicates(["doc_id"])
+    unnamed = chosen.filter("_rows > 1 AND doc_id IS NULL").select(docs.columns).dropDuplicates(["text"])
+    return once.union(named).union(unnamed)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), threshold=85, shingle_words=3)
