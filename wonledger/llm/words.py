@@ -23,9 +23,9 @@ _WHITE[[9, 10, 11, 12, 13, 32]] = True
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
-_BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 class Words(NamedTuple):
@@ -78,16 +78,16 @@ def split_words(texts: Sequence[str | None], lower: bool = False) -> Words:
     edges = np.flatnonzero(np.diff(inside))
     start, end = edges[::2], edges[1::2]  # every text ends with white space
     code = np.empty(len(start), np.uint64)
-    table = _BYTE_CODES[_LOWER if lower else _SAME]
+    table = BYTE_CODES[_LOWER if lower else _SAME]
     done = 0
     while done < len(start):
         base = start[done]
         upto = max(done + 1, int(np.searchsorted(end, base + SEGMENT_BYTES, side="right")))
         piece = data[base:end[upto - 1]]
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(table[piece] * powers(_BASE, len(piece)), out=sums[1:])
+        np.cumsum(table[piece] * powers(BASE, len(piece)), out=sums[1:])
         a, b = start[done:upto] - base, end[done:upto] - base
-        code[done:upto] = (sums[b] - sums[a]) * powers(_INVERSE, len(piece) + 1)[a]
+        code[done:upto] = (sums[b] - sums[a]) * powers(INVERSE, len(piece) + 1)[a]
         done = upto
     doc = np.searchsorted(offsets, start, side="right") - 1
     return Words(doc, start, end, mix(code), offsets)
@@ -107,7 +107,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts > 0) & (counts < size))
     if len(short):
         extra = np.array([
-            mix(np.cumsum(words.code[first[d]:first[d] + counts[d]] * powers(_BASE, int(counts[d])))[-1:]
+            mix(np.cumsum(words.code[first[d]:first[d] + counts[d]] * powers(BASE, int(counts[d])))[-1:]
                 + counts[d].astype(np.uint64))[0] for d in short
         ], np.uint64)
         doc, code = np.concatenate([doc, short]), np.concatenate([code, extra])
