@@ -41,7 +41,7 @@ SKETCH_LONGS = 4
 SKETCH_MARGIN = 0.15
 #: For this many turns, buckets with more than ``MAX_STRAY`` classes outside their
 #: largest component are only compared with a pivot, which joins most of them.
-PIVOT_TURNS, MAX_STRAY = 3, 64
+PIVOT_TURNS, MAX_STRAY = 2, 64
 
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -169,7 +169,7 @@ def _links(classes: DataFrame, texts: DataFrame, threshold: int, size: int) -> D
         links = stored(new if links is None else links.union(new), "links")
         if not hot.limit(1).count():
             return links
-        labels = connected_components(links)
+        labels = connected_components(links, passes=2)
         rows = (
             rows.join(hot.select("bucket", F.col("pivot.node").alias("pivot")), "bucket")
             .filter("node <> pivot").drop("component", "pivot").join(labels, "node", "left")
