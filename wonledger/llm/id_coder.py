@@ -22,7 +22,7 @@ import numpy as np
 #: Ids per block, at most.
 BLOCK_IDS = 4096
 #: Cells of the order-0 tables of one group of lanes.
-TABLE_CELLS = 6_000_000
+TABLE_CELLS = 3_000_000
 
 _U = np.uint64
 _LEAST, _LOW_MASK, _DIGIT = _U(1 << 40), _U((1 << 40) - 1), _U(16)

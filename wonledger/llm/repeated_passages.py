@@ -118,20 +118,19 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                       .filter("first < last").select("gram"), "repeated-grams")
     places = grams.join(repeated, "gram").groupBy("doc_id", "text_key").agg(
         F.collect_list("at").alias("at"), F.collect_list("gram").alias("gram"))
-    around = stored(texts.join(places, ["doc_id", "text_key"]).mapInPandas(
-        _surroundings, "doc_id long, text_key long, begin long, gram long, around binary"), "surroundings")
-    key = F.sha2("around", 256)
-    firsts = stored(around.groupBy("gram", key.alias("key")).agg(
-        F.min("doc_id").alias("first"), F.first("around").alias("around")), "distinct-surroundings")
-    seen = around.withColumn("key", key).join(firsts.select("gram", "key", "first"), ["gram", "key"])
-    whole = seen.filter(f"first < doc_id AND length(around) >= {LENGTH}").select(
-        "doc_id", "text_key", "begin", (F.col("begin") + F.length("around")).alias("end"))
+    around = texts.join(places, ["doc_id", "text_key"]).mapInPandas(
+        _surroundings, "doc_id long, text_key long, begin long, gram long, around binary")
+    around = stored(around.withColumns({"key": F.xxhash64("around"), "size": F.length("around")}), "surroundings")
+    firsts = stored(around.groupBy("gram", "key").agg(F.min("doc_id").alias("first")), "distinct-surroundings")
+    seen = around.drop("around").join(firsts, ["gram", "key"])
+    whole = seen.filter(f"first < doc_id AND size >= {LENGTH}").select(
+        "doc_id", "text_key", "begin", (F.col("begin") + F.col("size")).alias("end"))
     varied = firsts.groupBy("gram").count().filter("count > 1").select("gram")
-    strings = firsts.filter(f"length(around) >= {LENGTH}").join(varied, "gram").select(
-        "gram", "key", "first", F.posexplode(F.transform(
-            F.sequence(F.lit(1), F.length("around") - LENGTH + 1),
-            lambda n: F.xxhash64(F.substring(F.col("around"), n, F.lit(LENGTH))))).alias("shift", "string"))
-    strings = stored(strings, "strings")
+    hashes = F.transform(F.sequence(F.lit(1), F.col("size") - LENGTH + 1),
+                         lambda n: F.xxhash64(F.substring(F.col("around"), n, F.lit(LENGTH))))
+    wanted = firsts.join(varied, "gram").withColumnRenamed("first", "doc_id")
+    strings = stored(around.filter(f"size >= {LENGTH}").join(wanted, ["gram", "key", "doc_id"]).dropDuplicates(
+        ["gram", "key"]).select("gram", "key", F.col("doc_id").alias("first"), F.posexplode(hashes).alias("shift", "string")), "strings")
     earlier = strings.groupBy("gram", "string").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).filter(
         "earliest < latest")
     partly = strings.join(earlier, ["gram", "string"]).filter("earliest < first").select("gram", "key", "first", "shift")

@@ -31,9 +31,11 @@ from wonledger.sources.tables import read_table
 #: The id that ends every document.
 END_ID = 2
 #: Ids per chunk (more if one document has more), and characters per file.
-CHUNK_IDS, FILE_CHARS = 4_000_000, 24_000_000
+CHUNK_IDS, FILE_CHARS = 2_000_000, 24_000_000
 #: Distinct words whose ids a worker remembers.
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 300_000
+#: Words given to the tokenizer in one call, and characters handled together.
+WORDS_AT_ONCE, GROUP_CHARS = 10_000, 1_000_000
 
 SCHEMA = ("part int, chunk int, doc_ids array<long>, lengths array<long>, alphabet binary, "
           "blocks array<struct<n_ids:int,crc32:long,data:binary>>")
@@ -59,11 +61,12 @@ class WordTokenizer:
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
         codes = distinct.tolist()
-        new = [k for k, code in enumerate(codes) if code not in self.known]
-        if new:
-            data, _ = joined(texts)
-            first = np.full(len(codes), -1)
-            first[inverse[::-1]] = np.arange(len(inverse))[::-1]
+        unknown = [k for k, code in enumerate(codes) if code not in self.known]
+        data, _ = joined(texts)
+        first = np.zeros(len(codes), np.int64)
+        first[inverse[::-1]] = np.arange(len(inverse))[::-1]
+        for begin in range(0, len(unknown), WORDS_AT_ONCE):
+            new = unknown[begin:begin + WORDS_AT_ONCE]
             strings = [data[words.start[w]:words.end[w]].tobytes().decode() for w in first[new]]
             for k, e in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
                 self.known[codes[k]] = np.array(e.ids, "<u4").tobytes()
@@ -104,7 +107,7 @@ def _coded(path: str):
 
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
-            for group in groups(texts):
+            for group in groups(texts, GROUP_CHARS):
                 found, n = _tokenizer(path).encode(texts[group])
                 ids.append(_with_end_ids(found, n))
                 lengths.append(n + 1)
