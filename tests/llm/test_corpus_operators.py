@@ -136,7 +136,7 @@ def test_toxicity_learns_from_labels(spark, odd, empty):
 
 
 def test_quality_rejects_junk(spark, odd, empty):
-    rows = [(i, prose(i, 150), "en", None, None, None, None) for i in range(60)]
+    rows = [(i, prose(i, 900), "en", None, None, None, None) for i in range(60)]
     rows += [(100, " ".join("#$%" + w for w in prose(7, 150).split()), "en", None, None, None, None), (101, "few words", "en", None, None, None, None)]
     got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert all(got[i].kept for i in range(60)) and not got[100].kept and got[101].base_failed
