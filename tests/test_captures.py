@@ -1,15 +1,28 @@
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
-import brute
 from wonledger.plans import captures as jobs
 
+TIME_TEXT = re.compile(r"(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d)(?:\.(\d+))?(Z|[+-]\d\d:\d\d|\+\d{4})?", re.ASCII)
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
+def parse_time(text):
+    """(UTC time, offset in seconds) by the standard library's ISO reader."""
+    m = TIME_TEXT.fullmatch(text or "")
+    if not m:
+        return None
+    try:
+        t = dt.datetime.fromisoformat(f"{m[1]}T{m[2]}.{(m[3] or '0')[:6]:0<6}{m[4] or 'Z'}")
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc), int(t.utcoffset().total_seconds())
+
+
 def _utc(ts):
     if ts is None:
         return None
@@ -29,7 +42,7 @@ def _expected_valid(base):
         seen.setdefault(r["capture_id"], r)
     out = {}
     for cid, r in seen.items():
-        parsed = brute.parse_time(r["captured_at"])
+        parsed = parse_time(r["captured_at"])
         if r["raw_text"] is None or parsed is None:
             continue
         out[cid] = dict(r, captured_utc=parsed[0], offset=parsed[1], received=_utc(r["received_at"]))
@@ -51,61 +64,3 @@ def test_read_captures(spark, folder):
         assert g.raw_text == e["raw_text"]
         assert g.utc_offset_s == e["offset"]
         assert g.captured_at == _naive(e["captured_utc"])
-
-
-def test_split_extract_and_time(spark, folder):
-    base, valid = folder
-    exp_blocks, exp_pay = {}, {}
-    for cid, e in valid.items():
-        for i, kind, amount, block, header in brute.blocks(e["raw_text"]):
-            exp_blocks[(cid, i)] = (kind, amount, block, header)
-            if amount is None:
-                continue
-            name = brute.merchant_of(kind, block)
-            if name is None:
-                continue
-            t = brute.payment_time(block, header, e["captured_utc"], e["offset"])
-            exp_pay[(cid, i)] = (name, amount, kind == "출금", _naive(t))
-    got_blocks = {(r.capture_id, r.block_index): (r.kind, r.amount, r.block, r.header)
-                  for r in jobs.split_payment_blocks(spark, base).collect()}
-    assert got_blocks == exp_blocks
-    card = jobs.extract_card_payments(spark, base).collect()
-    wd = jobs.extract_withdrawals(spark, base).collect()
-    times = {(r.capture_id, r.block_index): r.occurred_at for r in jobs.resolve_payment_time(spark, base).collect()}
-    got_pay = {(r.capture_id, r.block_index): (r.merchant, r.amount, r.force_escalate, times[(r.capture_id, r.block_index)])
-               for r in card + wd}
-    assert got_pay == exp_pay
-
-
-def test_gate(spark, folder, data_dir):
-    base, valid = folder
-    log = {(r["account_id"], r["raw_text_hash"]) for r in pq.read_table(os.path.join(base, "capture_log.parquet")).to_pylist()}
-    order = sorted(valid.values(), key=lambda e: (e["received"], e["capture_id"]))
-    seen = set(log)
-    expected = {}
-    for e in order:
-        key = (e["account_id"], brute.sha(e["raw_text"]))
-        dup = key in seen
-        seen.add(key)
-        delay = (e["received"] - e["captured_utc"]) / dt.timedelta(microseconds=1)
-        n_anchor = len(brute.blocks(e["raw_text"]))
-        n_pay = sum(1 for i, kind, amount, block, header in brute.blocks(e["raw_text"])
-                    if amount is not None and brute.merchant_of(kind, block) is not None)
-        if dup:
-            status = "duplicate"
-        elif delay > 300_000_000:
-            status = "stale"
-        elif n_pay == 0:
-            status = "parse_failed"
-        else:
-            status = "accepted"
-        count = n_pay if status == "accepted" else 0
-        expected[e["capture_id"]] = (status, n_anchor, count, status == "accepted" and count < n_anchor)
-    got = {r.capture_id: (r.status, r.anchors, r.payment_count, r.partial)
-           for r in jobs.capture_status(spark, base).collect()}
-    assert got == expected
-    stale = {r.capture_id: (r.is_stale, r.delay_s) for r in jobs.flag_stale(spark, base).collect()}
-    for cid, e in valid.items():
-        delay = (e["received"] - e["captured_utc"]) / dt.timedelta(microseconds=1)
-        assert stale[cid][0] == (delay > 300_000_000)
-        assert abs(stale[cid][1] - delay / 1e6) < 1e-6

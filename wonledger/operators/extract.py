@@ -30,13 +30,18 @@ def anchor_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"(?U){T.ANCHOR}"))
 
 
+def text_header(text: Column) -> Column:
+    """The text before the first anchor; empty without an anchor. Cut by the
+    regex itself, since positions from ``regexp_instr`` count an emoji twice."""
+    return F.regexp_extract(text, rf"(?Us)^(.*?){T.ANCHOR}", 1)
+
+
 def blocks_with_context(captures: DataFrame) -> DataFrame:
     """One row per anchor with its block and header, keeping every column of
     the capture (time, offset, arrival) for the later steps."""
-    first = F.regexp_instr(F.col("raw_text"), F.lit(f"(?U){T.ANCHOR}"))
     exploded = captures.select(
         "*",
-        F.substring(F.col("raw_text"), F.lit(1), first - 1).alias("header"),
+        text_header(F.col("raw_text")).alias("header"),
         F.posexplode(F.regexp_extract_all(F.col("raw_text"), F.lit(_BLOCKS), 1)).alias("block_index", "block"),
     )
     return exploded.select(
@@ -90,8 +95,7 @@ def readable_payments(text: Column, captured_at: Column, offset_s: Column) -> tu
     Each payment is a struct of block_index, merchant, amount,
     force_escalate and occurred_at; every block is read exactly once.
     """
-    first = F.regexp_instr(text, F.lit(f"(?U){T.ANCHOR}"))
-    header = F.substring(text, F.lit(1), first - 1)
+    header = text_header(text)
     blocks = F.regexp_extract_all(text, F.lit(_BLOCKS), 1)
     parsed = F.transform(blocks, lambda b, i: F.struct(
         i.cast("int").alias("block_index"),

@@ -235,7 +235,7 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
     now, and the results are written into sentences. Columns: question_id,
     account_id, answer, calls (with their results), steps, used_llm.
     """
-    from wonledger.operators.requests import evaluate_requests
+    from wonledger.operators.requests import evaluate_requests, matching_highlights
 
     ensure_checkpoint_dir(questions.sparkSession)
     planner = planner or KeywordPlanner()
@@ -250,17 +250,14 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
     ).checkpoint()
     plans = planner.plan(base).checkpoint()
     calls = plans.select("question_id", "used_llm", F.posexplode("calls").alias("k", "c"))
+    most_calls = plans.agg(F.max(F.size("calls"))).first()[0] or 1
     requests = calls.join(base.select("question_id", "account_id", "asked_at"), "question_id").select(
-        (F.col("question_id") * 64 + F.col("k")).alias("request_id"), "question_id", "k", "account_id",
+        (F.col("question_id") * most_calls + F.col("k")).alias("request_id"), "question_id", "k", "account_id",
         F.col("c.tool").alias("tool"), F.coalesce(F.col("c.period"), F.lit("all")).alias("period"),
         F.col("c.category").alias("category"), F.col("c.merchant").alias("merchant"), "asked_at",
     )
-    answers, listings = evaluate_requests(ledger, requests)
-    picks = listings.groupBy("request_id").agg(
-        F.max_by(F.struct("merchant", "amount"), F.struct("amount", F.lit(0) - F.col("rank"))).alias("top"),
-        F.mode("weekday").alias("weekday"),
-        F.count(F.lit(1)).alias("listed"),
-    )
+    answers, _ = evaluate_requests(ledger, requests)
+    picks = matching_highlights(ledger, requests.filter(F.col("tool") == F.lit("list_transactions")))
     label = F.coalesce(_label(F.col("period")), F.lit("전체 기간"))
     subject = F.concat_ws(" ", F.col("merchant"), F.col("category"))
     sentence = (

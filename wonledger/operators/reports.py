@@ -10,6 +10,7 @@ zeros instead of disappearing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from wonledger import vocab
 from wonledger.functions import timecols
 from wonledger.functions.money import won_digits
 from wonledger.operators import ranking
-from wonledger.operators.spend import in_period, spend_rows
+from wonledger.operators.spend import in_period, period_bounds, spend_rows
 
 KST = vocab.REPORT_TZ
 QUESTION_PERIODS = ("this_week", "last_week", "this_month", "last_month")
@@ -235,20 +236,24 @@ def spending_overview(ledger: DataFrame, accounts: DataFrame, as_of: str | dt.da
 # Question periods (UTC)
 # ---------------------------------------------------------------------------
 
-def period_category_totals(ledger: DataFrame, as_of: str | dt.datetime) -> DataFrame:
-    """Spend total and count per (account, period, category) for the five
-    periods, from one conditional aggregate over the spend rows (no row is
+def period_category_totals(ledger: DataFrame, as_of: str | dt.datetime,
+                           periods: Sequence[str] = vocab.PERIODS) -> DataFrame:
+    """Spend total and count per (account, period, category) for ``periods``,
+    reading no rows older than the earliest of them, from one conditional aggregate over the spend rows (no row is
     duplicated per period before the shuffle)."""
     now = timecols.instant(as_of)
+    starts = [period_bounds(p, now)[0] for p in periods]
+    if all(s is not None for s in starts):
+        ledger = ledger.filter(F.col("created_at") >= F.least(*starts))
     aggs = []
-    for p in vocab.PERIODS:
+    for p in periods:
         cond = in_period(p, F.col("created_at"), now)
         aggs.append(F.sum(F.when(cond, F.col("amount"))).alias(f"t_{p}"))
         aggs.append(F.count_if(cond).alias(f"n_{p}"))
     wide = spend_rows(ledger).groupBy("account_id", "category").agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(p).alias("period"), F.col(f"t_{p}").alias("total"), F.col(f"n_{p}").alias("count"))
-        for p in vocab.PERIODS
+        for p in periods
     ]))
     return (
         wide.select("account_id", "category", stacked.alias("s"))
@@ -294,7 +299,7 @@ def compare_periods(ledger: DataFrame, accounts: DataFrame, as_of: str | dt.date
     """Totals of every ordered pair of the four question periods per account,
     their difference and its direction."""
     totals = (
-        period_category_totals(ledger, as_of)
+        period_category_totals(ledger, as_of, QUESTION_PERIODS)
         .groupBy("account_id").pivot("period", list(QUESTION_PERIODS))
         .agg(F.sum("total"))
     )
@@ -553,16 +558,22 @@ SELECT account_id, CAST(r AS INTEGER) AS rank, id, merchant, amount, category, c
 ) WHERE r <= 5
 """
 
-# Ledger seq values advance about 8.64e12 per day; bucketing by that width
-# keeps one (account, bucket) to roughly a day of one account's rows.
-SEQ_BUCKET_WIDTH = 8_640_000_000_000
+#: Ledger rows per range of seq values, about, when a listing is ranked.
+SEQ_RANGE_ROWS = 100_000
+
+
+def seq_range_width(ledger: DataFrame) -> int:
+    """Width of seq ranges that hold ``SEQ_RANGE_ROWS`` rows on average,
+    whatever the spacing of seq values."""
+    low, high, n = ledger.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
+    return 1 if not n else max(1, (high - low + 1) * SEQ_RANGE_ROWS // n)
 
 
 def ledger_listing(ledger: DataFrame) -> DataFrame:
     """Every ledger row with its rank per account, last inserted (largest
     seq) first."""
     ranked = ranking.bucketed_rank(
-        ledger, ["account_id"], [F.desc("seq")], F.floor(F.col("seq") / F.lit(SEQ_BUCKET_WIDTH))
+        ledger, ["account_id"], [F.desc("seq")], F.floor(F.col("seq") / F.lit(seq_range_width(ledger)))
     )
     return ranked.select("id", "account_id", "merchant", "amount", "category", "decision",
                          "confidence", "reason", "created_at", "seq", "rank")

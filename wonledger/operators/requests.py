@@ -149,6 +149,27 @@ def list_rows(spend: DataFrame, requests: DataFrame, limit: int = vocab.MAX_LIST
     )
 
 
+def matching_highlights(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per valid request with matching spend rows: ``top`` (merchant and amount
+    of the largest payment, the newest of equals), the ``weekday`` with most
+    payments (UTC label, first by code point among equals) and ``listed``, the
+    number of rows. All matching rows count, not only those a listing shows."""
+    valid = with_bounds(requests.filter(request_error(F.col("tool"), F.col("period"), F.col("category")).isNull()))
+    asked = valid.select("request_id", "account_id", "lo", "hi", F.col("category").alias("_c"), F.col("merchant").alias("_m"))
+    rows = spend_rows(ledger).select("account_id", "merchant", "category", "amount", "created_at", "seq")
+    fits = (
+        (F.col("lo").isNull() | (F.col("created_at") >= F.col("lo")))
+        & (F.col("hi").isNull() | (F.col("created_at") < F.col("hi")))
+        & (F.col("_c").isNull() | (F.col("_c") == F.col("category")))
+        & (F.coalesce("_m", F.lit("")).isin("") | merchant_matches(F.col("merchant"), F.col("_m")))
+    )
+    labels = F.array(*[F.lit(d) for d in vocab.WEEKDAY_LABELS])
+    weekday = F.element_at(labels, timecols.local_weekday(F.col("created_at"), "UTC") + 1)
+    return asked.join(rows, "account_id").filter(fits).groupBy("request_id").agg(
+        F.max_by(F.struct("merchant", "amount"), F.struct("amount", "created_at", "seq")).alias("top"),
+        F.mode(weekday, True).alias("weekday"), F.count(F.lit(1)).alias("listed"))
+
+
 def evaluate_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(answers, listings) for a table of requests.
 

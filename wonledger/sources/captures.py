@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # then optionally 'Z', '+HH:MM', '-HH:MM' or '+HHMM'.
 CAPTURED_AT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?"
-    r"(Z|([+-])([0-9]{2}):([0-9]{2})|\+([0-9]{2})([0-9]{2}))?$"
+    r"(Z|([+-])([0-9]{2}):([0-9]{2})|\+([0-9]{2})([0-9]{2}))?\z"
 )
 
 VALID_COLUMNS = ("capture_id", "account_id", "raw_text", "captured_at", "utc_offset_s", "received_at")
@@ -41,9 +41,9 @@ def parse_device_time(text: Column) -> tuple[Column, Column]:
     the session time zone (the date is checked by building its UTC midnight).
     """
     ok = text.rlike(CAPTURED_AT)
-    tail = F.substring(text, 20, 64)
+    tail = F.substring(text, F.lit(20), F.char_length(text))
     fraction = F.rpad(F.substring(F.regexp_extract(tail, r"^\.([0-9]+)", 1), 1, 6), 6, "0")
-    zone = F.regexp_extract(tail, r"(Z|[+-][0-9]{2}:[0-9]{2}|\+[0-9]{4})$", 1)
+    zone = F.regexp_extract(tail, r"(Z|[+-][0-9]{2}:[0-9]{2}|\+[0-9]{4})\z", 1)
     hh, mi, ss = _digits(text, 12, 2), _digits(text, 15, 2), _digits(text, 18, 2)
     midnight = F.try_make_timestamp(
         _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), F.lit(0), F.lit(0),

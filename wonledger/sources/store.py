@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,18 @@ def new_run_root(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "wonledger", f"{name}-{uuid.uuid4().hex}")
 
 
+def path_holds_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path``. Any fault other than a
+    missing or empty folder is raised, so it is never taken for "no state"."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -52,11 +65,7 @@ class LedgerStore:
         return os.path.join(self.root, table)
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except Exception:
-            return False
+        return path_holds_table(self.spark, self.path(table))
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame | None:
         """The stored table, or an empty frame shaped like ``like``."""
@@ -79,8 +88,9 @@ class LedgerStore:
         keys = KEYS[table]
         fresh = rows
         if self.exists(table):
-            stored = self.spark.read.parquet(self.path(table)).select(*keys)
-            fresh = rows.join(stored, keys, "left_anti")
+            stored = self.spark.read.parquet(self.path(table)).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+            fresh = rows.join(stored, same, "left_anti")
         fresh = fresh.dropDuplicates(keys)
         if keep:
             fresh = fresh.checkpoint()
