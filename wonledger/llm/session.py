@@ -14,7 +14,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     that later steps read fixed rows and nothing upstream runs again."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
