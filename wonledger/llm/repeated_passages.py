@@ -1,17 +1,18 @@
 """Removing passages that an earlier document already has, byte by byte.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
-document with a smaller id. Positions are ranked by growing prefixes, and those
-that turn out to be unique drop out before the next, longer prefix:
-
-1. Prefixes of ``GRAM`` bytes, at sampled positions only: of the grams inside
-   any ``LENGTH`` bytes, the one with the smallest hash is always sampled, so
-   equal strings meet at the same gram.
-2. The whole surroundings of a sampled gram, which hold every string of
-   ``LENGTH`` bytes that the gram stands for. If an earlier document has equal
-   surroundings, all their bytes go, and no single string has to be looked at.
-3. The single strings of ``LENGTH`` bytes, only where one gram has different
-   surroundings, that is at the ends of repeated passages.
+document with a smaller id. Strings are ranked by growing parts, and those that
+turn out to be unique drop out before the next, longer part:
+
+1. Neighbouring strings form a block: in each string, the 16-byte part with the
+   smallest hash is its anchor, and neighbours with one anchor go together. All
+   strings of a block hold its core, the bytes that they share, and lie in its
+   hull, the bytes that they cover.
+2. If a core is in no other document, the block's strings are unique. If an
+   earlier document has an equal hull, all its bytes go. Only the other blocks
+   are split into smaller ones, with longer cores, down to single strings.
+
+Equal strings have equal anchors at equal distances, so they always meet.
 """
 
 from __future__ import annotations
@@ -29,39 +30,53 @@ from wonledger.llm.session import stored
 from wonledger.llm.words import BASE, BYTE_CODES, INVERSE, groups, joined, mix, powers
 from wonledger.sources.tables import read_table
 
-LENGTH, GRAM = 50, 16
-#: Grams inside LENGTH bytes.
-SPAN = LENGTH - GRAM + 1
+LENGTH, ANCHOR = 50, 16
+#: Distances that an anchor can have from the start of its string.
+SPAN = LENGTH - ANCHOR + 1
+#: Strings per block, at most, in each turn; their cores have 16, 45 and 50 bytes.
+BLOCK_STRINGS = (SPAN, 6, 1)
 _PIECE = 1 << 20
 
+_BLOCKS = "doc_id long, text_key long, begin long, size long, core long, hull long"
 
-def _sliding(values: np.ndarray, span: int, choose: np.ufunc) -> np.ndarray:
-    """``choose`` (minimum or maximum) over every ``span`` neighbours."""
-    have = 1
-    while have < span:
-        step = min(have, span - have)
-        values = choose(values[:-step], values[step:])
+
+def _anchors(codes: np.ndarray) -> np.ndarray:
+    """For each run of ``SPAN`` codes, where its first smallest one is."""
+    at, least, have = np.arange(len(codes)), codes, 1
+    while have < SPAN:
+        step = min(have, SPAN - have)
+        later = least[step:] < least[:-step]
+        at, least = np.where(later, at[step:], at[:-step]), np.where(later, least[step:], least[:-step])
         have += step
-    return values
+    return at
 
 
-def sampled_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position, hash) of the sampled grams of one text's bytes."""
-    at, codes = [], []
-    for begin in range(0, max(0, len(data) - LENGTH + 1), _PIECE):
-        piece = data[begin:begin + _PIECE + 2 * LENGTH]
+def blocks_of(data: np.ndarray, strings: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Rows begin, size, core and hull: blocks of up to ``strings`` neighbours
+    among the strings of one text that start where ``wanted`` is true."""
+    found = [np.empty((4, 0), np.int64)]
+    for offset in range(0, len(data) - LENGTH + 1, _PIECE):
+        piece = data[offset:offset + _PIECE + LENGTH - 1]
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(BYTE_CODES[piece] * powers(BASE, len(piece)), out=sums[1:])
-        code = mix((sums[GRAM:] - sums[:-GRAM]) * powers(INVERSE, len(sums) - GRAM))
-        least = _sliding(code, SPAN, np.minimum)
-        edge = np.zeros(SPAN - 1, np.uint64)
-        chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), SPAN, np.maximum) == code)
-        at.append(chosen + begin)
-        codes.append(code[chosen])
-    if not at:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    at, first = np.unique(np.concatenate(at), return_index=True)
-    return at, np.concatenate(codes)[first]
+        shift = powers(INVERSE, len(sums))
+        anchor = _anchors(mix((sums[ANCHOR:] - sums[:-ANCHOR]) * shift[:-ANCHOR]))
+        start = np.arange(len(anchor))
+        near = anchor - (anchor - start) // strings * strings  # where the block's core begins
+        edge = np.flatnonzero(near[1:] != near[:-1]) + 1
+        if wanted is None:
+            begin, end = np.append(0, edge), np.append(edge, len(near))
+        else:
+            use = wanted[offset:offset + len(near)]
+            edge = np.union1d(edge, np.flatnonzero(use[1:] != use[:-1]) + 1)
+            begin, end = np.append(0, edge), np.append(edge, len(near))
+            begin, end = begin[use[begin]], end[use[begin]]
+        core, last = near[begin], end + LENGTH - 1
+        found.append(np.stack([
+            begin + offset, end - begin,
+            mix((sums[core + LENGTH - strings + 1] - sums[core]) * shift[core]).view(np.int64),
+            mix((sums[last] - sums[begin]) * shift[begin] + (last - begin).view(np.uint64)).view(np.int64)]))
+    return np.concatenate(found, axis=1)
 
 
 def _texts(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
@@ -72,27 +87,27 @@ def _texts(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
             yield part.start + k, data[offsets[k]:offsets[k + 1] - 1]
 
 
-def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
-        found = [(k, *sampled_grams(data)) for k, data in _texts(batch)]
-        size = [len(at) for _, at, _ in found]
-        yield pd.DataFrame({
-            "doc_id": np.repeat(ids, size), "text_key": np.repeat(keys, size),
-            "at": np.concatenate([a for _, a, _ in found] or [np.empty(0, np.int64)]),
-            "gram": np.concatenate([c for _, _, c in found] or [np.empty(0, np.uint64)]).view(np.int64)})
+def _covered(begins: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges."""
+    change = np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(change)[:size] > 0
 
 
-def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes around each repeated gram."""
-    for batch in batches:
-        rows = []
-        for k, data in _texts(batch):
-            doc, key = batch["doc_id"].iat[k], batch["text_key"].iat[k]
-            for at, gram in zip(batch["at"].iat[k].tolist(), batch["gram"].iat[k].tolist()):
-                begin = max(0, at - SPAN + 1)
-                rows.append((doc, key, begin, gram, data[begin:at + LENGTH].tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "text_key", "begin", "gram", "around"])
+def _blocks(strings: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for k, data in _texts(batch):
+                wanted = None
+                if "begins" in batch:
+                    wanted = _covered(batch["begins"].iat[k], batch["ends"].iat[k], len(data))
+                found.append((k, blocks_of(data, strings, wanted)))
+            size = [b.shape[1] for _, b in found]
+            rows = np.concatenate([b for _, b in found] or [np.empty((4, 0), np.int64)], axis=1)
+            yield pd.DataFrame({
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), size), "text_key": np.repeat(batch["text_key"].to_numpy(), size),
+                "begin": rows[0], "size": rows[1], "core": rows[2], "hull": rows[3]})
+    return run
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,45 +115,42 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for k, data in _texts(batch):
             kept, spans = data, 0
-            begins, ends = batch["begins"].iat[k], batch["ends"].iat[k]
+            begins = batch["begins"].iat[k]
             if begins is not None and len(begins):
-                change = np.bincount(begins, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
-                gone = np.cumsum(change)[:-1] > 0
+                gone = _covered(begins, batch["ends"].iat[k], len(data))
                 kept, spans = data[~gone], int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
             rows.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept.tobytes()).hexdigest(), kept.tobytes()))
         yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).assign(
             doc_id=batch["doc_id"].to_numpy())
 
 
+def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the arrays begins and ends of their ``ranges``."""
+    return texts.join(ranges.groupBy("doc_id", "text_key").agg(
+        F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")), ["doc_id", "text_key"], how)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(doc_id, text_key, begin, end) of byte ranges that an earlier document
     of ``texts`` (doc_id, text_key, text) has; ranges may overlap."""
-    grams = texts.mapInPandas(_grams, "doc_id long, text_key long, at long, gram long")
-    repeated = stored(grams.groupBy("gram").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                      .filter("first < last").select("gram"), "repeated-grams")
-    places = grams.join(repeated, "gram").groupBy("doc_id", "text_key").agg(
-        F.collect_list("at").alias("at"), F.collect_list("gram").alias("gram"))
-    around = texts.join(places, ["doc_id", "text_key"]).mapInPandas(
-        _surroundings, "doc_id long, text_key long, begin long, gram long, around binary")
-    around = stored(around.withColumns({"key": F.xxhash64("around"), "size": F.length("around")}), "surroundings")
-    firsts = stored(around.groupBy("gram", "key").agg(F.min("doc_id").alias("first")), "distinct-surroundings")
-    seen = around.drop("around").join(firsts, ["gram", "key"])
-    whole = seen.filter(f"first < doc_id AND size >= {LENGTH}").select(
-        "doc_id", "text_key", "begin", (F.col("begin") + F.col("size")).alias("end"))
-    varied = firsts.groupBy("gram").count().filter("count > 1").select("gram")
-    hashes = F.transform(F.sequence(F.lit(1), F.col("size") - LENGTH + 1),
-                         lambda n: F.xxhash64(F.substring(F.col("around"), n, F.lit(LENGTH))))
-    wanted = firsts.join(varied, "gram").withColumnRenamed("first", "doc_id")
-    strings = stored(around.filter(f"size >= {LENGTH}").join(wanted, ["gram", "key", "doc_id"]).dropDuplicates(
-        ["gram", "key"]).select("gram", "key", F.col("doc_id").alias("first"), F.posexplode(hashes).alias("shift", "string")), "strings")
-    earlier = strings.groupBy("gram", "string").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).filter(
-        "earliest < latest")
-    partly = strings.join(earlier, ["gram", "string"]).filter("earliest < first").select("gram", "key", "first", "shift")
-    # Only the first document with these surroundings needs them string by string.
-    ends = seen.filter("first = doc_id").join(partly, ["gram", "key", "first"]).select(
-        "doc_id", "text_key", (F.col("begin") + F.col("shift")).alias("begin"),
-        (F.col("begin") + F.col("shift") + LENGTH).alias("end"))
-    return whole.union(ends)
+    spans, left = None, None
+    for strings in BLOCK_STRINGS:
+        source = texts if left is None else _with_ranges(texts, left, "inner")
+        blocks = source.mapInPandas(_blocks(strings), _BLOCKS)
+        if left is not None:
+            blocks = stored(blocks, "blocks")
+        several = stored(blocks.groupBy("core").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                         .filter("low < high").select("core"), "repeated-cores")
+        blocks = stored(blocks.join(several, "core"), "repeated-blocks")
+        hulls = stored(blocks.groupBy("core", "hull").agg(F.min("doc_id").alias("first")), "hulls")
+        varied = hulls.groupBy("core").agg((F.count(F.lit(1)) > 1).alias("varied"))
+        seen = stored(blocks.join(hulls.join(varied, "core"), ["core", "hull"]).filter("first < doc_id OR varied").select(
+            "doc_id", "text_key", "begin", "size", (F.col("first") < F.col("doc_id")).alias("whole")), "judged-blocks")
+        whole = seen.filter("whole").select("doc_id", "text_key", "begin", F.expr(f"begin + size + {LENGTH - 1}").alias("end"))
+        spans = whole if spans is None else spans.union(whole)
+        # Only the first document with a hull needs it in smaller blocks.
+        left = seen.filter("NOT whole").select("doc_id", "text_key", "begin", F.expr("begin + size").alias("end"))
+    return spans
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -153,9 +165,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     spans = repeated_spans(texts.filter(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}"))
-    spans = spans.distinct().groupBy("doc_id", "text_key").agg(
-        F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
-    return texts.join(spans, ["doc_id", "text_key"], "left").mapInPandas(
+    return _with_ranges(texts, spans, "left").mapInPandas(
         _cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, doc_id long")
 
 
