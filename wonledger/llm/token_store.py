@@ -7,7 +7,8 @@ a checksum (see ``id_coder``). The files are a Parquet table written by Spark:
 a lost task is simply run again.
 
 Columns: part, chunk, doc_ids and lengths (ids per document, with the end id),
-alphabet (the distinct ids of the chunk), blocks (n_ids, crc32, data).
+alphabet and frequencies (the distinct ids of the chunk and how frequent they
+are), blocks (n_ids, crc32, data).
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wonledger.functions.udfs import ship_package_with_udfs
-from wonledger.llm.id_coder import Block, decode, encode
+from wonledger.llm.id_coder import Alphabet, Block, decode, encode
 from wonledger.llm.session import new_folder
 from wonledger.llm.words import groups, joined, split_words
 from wonledger.sources.tables import read_table
@@ -37,7 +38,7 @@ MAX_KNOWN_WORDS = 300_000
 #: Words given to the tokenizer in one call, and characters handled together.
 WORDS_AT_ONCE, GROUP_CHARS = 10_000, 1_000_000
 
-SCHEMA = ("part int, chunk int, doc_ids array<long>, lengths array<long>, alphabet binary, "
+SCHEMA = ("part int, chunk int, doc_ids array<long>, lengths array<long>, alphabet binary, frequencies binary, "
           "blocks array<struct<n_ids:int,crc32:long,data:binary>>")
 
 
@@ -103,7 +104,8 @@ def _coded(path: str):
             alphabet, blocks = encode(np.concatenate(ids))
             return pd.DataFrame([{
                 "part": part, "chunk": chunk, "doc_ids": docs, "lengths": np.concatenate(lengths),
-                "alphabet": alphabet.tobytes(), "blocks": [b._asdict() for b in blocks]}])
+                "alphabet": alphabet.ids.tobytes(), "frequencies": alphabet.frequencies.tobytes(),
+                "blocks": [b._asdict() for b in blocks]}])
 
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
@@ -135,7 +137,8 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples():
             blocks = [Block(b["n_ids"], b["crc32"], b["data"]) for b in row.blocks]
-            ids = decode(np.frombuffer(row.alphabet, "<u4"), blocks)
+            alphabet = Alphabet(np.frombuffer(row.alphabet, "<u4"), np.frombuffer(row.frequencies, "<u4"))
+            ids = decode(alphabet, blocks)
             ends = np.cumsum(row.lengths)
             yield pd.DataFrame({
                 "part": row.part, "chunk": row.chunk, "doc_id": pd.Series(list(row.doc_ids), dtype="Int64"),
