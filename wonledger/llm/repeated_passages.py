@@ -142,9 +142,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         several = stored(blocks.groupBy("core").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                          .filter("low < high").select("core"), "repeated-cores")
         blocks = stored(blocks.join(several, "core"), "repeated-blocks")
-        hulls = stored(blocks.groupBy("core", "hull").agg(F.min("doc_id").alias("first")), "hulls")
-        varied = hulls.groupBy("core").agg((F.count(F.lit(1)) > 1).alias("varied"))
-        seen = stored(blocks.join(hulls.join(varied, "core"), ["core", "hull"]).filter("first < doc_id OR varied").select(
+        firsts = blocks.groupBy("core", "hull").agg(F.min("doc_id").alias("first"))
+        varied = firsts.groupBy("core").agg((F.count(F.lit(1)) > 1).alias("varied"))
+        # Written first, so that the next join reads both sides plainly and Spark can split its hot keys.
+        hulls = stored(firsts.join(varied, "core"), "hulls")
+        seen = stored(blocks.join(hulls, ["core", "hull"]).filter("first < doc_id OR varied").select(
             "doc_id", "text_key", "begin", "size", (F.col("first") < F.col("doc_id")).alias("whole")), "judged-blocks")
         whole = seen.filter("whole").select("doc_id", "text_key", "begin", F.expr(f"begin + size + {LENGTH - 1}").alias("end"))
         spans = whole if spans is None else spans.union(whole)
