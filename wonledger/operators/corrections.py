@@ -177,6 +177,63 @@ FROM ledger l WHERE decision = 'escalate'
 """
 
 
+def judge_accuracy(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How often people corrected the model's categories, by confidence.
+
+    One row per category and confidence band (0, 10, ... 90 percent; null for a
+    missing or impossible confidence) of the payments that a model confirmed.
+    """
+    own = F.coalesce(F.col("reason").isin(vocab.REASON_CACHE_HIT, vocab.REASON_HUMAN), F.lit(False))
+    judged = ledger.filter((F.col("decision") == F.lit(vocab.CONFIRM)) & ~own)
+    fixes = apply_corrections(ledger, corrections).corrected.select("account_id", "id", F.col("category").alias("_right"))
+    # Compared with the band's lower bound as a literal: multiplying by ten can round up into the next band.
+    band = F.when(F.col("confidence").between(0, 1), F.greatest(*[
+        F.when(F.col("confidence") >= F.lit(b / 100), F.lit(b)) for b in range(0, 100, 10)]))
+    reviewed, wrong = F.count("_right"), F.count_if(~F.col("_right").eqNullSafe(F.col("category")) & F.col("_right").isNotNull())
+    return judged.join(fixes, ["account_id", "id"], "left").groupBy("category", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("judged"), reviewed.alias("reviewed"), wrong.alias("wrong"),
+        F.try_divide(wrong, reviewed).alias("error_rate"))
+
+
+JUDGE_ACCURACY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM corrections),
+w AS (
+  SELECT c.account_id, c.id, arg_max(c.category, c.seq) AS fixed
+  FROM c JOIN ledger l ON l.account_id = c.account_id AND l.id = c.id
+  WHERE c.category IN ('음식점','카페','베이커리','편의점','쇼핑','의류','식료품','교육','여가/오락','의료','미용','교통','여행','기타')
+  GROUP BY 1, 2
+)
+SELECT l.category,
+  CASE WHEN confidence BETWEEN 0 AND 1 THEN
+    CAST(least(90, floor(CAST(confidence AS DECIMAL(18, 12)) * 10) * 10) AS INTEGER) END AS band,
+  count(*) AS judged, count(fixed) AS reviewed,
+  count(*) FILTER (WHERE fixed IS NOT NULL AND fixed IS DISTINCT FROM l.category) AS wrong,
+  count(*) FILTER (WHERE fixed IS NOT NULL AND fixed IS DISTINCT FROM l.category) / nullif(count(fixed), 0) AS error_rate
+FROM ledger l LEFT JOIN w ON w.account_id = l.account_id AND w.id = l.id
+WHERE decision = 'confirm' AND (reason IS NULL OR reason NOT IN ('0차 정확 매칭', '사람이 직접 지정'))
+GROUP BY 1, 2
+"""
+
+
+STORE_CORRECTIONS_SQL = f"""
+WITH cc AS (SELECT DISTINCT * FROM corrections),
+w AS (
+  SELECT c.account_id, c.id, arg_max(c.category, c.seq) AS fixed
+  FROM cc c JOIN ledger l ON l.account_id = c.account_id AND l.id = c.id
+  WHERE c.category IN ('음식점','카페','베이커리','편의점','쇼핑','의류','식료품','교육','여가/오락','의료','미용','교통','여행','기타')
+  GROUP BY 1, 2
+),
+m AS ({UPSERT_CATEGORY_MAP_SQL})
+SELECT l.id, l.account_id, l.merchant, l.amount, coalesce(fixed, l.category) AS category,
+  CASE WHEN fixed IS NULL THEN decision ELSE 'confirm' END AS decision,
+  CASE WHEN fixed IS NULL THEN confidence END AS confidence,
+  CASE WHEN fixed IS NULL THEN reason ELSE '사람이 직접 지정' END AS reason,
+  l.created_at, l.seq, m.category AS map_category
+FROM ledger l LEFT JOIN w ON w.account_id = l.account_id AND w.id = l.id
+LEFT JOIN m ON m.account_id = l.account_id AND m.merchant = l.merchant
+"""
+
+
 def get_transactions(ledger: DataFrame, requested: DataFrame) -> DataFrame:
     """Ledger rows for each requested (account_id, id), whatever their
     decision; ``found`` is false for ids the account does not have."""

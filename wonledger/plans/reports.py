@@ -138,3 +138,9 @@ def rejected_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corrections that cannot be applied: unknown category or ledger id."""
     t = Tables(spark, base_dir)
     return corr.apply_corrections(t.ledger, t.corrections).rejected
+
+
+def judge_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrected share of the model's categories by confidence."""
+    t = Tables(spark, base_dir)
+    return corr.judge_accuracy(t.ledger, t.corrections)

@@ -8,6 +8,8 @@ Tables under one root folder:
 * ``review_queue``     – rejected input for people to look at
 * ``alerts_outbox``    – escalation alerts waiting to be delivered
 * ``capture_rejects``  – capture rows that could not be read
+* ``corrections``      – valid human corrections, laid over the ledger on read
+* ``correction_rejects`` – corrections that could not be applied, with the reason
 * ``history_review``   – history rows whose judging failed
 
 Every append is idempotent: rows whose key is already stored are skipped
@@ -35,6 +37,8 @@ KEYS = {
     "review_queue": ["capture_id", "block_index", "reason"],
     "alerts_outbox": ["capture_id", "block_index"],
     "capture_rejects": ["capture_id"],
+    "corrections": ["id", "account_id", "category", "corrected_at", "seq"],
+    "correction_rejects": ["id", "account_id", "category", "corrected_at", "seq"],
     "history_review": ["file_id", "line_no", "reason"],
 }
 
