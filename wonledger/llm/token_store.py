@@ -32,7 +32,7 @@ from wonledger.sources.tables import read_table
 #: The id that ends every document.
 END_ID = 2
 #: Ids per chunk (more if one document has more), and characters per file.
-CHUNK_IDS, FILE_CHARS = 2_000_000, 24_000_000
+CHUNK_IDS, FILE_CHARS = 2_000_000, 8_000_000
 #: Distinct words whose ids a worker remembers.
 MAX_KNOWN_WORDS = 300_000
 #: Words given to the tokenizer in one call, and characters handled together.
