@@ -123,6 +123,24 @@ def test_benchmark_leaks(spark, odd, empty):
     assert contamination.find_leaks(empty, table).count() == 0
 
 
+@pytest.mark.parametrize("n", [6, 20, 40, 100, 200])
+@pytest.mark.parametrize("where", ["start", "middle", "end", "spread"])
+def test_benchmark_items_with_a_fifth_edited(n, where):
+    rng = random.Random(n)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(n))) for i in range(60)]
+    k = n // 5
+    first = {"start": 0, "middle": (n - k) // 2, "end": n - k}.get(where)
+    places = [i * n // k + 2 for i in range(k)] if first is None else range(first, first + k)
+    docs = []
+    for i, text in items:
+        words = text.split()
+        for at in sorted(places, reverse=True):
+            words[at:at + 1] = [["new"], [], ["new", words[at]]][i % 3]
+        docs.append(" ".join(["before"] * 30 + words + ["after"] * 30))
+    found = contamination.Items(items).search(docs)
+    assert [[item for item, _ in hits] for hits in found] == [[i] for i, _ in items]
+
+
 def test_toxicity_learns_from_labels(spark, odd, empty):
     rows = [(i, prose(i, 60) + (" you utter blorgface and snarkwit" if i % 4 == 0 else ""), None, None, None, None, int(i % 4 == 0))
             for i in range(400)]

@@ -3,15 +3,11 @@
 Texts are compared as word sequences. A passage leaks if a stretch of the
 document turns into it with at most one edited word in five.
 
-1. A stretch that close keeps some run of three words unchanged, so only
-   item-sized windows around such runs are looked at.
-2. Each window is embedded by a random walk that reads a word, then stays or
-   moves on depending on a random bit of that word. Walks that share their
-   random bits fall back into step after an edit, so edit distance becomes the
-   number of differing walk positions. A few sampled positions are the key of
-   a hash table of benchmark items; several independent walks reach the wanted
-   recall.
-3. Every item found is confirmed with its exact edit distance.
+1. An edited word breaks at most three of the item's runs of three words, and
+   moves the rest by at most one place. So a stretch that close keeps a known
+   number of these runs, all about equally far from their places in the item.
+   Only such places are looked at; no passage is lost by it.
+2. Each of them is confirmed with its exact edit distance.
 """
 
 from __future__ import annotations
@@ -30,35 +26,15 @@ from wonledger.sources.tables import read_table
 
 #: Unchanged words in a row that mark where to look, and edited words allowed.
 RUN, EDIT_SHARE = 3, 0.2
-#: Independent walks, positions sampled from each, and steps they may take.
-WALKS, SAMPLES, STEPS = 16, 2, 32
 #: Benchmark words held in one pass over the documents; more items take more passes.
 MAX_WORDS_PER_PASS = 2_000_000
 
-_RNG = np.random.default_rng(17)
-_COINS = _RNG.integers(1, 1 << 63, (WALKS, STEPS), dtype=np.uint64) | np.uint64(1)
-_SAMPLED = np.sort(np.array([_RNG.choice(STEPS, SAMPLES, replace=False) for _ in range(WALKS)]), axis=1)
-
 
 def allowed_edits(n_words: int) -> int:
     """Edited words allowed; below six words a passage has to be unchanged."""
     return int(n_words * EDIT_SHARE) if n_words >= 6 else 0
 
 
-def walk_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[np.ndarray]:
-    """For each walk, one key per window ``codes[start:end]``."""
-    last = len(codes) - 1
-    for walk in range(WALKS):
-        at = start.copy()
-        key = np.full(len(start), walk + 1, np.uint64)
-        for step in range(_SAMPLED[walk, -1] + 1):
-            word = np.where(at < end, codes[np.minimum(at, last)], np.uint64(0))
-            if step in _SAMPLED[walk]:
-                key = mix(key + word)
-            at += ((word * _COINS[walk, step]) >> np.uint64(63)).astype(np.int64)
-        yield key
-
-
 def fewest_edits(item: np.ndarray, stretch: np.ndarray) -> int:
     """Smallest edit distance between ``item`` and any part of ``stretch``, by
     bit-parallel dynamic programming over one column per word."""
@@ -88,69 +64,60 @@ class Items:
         bounds = np.searchsorted(words.doc, np.arange(len(items) + 1))
         self.codes = [words.code[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         self.ids = [i for i, _ in items]
-        sized = [k for k, c in enumerate(self.codes) if len(c) >= RUN]
-        runs = [(r, k, o) for k in sized for o, r in enumerate(_runs(self.codes[k]).tolist())]
-        table = np.array([r[0] for r in runs], np.uint64)
-        order = np.argsort(table, kind="stable")
-        self.runs = table[order]
-        self.run_at = np.array([r[2] for r in runs], np.int64)[order]
-        self.run_size = np.array([len(self.codes[r[1]]) for r in runs], np.int64)[order]
+        self.size = np.array([len(c) for c in self.codes], np.int64)
+        self.edits = np.array([allowed_edits(n) for n in self.size.tolist()], np.int64)
+        runs, inside = _runs(words.code, words.doc)
+        at = np.flatnonzero(inside)
+        at = at[np.argsort(runs[at], kind="stable")]
+        self.runs, self.run_item = runs[at], words.doc[at]
+        self.run_at = at - bounds[self.run_item]
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[(self.runs & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-        self.tables: list[dict[int, list[int]]] = []
-        start = np.array([bounds[k] for k in sized], np.int64)
-        end = np.array([bounds[k + 1] for k in sized], np.int64)
-        for keys in walk_keys(words.code, start, end) if sized else ():
-            table = defaultdict(list)
-            for k, key in zip(sized, keys.tolist()):
-                table[key].append(k)
-            self.tables.append(table)
-
-    def windows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(start, size) of the item-sized windows around unchanged runs."""
-        runs = _runs(codes)
-        at = np.flatnonzero(self.sieve[(runs & np.uint64((1 << 20) - 1)).astype(np.int64)])
+
+    def places(self, codes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text index, item index, first and last start) wherever enough runs of an item are kept."""
+        runs, inside = _runs(codes, docs)
+        at = np.flatnonzero(inside & self.sieve[(runs & np.uint64((1 << 20) - 1)).astype(np.int64)])
         first, last = (np.searchsorted(self.runs, runs[at], side=s) for s in ("left", "right"))
         n = last - first
         entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        both = np.stack([np.repeat(at, n) - self.run_at[entry], self.run_size[entry]])
-        both = np.unique(both, axis=1) if both.shape[1] else both
-        return both[0], both[1]
+        at = np.repeat(at, n)
+        doc, item, start = docs[at], self.run_item[entry], at - self.run_at[entry]
+        order = np.lexsort((start, item, doc))
+        doc, item, start = doc[order], item[order], start[order]
+        kept = self.size[item] - RUN + 1 - RUN * self.edits[item]
+        here = np.flatnonzero(np.arange(len(item)) + kept <= len(item))
+        there = here + kept[here] - 1
+        here = here[(doc[there] == doc[here]) & (item[there] == item[here]) & (start[there] - start[here] <= self.edits[item[here]])]
+        doc, item, start = doc[here], item[here], start[here]
+        # Places that overlap are confirmed together.
+        new = np.ones(len(here) + 1, bool)
+        new[1:-1] = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(start) > self.size[item[1:]])
+        edge = np.flatnonzero(new)
+        return zip(*(x.tolist() for x in (doc[edge[:-1]], item[edge[:-1]], start[edge[:-1]], start[edge[1:] - 1])))
 
     def search(self, texts: Sequence[str | None]) -> list[list[tuple[int, int]]]:
         """(item_id, edited words) of the items that each text contains."""
         words = split_words(texts, lower=True)
         bounds = np.searchsorted(words.doc, np.arange(len(texts) + 1))
         found: list[dict[int, int]] = [{} for _ in texts]
-        if len(words.code) < RUN or not self.tables:
-            return [[] for _ in texts]
-        start, size = self.windows(words.code)
-        candidates = set()
-        begin = np.clip(start, 0, len(words.code) - 1)
-        for table, keys in zip(self.tables, walk_keys(words.code, begin, start + size)):
-            keys = keys.tolist()
-            for w in [w for w, key in enumerate(keys) if key in table]:
-                candidates.update((int(start[w]), k) for k in table[keys[w]] if len(self.codes[k]) == size[w])
-        for at, k in sorted(candidates):
-            item = self.codes[k]
-            edits = allowed_edits(len(item))
-            lowest, highest = max(0, at - edits), min(len(words.code), at + len(item) + edits)
-            for doc in range(words.doc[lowest], words.doc[highest - 1] + 1) if highest > lowest else ():
-                if found[doc].get(k, edits + 1) == 0:
-                    continue
-                stretch = words.code[max(lowest, bounds[doc]):min(highest, bounds[doc + 1])]
-                cost = fewest_edits(item, stretch)
-                if cost <= edits:
-                    found[doc][k] = min(cost, found[doc].get(k, cost))
+        for doc, k, first, last in self.places(words.code, words.doc):
+            item, edits = self.codes[k], int(self.edits[k])
+            if found[doc].get(k) == 0:
+                continue
+            cost = fewest_edits(item, words.code[max(first - edits, bounds[doc]):min(last + len(item) + edits, bounds[doc + 1])])
+            if cost <= edits:
+                found[doc][k] = min(cost, found[doc].get(k, cost))
         return [[(self.ids[k], cost) for k, cost in sorted(f.items())] for f in found]
 
 
-def _runs(codes: np.ndarray) -> np.ndarray:
+def _runs(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the run at each word, and whether it lies inside one text."""
     n = max(0, len(codes) - RUN + 1)
     out = np.zeros(n, np.uint64)
     for k in range(RUN):
         out = mix(out + codes[k:n + k] * np.uint64(2 * k + 3))
-    return out
+    return out, docs[:n] == docs[len(docs) - n:]
 
 
 def leaks_column(text: Column, items: Items) -> Column:
