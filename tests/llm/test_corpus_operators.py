@@ -185,6 +185,21 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {1: "A & B\nOne two three\nFour.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>t</title><body><article><p>One.<p>Two.</article>",
+    "<article><p>One.<svg/><p>Two.</article>",
+    "<article><p>One.<svg><path d='M0'><p>Two.</article>",
+    "<article><p>One.<datalist><option>a<option>b</datalist><p>Two.</article>",
+    "<article><div>One.<span><option>a</span></div><p>Two.</article>",
+    "<article><p>One.<button>a<p>Two.<button><div>b</div></button></article>",
+    "<article><p>One.<script src='x'/><p>Two.<script>'<p>no'</script></article>",
+    "<article><p>One.<template><template><p>a</template><p>b</template><p>Two.</article>",
+    "<article><p>One.<noscript><p>a</p><div>b</div></noscript><iframe src=//x.org/>c</iframe><p>Two.</article>",
+])
+def test_hidden_elements_end(page):
+    assert html_text.main_text(page) == "One.\nTwo."
+
+
 def test_licenses_are_inherited(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/d.py", "Licensed under CC BY-NC 4.0."),

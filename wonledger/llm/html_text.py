@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from wonledger.functions.udfs import ship_package_with_udfs
 from wonledger.sources.tables import read_table
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script style head title template noscript svg select button textarea iframe object option".split()
+#: Elements whose content is never text of the page: those that hold plain
+#: characters up to their end tag, and those that hold elements.
+RAW = frozenset("script style title textarea iframe".split())
+HIDDEN = frozenset("template noscript svg select datalist button object option".split())
 #: Elements that start and end a text block.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td
@@ -37,8 +41,12 @@ _ELEMENTS = BLOCKS - frozenset("p li dt dd tr td th hr tbody thead tfoot".split(
 _VOID = frozenset(["hr"])
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<[!?/][^>]*>|([^<]+|<)", re.S)
+_RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
+_NEXT = {name: re.compile(rf"<(/?){name}(?![\w-])", re.I) for name in HIDDEN}
+#: Hidden elements that may stand in one of their own kind.
+_NESTED = frozenset(["template", "svg", "object"])
+_SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s=\"']+)/\Z")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Regions: page furniture, no sign either way, article.
@@ -52,6 +60,64 @@ class Block(NamedTuple):
     region: int
 
 
+def _self_closed(attributes: str) -> bool:
+    """Whether a tag ends itself; a slash may also end an unquoted value."""
+    return attributes.endswith("/") and _SELF_CLOSED.search(attributes) is not None
+
+
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Tags and texts of a page, without the content of raw elements."""
+    at = 0
+    while at < len(page):
+        for match in _TOKEN.finditer(page, at):
+            name = (match[2] or "").lower()
+            if name not in RAW:
+                yield match
+            elif not match[1] and not _self_closed(match[3]):
+                end = _RAW_END[name].search(page, match.end())
+                at = end.end() if end else len(page)
+                break
+        else:
+            return
+
+
+def _shown(page: str) -> Iterator[re.Match]:
+    """Tags and texts outside hidden elements.
+
+    A hidden element also ends with the element around it. One that has no end
+    tag, and any drawing, ends at the next block of text.
+    """
+    around: Counter[str] = Counter()
+    inside: Counter[str] = Counter()
+    hidden, ends_at_block = "", False
+    for match in _tokens(page):
+        name = (match[2] or "").lower()
+        if hidden:
+            if not name:
+                continue
+            leaves = ends_at_block and name in BLOCKS and not inside["foreignobject"]
+            if match[1] and inside[name]:
+                inside[name] -= 1
+                hidden = hidden if inside[hidden] else ""
+                continue
+            if not leaves and not (match[1] and around[name]):
+                if not match[1] and not _self_closed(match[3]) and (name != hidden or name in _NESTED):
+                    inside[name] += 1
+                continue
+            hidden = ""
+        if name in HIDDEN:
+            if not match[1] and not _self_closed(match[3]):
+                following = _NEXT[name].search(page, match.end())
+                ends_at_block = name == "svg" or following is None or not (following[1] or name in _NESTED)
+                hidden, inside = name, Counter([name])
+            continue
+        if match[1]:
+            around[name] = max(0, around[name] - 1)
+        elif name:
+            around[name] += 1
+        yield match
+
+
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order; white space is collapsed."""
     out: list[Block] = []
@@ -69,8 +135,8 @@ def blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked.clear()
 
-    for match in _TOKEN.finditer(page or ""):
-        text, name = match[5], match[3]
+    for match in _shown(page or ""):
+        text, name = match[4], match[2]
         if text is not None:
             parts.append(text)
             if in_link:
@@ -78,7 +144,7 @@ def blocks(page: str | None) -> list[Block]:
         elif name:
             name = name.lower()
             if name == "a":
-                in_link = not match[2]
+                in_link = not match[1]
                 linked.append(" ")
             elif name == "br":
                 parts.append(" ")
@@ -86,13 +152,13 @@ def blocks(page: str | None) -> list[Block]:
                 close_block()
                 if name not in _ELEMENTS or name in _VOID:
                     continue
-                if match[2]:
+                if match[1]:
                     names = [n for n, _ in open_elements]
                     if name in names:
                         del open_elements[len(names) - 1 - names[::-1].index(name):]
-                elif not match[4].endswith("/"):
+                elif not match[3].endswith("/"):
                     region = open_elements[-1][1] if open_elements else PLAIN
-                    labels = " ".join("".join(m) for m in _NAMED.findall(match[4]))
+                    labels = " ".join("".join(m) for m in _NAMED.findall(match[3]))
                     if name in _CONTENT and region != FURNISHED:
                         region = ARTICLE
                     elif name in FURNITURE and not (name == "header" and region == ARTICLE) or (
