@@ -200,6 +200,15 @@ def test_hidden_elements_end(page):
     assert html_text.main_text(page) == "One.\nTwo."
 
 
+@pytest.mark.parametrize("opening, text", [
+    ("<div class='page has-sidebar'>", "One."), ("<div class='site with-menu'>", "One."), ("<div id=header-page>", "One."),
+    ("<form id=f>", "One."), ("<div><form>", "One."), ("<nav>", ""), ("<aside>", ""), ("<footer>", ""),
+    ("<div class=comments>", ""), ("<nav><div class=menu>", ""), ("<div class='related posts'>", ""),
+])
+def test_articles_inside_wrappers(opening, text):
+    assert html_text.main_text(f"<body>{opening}<div>Menu</div><article><p>One.</article>") == text
+
+
 def test_licenses_are_inherited(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/d.py", "Licensed under CC BY-NC 4.0."),

@@ -36,6 +36,11 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"comments?|disqus|respon[ds]e?s?|replies|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|header|masthead|"
     r"related|recommended|share|sharing|social|login|signup)(?:$|[\s_-])", re.I)
+#: Words in class or id that tell what a page has, not what the element is.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|with|without|no|hide|show)[_-][\w-]+", re.I)
+#: Names of furniture whose articles are not the page's own.
+FOREIGN_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|respon[ds]e?s?|replies|related|recommended)(?:$|[\s_-])", re.I)
 _CONTENT = frozenset(["article", "main"])
 _ELEMENTS = BLOCKS - frozenset("p li dt dd tr td th hr tbody thead tfoot".split())
 _VOID = frozenset(["hr"])
@@ -123,7 +128,8 @@ def blocks(page: str | None) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, int]] = []
+    # Name, region, and whether an article inside is the page's own.
+    open_elements: list[tuple[str, int, bool]] = []
     in_link = False
 
     def close_block() -> None:
@@ -153,18 +159,20 @@ def blocks(page: str | None) -> list[Block]:
                 if name not in _ELEMENTS or name in _VOID:
                     continue
                 if match[1]:
-                    names = [n for n, _ in open_elements]
+                    names = [n for n, _, _ in open_elements]
                     if name in names:
                         del open_elements[len(names) - 1 - names[::-1].index(name):]
                 elif not match[3].endswith("/"):
-                    region = open_elements[-1][1] if open_elements else PLAIN
-                    labels = " ".join("".join(m) for m in _NAMED.findall(match[3]))
-                    if name in _CONTENT and region != FURNISHED:
+                    _, region, own = open_elements[-1] if open_elements else ("", PLAIN, True)
+                    labels = _LAYOUT.sub(" ", " ".join("".join(m) for m in _NAMED.findall(match[3])))
+                    page_wide = name == "form" and all(n in ("html", "body") for n, _, _ in open_elements)
+                    if name in _CONTENT and own:
                         region = ARTICLE
-                    elif name in FURNITURE and not (name == "header" and region == ARTICLE) or (
-                            name not in ("body", "html") and FURNITURE_NAMES.search(labels)):
-                        region = FURNISHED
-                    open_elements.append((name, region))
+                    elif name in FURNITURE and not page_wide and not (name == "header" and region == ARTICLE):
+                        region, own = FURNISHED, own and name == "form"
+                    elif name not in ("body", "html") and FURNITURE_NAMES.search(labels):
+                        region, own = FURNISHED, own and not FOREIGN_NAMES.search(labels)
+                    open_elements.append((name, region, own))
     close_block()
     return out
 
