@@ -218,3 +218,21 @@ def test_licenses_are_inherited(spark):
     got = {r.file_id: r.license for r in license_scan.scan_licenses(files).collect()}
     assert got == {1: "MIT", 2: "MIT", 3: "CC-BY-NC-4.0", 4: None, 5: None, 6: "GPL-3.0", 7: "GPL-3.0"}
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
+
+
+def test_wrapped_notices_and_full_licenses(spark):
+    header = ("{0}This program is free software; you can redistribute it and/or modify\n{0}it under the terms of the GNU {1}General "
+              "Public License as published by\n{0}the Free Software Foundation; either version {2} of the License, or\n"
+              "{0}(at your option) any later version.\n{0}\n{0}It comes without any warranty.\n")
+    rows, wanted = [], {}
+    for sign in ("", "# ", " * ", "// "):
+        for kind, version, name in (("", "2", "GPL-2.0"), ("", "3", "GPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Lesser ", "3", "LGPL-3.0")):
+            wanted[len(rows)] = name
+            rows.append((len(rows), f"src/{len(rows)}.c", "int x;\n" + header.format(sign, kind, version) + "int y;\n"))
+    for name, text in license_scan.full_texts():
+        wanted[len(rows)] = name
+        rows.append((len(rows), f"{name}/COPYING", text))
+    wanted[len(rows)] = "MIT"
+    rows.append((len(rows), "a/b.py", "a heading\nReleased under the MIT License.\nand more words after it"))
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string"))
+    assert {r.file_id: r.license for r in got.collect()} == wanted
