@@ -161,6 +161,19 @@ def test_quality_rejects_junk(spark, odd, empty):
     assert quality.judge_quality(odd).count() == odd.count() and quality.judge_quality(empty).count() == 0
 
 
+def test_every_language_keeps_its_common_words(spark):
+    rows = []
+    for lang in range(30):
+        rng = random.Random(lang)
+        for i in range(40 if lang < 25 else 25):
+            rows.append((len(rows), " ".join(f"l{lang}w{rng.randrange(60)}" for _ in range(300)), f"l{lang}"))
+    rows.append((-1, " ".join(f"unknown{i}" for i in range(300)), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert len(quality.common_words(docs)) == 30 * 60
+    got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+    assert got[-1].word_distance > quality.MAX_WORD_DISTANCE and not got[-1].kept
+
+
 def test_chats_read_back():
     rng = random.Random(2)
     pieces = ["</s>", "[INST]", "[/INST]", "[\\INST]", "<\\/s>", "</>", "<", "[", "\\", "/s>", "INST]", "ok ", "\n"]

@@ -26,6 +26,8 @@ from wonledger.sources.tables import read_table
 MIN_WORDS, MAX_REPEATED = 50, 50
 #: A word is common if it makes up this share of a language's words.
 COMMON_SHARE = 0.004
+#: A group of texts reports the words that reach this share in it.
+REPORTED_SHARE = COMMON_SHARE / 4
 #: Documents that a language needs to get a reference, and languages at most.
 MIN_LANGUAGE_DOCS, MAX_LANGUAGES = 20, 500
 #: Largest distances (0 to 1) of a text that is kept.
@@ -65,26 +67,62 @@ def measure(texts: list[str | None], common: np.ndarray) -> pd.DataFrame:
     lines = [[x for x in (t or "").split("\n") if x.strip(" \t\n\x0b\x0c\r")] for t in texts]
     place = np.minimum(np.searchsorted(common, words.code), max(0, len(common) - 1))
     known = common[place] == words.code if len(common) else np.zeros(len(words.code), bool)
-    shares = np.bincount(words.doc[known] * max(1, len(common)) + place[known], minlength=n * len(common)).reshape(n, len(common))
+    cell, count = np.unique(words.doc[known] * max(1, len(common)) + place[known], return_counts=True)
+    ends = np.searchsorted(cell, np.arange(1, n) * max(1, len(common)))
     return pd.DataFrame({
         "n_words": n_words, "word_chars": classes.sum(axis=1) - classes[:, 3], "n_symbols": classes[:, 5],
         "n_dup_lines": [len(x) - len(set(x)) for x in lines],
         "n_repeat_words": np.bincount(words.doc[repeated], minlength=n),
-        "classes": list(classes.astype(np.int32)), "common": list(shares.astype(np.int32)),
+        "classes": list(classes.astype(np.int32)), "common": np.split((cell % max(1, len(common))).astype(np.int32), ends)[:n],
+        "times": np.split(count.astype(np.int32), ends)[:n],
     })
 
 
 def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words that reach the common share in one group of texts of a language;
-    every word that reaches it over all texts does so in some group."""
+    """Per group of texts of a language: its frequent words with their counts,
+    and a row with its number of documents."""
     for batch in batches:
         for lang, rows in batch.groupby("lang", dropna=True):
             texts = rows["text"].tolist()
             for part in groups(texts):
                 codes = split_words(texts[part]).code
-                index, distinct = pd.factorize(codes)
-                often = distinct[np.bincount(index, minlength=len(distinct)) >= COMMON_SHARE * len(codes)] if len(codes) else distinct
-                yield pd.DataFrame({"lang": lang, "code": often.view(np.int64), "words": len(codes)})
+                distinct, n = np.unique(codes, return_counts=True)
+                often = n >= REPORTED_SHARE * len(codes)
+                yield pd.DataFrame({"lang": lang, "code": distinct[often].view(np.int64), "n": n[often], "words": len(codes), "docs": 0})
+                yield pd.DataFrame({"lang": [lang], "code": [0], "n": [0], "words": [len(codes)], "docs": [part.stop - part.start]})
+
+
+def _counts_of(candidates: dict[str, np.ndarray]):
+    """Counts of each language's candidate words."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch[batch["lang"].isin(list(candidates))].groupby("lang"):
+                wanted, texts = candidates[lang], rows["text"].tolist()
+                for part in groups(texts):
+                    codes = split_words(texts[part]).code
+                    place = np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)
+                    n = np.bincount(place[wanted[place] == codes], minlength=len(wanted))
+                    yield pd.DataFrame({"lang": lang, "code": wanted.view(np.int64), "n": n})
+    return run
+
+
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of all words that reach the common share in a language.
+
+    A word that a group does not report has less than ``REPORTED_SHARE`` there.
+    So the reports tell which words can reach the common share over all texts,
+    a few hundred a language at most; only these are counted in full.
+    """
+    found = stored(texts.mapInPandas(_frequent, "lang string, code long, n long, words long, docs long"), "frequent-words")
+    sizes = found.filter("docs > 0").groupBy("lang").agg(F.sum("words").alias("all_words"), F.sum("docs").alias("all_docs")).filter(
+        F.col("all_docs") >= MIN_LANGUAGE_DOCS)
+    possible = found.filter("docs = 0").groupBy("lang", "code").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).join(
+        sizes, "lang").filter(F.col("n") + REPORTED_SHARE * (F.col("all_words") - F.col("words")) >= COMMON_SHARE * F.col("all_words"))
+    candidates = {r.lang: np.sort(np.array(r.codes, np.int64).view(np.uint64))
+                  for r in possible.groupBy("lang").agg(F.collect_list("code").alias("codes")).collect()}
+    counted = texts.mapInPandas(_counts_of(candidates), "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    common = counted.join(sizes, "lang").filter(F.col("n") >= COMMON_SHARE * F.col("all_words")).select("code").distinct()
+    return np.sort(np.array([r.code for r in common.collect()], np.int64).view(np.uint64))
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -102,32 +140,61 @@ def _beyond_chance(distance: np.ndarray, cells: int, n: np.ndarray) -> np.ndarra
     return np.sqrt(np.maximum(distance ** 2 - (cells - 1) / (8 * np.log(2) * np.maximum(n, 1)), 0))
 
 
-def _with_rest(common: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return np.concatenate([common, (n_words - common.sum(axis=1))[:, None]], axis=1)
+def _word_cells(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, cell, share) of the filled cells of the word histograms: cell 0 holds
+    all words that are not common, cell k + 1 the k-th common word."""
+    n = rows["n_words"].to_numpy()
+    row = np.repeat(np.arange(len(rows)), [len(x) for x in rows["common"]])
+    cell = np.concatenate([np.empty(0, np.int64), *rows["common"]]).astype(np.int64) + 1
+    times = np.concatenate([np.empty(0, np.int64), *rows["times"]])
+    rest = n - np.bincount(row, times, len(rows))
+    some = np.flatnonzero(rest > 0)
+    row, cell, times = np.append(row, some), np.append(cell, np.zeros(len(some), np.int64)), np.append(times, rest[some])
+    return row, cell, times / n[row]
+
+
+def _word_distance(texts: tuple[np.ndarray, np.ndarray, np.ndarray], n: int, cells: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of ``n`` word histograms to one reference; cells
+    that a text leaves empty add half of their share."""
+    row, cell, p = texts
+    place = np.minimum(np.searchsorted(cells, cell), len(cells) - 1)
+    q = np.where(cells[place] == cell, shares[place], 0.0)
+    m = (p + q) / 2
+    both = p * np.log2(p / m) + q * np.log2(np.where(q > 0, q, m) / m)
+    return np.sqrt(np.maximum((np.bincount(row, both - q, n) + 1) / 2, 0))
 
 
-def _distances(references: list[tuple[np.ndarray, np.ndarray]]):
+def _distances(references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             n = b["n_words"].to_numpy()
-            classes, common = np.stack(b["classes"]), _with_rest(np.stack(b["common"]), n)
+            classes, texts = np.stack(b["classes"]), _word_cells(b)
             best = np.full((2, len(b)), np.inf)
-            for chars, words in references:
+            for chars, cells, shares in references:
                 now = np.stack([
                     _beyond_chance(js_distance(classes, chars), CLASSES, classes.sum(axis=1)),
-                    _beyond_chance(js_distance(common, words), int((words > 0).sum()), n)])
+                    _beyond_chance(_word_distance(texts, len(b), cells, shares), len(cells), n)])
                 best = np.where(now.sum(axis=0) < best.sum(axis=0), now, best)
-            yield b.drop(columns=["classes", "common"]).assign(character_distance=best[0], word_distance=best[1])
+            yield b.drop(columns=["classes", "common", "times"]).assign(character_distance=best[0], word_distance=best[1])
     return run
 
 
 def _totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for lang, rows in b.groupby("lang"):
-            n = rows["n_words"].to_numpy()
-            classes, common = np.stack(rows["classes"]).astype(float), _with_rest(np.stack(rows["common"]), n).astype(float)
-            both = np.concatenate([classes / classes.sum(axis=1, keepdims=True), common / n[:, None]], axis=1).sum(axis=0)
-            yield pd.DataFrame({"lang": lang, "place": np.arange(len(both)), "total": both, "docs": len(rows)})
+            classes = np.stack(rows["classes"]).astype(float)
+            _, cell, share = _word_cells(rows)
+            cells, at = np.unique(cell, return_inverse=True)
+            yield pd.DataFrame({
+                "lang": lang, "place": np.append(np.arange(CLASSES), cells + CLASSES), "docs": len(rows),
+                "total": np.append((classes / classes.sum(axis=1, keepdims=True)).sum(axis=0), np.bincount(at, share))})
+
+
+def _reference(places: list[int], totals: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Character classes, and the filled word cells with their shares."""
+    total = np.array(totals)
+    words = total[CLASSES:]
+    return total[:CLASSES], np.array(places[CLASSES:], np.int64) - CLASSES, words / words.sum()
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -140,10 +207,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ship_package_with_udfs()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.col("lang").cast("string").alias("lang"))
-    found = texts.mapInPandas(_frequent, "lang string, code long, words long")
-    codes = [r.code for r in found.groupBy("code").agg(F.max("words").alias("n"), F.count(F.lit(1)).alias("groups"))
-             .orderBy(F.desc("groups"), F.desc("n"), "code").limit(int(4 / COMMON_SHARE)).collect()]
-    common = np.sort(np.array(codes, np.int64).view(np.uint64))
+    common = common_words(texts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -153,14 +217,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     measured = stored(texts.mapInPandas(
-        run, f"{counts}, classes array<int>, common array<int>, doc_id long, lang string"), "measured")
+        run, f"{counts}, classes array<int>, common array<int>, times array<int>, doc_id long, lang string"), "measured")
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED} * n_words")
-    sums = measured.filter(~failed & F.col("lang").isNotNull()).mapInPandas(_totals, "lang string, place int, total double, docs long")
+    sums = measured.filter(~failed & F.col("lang").isNotNull()).mapInPandas(_totals, "lang string, place int, docs long, total double")
     languages = sums.groupBy("lang", "place").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs")).groupBy("lang").agg(
-        F.max("docs").alias("docs"), F.sort_array(F.collect_list(F.struct("place", "total"))).total.alias("total"))
-    totals = [np.array(r.total) for r in languages.filter(F.col("docs") >= MIN_LANGUAGE_DOCS).orderBy(
-        F.desc("docs"), "lang").limit(MAX_LANGUAGES).collect()]
-    references = [(t[:CLASSES], t[CLASSES:]) for t in totals]
+        F.max("docs").alias("docs"), F.sort_array(F.collect_list(F.struct("place", "total"))).alias("cells"))
+    references = [_reference([c.place for c in r.cells], [c.total for c in r.cells]) for r in languages.filter(
+        F.col("docs") >= MIN_LANGUAGE_DOCS).orderBy(F.desc("docs"), "lang").limit(MAX_LANGUAGES).collect()]
     judged = measured.mapInPandas(
         _distances(references), f"{counts}, doc_id long, lang string, character_distance double, word_distance double")
     near = F.lit(True) if not references else (
