@@ -4,6 +4,7 @@ All texts here are made up: junk, insults, control strings and copies included.
 """
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 
 from wonledger.llm import chat_format, contamination, html_text, id_coder, license_scan, mixing, quality, toxicity
-from wonledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from wonledger.llm.near_duplicates import BANDS, ROWS, SKETCH_LONGS, drop_near_duplicates, max_differing_bits, near_duplicates
 from wonledger.llm.repeated_passages import remove_repeats
 from wonledger.llm.token_store import tokenized
 
@@ -51,6 +52,18 @@ def test_near_duplicates(odd, empty):
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("same", [0.8, 0.85])
+def test_sketches_lose_less_than_bands(same):
+    bits, samples, lost = 64 * SKETCH_LONGS, BANDS * ROWS, 0.0
+    odd, k = np.eye(1, bits + 1)[0], np.arange(bits + 1)
+    for differing in range(samples + 1):
+        chance = math.comb(samples, differing) * (1 - same) ** differing * same ** (samples - differing)
+        lost += chance * odd[max_differing_bits(same) + 1:].sum()
+        for _ in range(2):  # a differing sample flips one bit for each of its values
+            odd = np.append(0, (odd * (bits - k) / bits)[:-1]) + np.append((odd * k / bits)[1:], 0)
+    assert lost < (1 - same ** ROWS) ** BANDS / 10
+
+
 def test_repeated_passages_match_brute_force(odd, empty):
     got = {r.doc_id: r for r in remove_repeats(odd).collect()}
     seen = set()

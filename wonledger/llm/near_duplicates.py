@@ -14,8 +14,9 @@
    compared with every class of the others. So thousands of similar classes
    never produce all their pairs, and no link between components is skipped.
 
-Chance of missing a pair at the threshold similarity: (1 - 0.85^5)^24, below
-one in a million.
+Chance of missing a pair exactly at the threshold similarity s: (1 - s^5)^24 by
+the bands, and less than a tenth of that by the sketches. Together that is below
+one in a million at 0.85 and one in 13,000 at 0.80.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from wonledger.sources.tables import read_table
 BANDS, ROWS = 24, 5
 SKETCH_LONGS = 4
 #: A pair is compared in full unless its sketches put it this far below the threshold.
-SKETCH_MARGIN = 0.15
+SKETCH_MARGIN = 0.25
 #: For this many turns, buckets with more than ``MAX_STRAY`` classes outside their
 #: largest component are only compared with a pivot, which joins most of them.
 PIVOT_TURNS, MAX_STRAY = 2, 64
