@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already has, byte by byte.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
-document with a smaller id. Strings are ranked by growing parts, and those that
+document with a smaller id. Strings are compared by hashes of growing parts; those that
 turn out to be unique drop out before the next, longer part:
 
 1. Neighbouring strings form a block: in each string, the 16-byte part with the
