@@ -103,6 +103,7 @@ def _encode_lanes(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
     out, used = np.zeros(lanes * room, ">u2"), np.arange(lanes) * room
     sizes, total = np.diff(starts), starts[-1]
     for now in ids:
+        now = now.astype(np.int64)
         model.predict()
         choice = np.where(model.p2 == now, 0, np.where(model.p1 == now, 1, 2))
         begin = np.where(choice == 0, 0, np.where(choice == 1, model.first, model.second))
@@ -179,11 +180,11 @@ def encode(ids: np.ndarray) -> tuple[Alphabet, list[Block]]:
     counts = np.bincount(ids)
     distinct = np.flatnonzero(counts)
     alphabet = Alphabet(distinct.astype("<u4"), (counts[distinct] * TOTAL // len(ids) + 1).astype("<u4"))
-    place = np.zeros(len(counts), np.int64)
+    place = np.zeros(len(counts), np.int32)
     place[distinct] = np.arange(len(distinct))
     blocks = -(-len(ids) // BLOCK_IDS)
     size = -(-len(ids) // blocks)
-    padded = np.zeros(-(-len(ids) // size) * size, np.int64)
+    padded = np.zeros(-(-len(ids) // size) * size, np.int32)
     padded[:len(ids)] = place[ids]
     lanes, starts = padded.reshape(-1, size).T, _starts(alphabet.frequencies)
     out: list[Block] = []

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,15 +34,65 @@ from wonledger.sources.tables import read_table
 END_ID = 2
 #: Ids per chunk (more if one document has more), and characters per file.
 CHUNK_IDS, FILE_CHARS = 2_000_000, 8_000_000
-#: Distinct words whose ids a worker remembers.
-MAX_KNOWN_WORDS = 300_000
+#: Distinct words in each of the two parts of a worker's cache.
+MAX_KNOWN_WORDS = 600_000
 #: Words given to the tokenizer in one call, and characters handled together.
-WORDS_AT_ONCE, GROUP_CHARS = 10_000, 1_000_000
+WORDS_AT_ONCE, GROUP_CHARS = 1_000, 1_000_000
 
 SCHEMA = ("part int, chunk int, doc_ids array<long>, lengths array<long>, alphabet binary, frequencies binary, "
           "blocks array<struct<n_ids:int,crc32:long,data:binary>>")
 
 
+class KnownWords:
+    """Token ids of words by word hash, in flat arrays: some 25 bytes a word.
+
+    Words used since the last turn of the cache form its recent part. When that
+    is full it replaces the older part, so frequent words are never lost.
+    """
+
+    def __init__(self):
+        self.parts = [self._part(*(np.empty(0, t) for t in ("u8", "i8", "<u4")))] * 2
+
+    @staticmethod
+    def _part(codes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted codes, where the ids of each begin, and all ids."""
+        order = np.argsort(codes)
+        begin = np.cumsum(sizes) - sizes
+        return codes[order], np.append(0, np.cumsum(sizes[order])), _slices(ids, begin[order], sizes[order])
+
+    def look_up(self, codes: np.ndarray, tokenize: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of the distinct ``codes`` has, and all ids in a
+        row; ``tokenize`` gives both for the places of unknown words."""
+        sizes, begins = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
+        unknown, flat, used = np.arange(len(codes)), [], 0
+        for age, (known, starts, ids) in enumerate(self.parts):
+            at = np.searchsorted(known, codes[unknown])
+            hit = at < len(known)
+            hit[hit] = known[at[hit]] == codes[unknown[hit]]
+            sizes[unknown[hit]] = starts[at[hit] + 1] - starts[at[hit]]
+            begins[unknown[hit]] = starts[at[hit]] + used
+            flat.append(ids)
+            used += len(ids)
+            unknown = unknown[~hit]
+            if not age:
+                older = unknown
+        sizes[unknown], new = tokenize(unknown)
+        begins[unknown] = np.cumsum(sizes[unknown]) - sizes[unknown] + used
+        out = _slices(np.concatenate([*flat, new]), begins, sizes)
+        if len(older):
+            recent, starts, ids = self.parts[0]
+            more = _slices(out, (np.cumsum(sizes) - sizes)[older], sizes[older])
+            recent = self._part(np.append(recent, codes[older]), np.append(np.diff(starts), sizes[older]), np.append(ids, more))
+            empty = self._part(*(np.empty(0, t) for t in ("u8", "i8", "<u4")))
+            self.parts = [empty, recent] if len(recent[0]) > MAX_KNOWN_WORDS else [recent, self.parts[1]]
+        return sizes, out
+
+
+def _slices(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``values[begin:begin + size]`` of every slice, one after the other."""
+    return values[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
 class WordTokenizer:
     """Token ids of texts for tokenizers that treat words on their own.
 
@@ -50,34 +101,33 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, bytes] = {}
+        self.known = KnownWords()
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has. Null counts as empty."""
         words = split_words(texts)
         inverse, distinct = pd.factorize(words.code)
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        codes = distinct.tolist()
-        unknown = [k for k, code in enumerate(codes) if code not in self.known]
         data, _ = joined(texts)
-        first = np.zeros(len(codes), np.int64)
+        first = np.zeros(len(distinct), np.int64)
         first[inverse[::-1]] = np.arange(len(inverse))[::-1]
-        for begin in range(0, len(unknown), WORDS_AT_ONCE):
-            new = unknown[begin:begin + WORDS_AT_ONCE]
-            strings = [data[words.start[w]:words.end[w]].tobytes().decode() for w in first[new]]
-            for k, e in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                self.known[codes[k]] = np.array(e.ids, "<u4").tobytes()
-        pieces = [self.known[code] for code in codes]
-        flat = np.frombuffer(b"".join(pieces), "<u4")
-        size = np.array([len(p) // 4 for p in pieces], np.int64)
-        begin = np.cumsum(size) - size
-        n = size[inverse] if len(inverse) else np.empty(0, np.int64)
-        at = np.repeat(begin[inverse] - np.cumsum(n) + n, n) + np.arange(n.sum()) if len(n) else np.empty(0, np.int64)
-        return flat[at], np.bincount(words.doc, weights=n, minlength=len(texts)).astype(np.int64)
+
+        def tokenize(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sizes, ids = array("q"), array("I")
+            for k in range(0, len(places), WORDS_AT_ONCE):
+                strings = [data[words.start[w]:words.end[w]].tobytes().decode() for w in first[places[k:k + WORDS_AT_ONCE]]]
+                for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                    sizes.append(len(encoding))
+                    ids.extend(encoding.ids)
+            return np.array(sizes, np.int64), np.array(ids, "<u4")
+
+        sizes, ids = self.known.look_up(distinct, tokenize)
+        n = sizes[inverse]
+        return _slices(ids, (np.cumsum(sizes) - sizes)[inverse], n), np.bincount(
+            words.doc, weights=n, minlength=len(texts)).astype(np.int64)
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
