@@ -146,7 +146,8 @@ def score_documents(docs: DataFrame, target: DataFrame, percent: int = 5, min_wo
     ship_package_with_udfs()
     gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
     texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("id"), F.col("text").cast("string").alias("text"))
-    weighed = texts.mapInPandas(_weigh(gains), "id string, n_features long, n_words long, weight long")
+    # Written before they are sorted: sampling the ranges would weigh all texts once more.
+    weighed = stored(texts.mapInPandas(_weigh(gains), "id string, n_features long, n_words long, weight long"), "weights")
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce("id", F.lit(""))), 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.ln(-F.ln((draw + 0.5) / 4294967296)))
     scored = weighed.select(
