@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wonledger.llm import chat_format, contamination, html_text, id_coder, license_scan, mixing, quality, toxicity
 from wonledger.llm.near_duplicates import BANDS, ROWS, SKETCH_LONGS, drop_near_duplicates, max_differing_bits, near_duplicates
@@ -114,11 +115,29 @@ def test_mix_meets_targets(spark, odd, empty):
     assert len(rows) == 3000 and all(r.taken <= 3 * r.size for r in rows)
     for source in "abc":
         own = [r for r in rows if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 40
+        assert sum(r.taken for r in own) == math.floor(own[0].target)
     total = sum(r.size for r in rows)
     assert abs(sum({r.source: r.target for r in rows}.values()) - total) < 1e-6 * total
     assert mixing.plan_mix(odd).count() == odd.count() and mixing.plan_mix(empty).count() == 0
     assert set(mixing.mix_sources(odd).columns) == set(odd.columns)
+    named = docs.withColumns({c: F.lit(1) for c in ("copies", "_size", "size", "cut", "row", "row_key")})
+    mixed = mixing.mix_sources(named)
+    assert mixed.columns == named.columns
+    words = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
+    assert words == {r.source: math.floor(r.target) for r in rows}
+
+
+def test_repeated_ids_are_mixed_row_by_row(spark):
+    rows = spark.createDataFrame([(1, f"a{k} b c", "x") for k in range(40)] + [(2, "w " * 900, "y")], "doc_id long, text string, source string")
+    taken = mixing.mix_sources(rows).filter("source = 'x'")
+    target = mixing.plan_mix(rows).filter("source = 'x'").first().target
+    assert taken.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == math.floor(target) == 360
+
+
+def test_first_words(spark):
+    text = "  one\t two\n\nthree  "
+    got = spark.range(1).select(*[mixing.first_words(F.lit(text), F.lit(n)) for n in (1, 2, 3)]).first()
+    assert tuple(got) == ("  one", "  one\t two", "  one\t two\n\nthree")
 
 
 def test_benchmark_leaks(spark, odd, empty):

@@ -171,4 +171,5 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the texts that are judged toxic."""
     score = train(labelled_documents(spark, folder))
-    return score(F.col("text"), docs).filter("score < 0.5").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return score(F.col("row.text"), rows).filter("score < 0.5").select("row.*")
