@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wonledger import vocab
+from wonledger.operators.judge import ATTACH_EVIDENCE_SQL, NORMALIZE_DECISIONS_SQL, RULE_JUDGE_SQL
 
 ROUTE_HIT = "hit"
 ROUTE_MISS = "miss"
@@ -343,3 +344,50 @@ SELECT capture_id, block_index, account_id, merchant, amount, category, decision
        occurred_at AS created_at
 FROM ({learning_sql(True)}) WHERE decision IS NOT NULL
 """
+
+
+MODEL_CALL_LOG_SQL = f"""
+WITH lr AS MATERIALIZED ({learning_sql(True)}),
+t AS (SELECT capture_id, min(received_at) AS received_at FROM captures GROUP BY 1),
+need AS (
+  SELECT merchant, amount, count(*) AS payments, count(DISTINCT account_id) AS accounts, min(received_at) AS first_needed_at
+  FROM lr JOIN t USING (capture_id) WHERE route = 'judge' GROUP BY 1, 2
+),
+n AS MATERIALIZED ({NORMALIZE_DECISIONS_SQL}),
+ev AS ({ATTACH_EVIDENCE_SQL}),
+one AS (
+  SELECT need.*, coalesce(n.ok, false) AS ok, n.effective, coalesce(n.search_query, '') AS query
+  FROM need LEFT JOIN n ON n.merchant = need.merchant AND n.amount = need.amount AND n.round = 1
+)
+SELECT merchant, amount, 1 AS round, '가맹점명: ' || merchant || chr(10) || '금액: ' || amount || '원' AS message, ok,
+       payments, accounts, first_needed_at FROM one
+UNION ALL
+SELECT one.merchant, one.amount, 2, '검색 결과: ' || ev.snippet, coalesce(n.ok, false), payments, accounts, first_needed_at
+FROM one JOIN ev ON ev.query = one.query
+LEFT JOIN n ON n.merchant = one.merchant AND n.amount = one.amount AND n.round = 2
+WHERE one.ok AND one.effective = 'search'
+"""
+
+
+# The ledger rows that payments with a failed model call get later: from the
+# map that their own batch leaves, else from the keyword rules.
+RETRY_FAILED_PAYMENTS_SQL = f"""
+WITH lr AS MATERIALIZED ({learning_sql(False)}),
+t AS (SELECT capture_id, min(received_at) AS received_at FROM captures GROUP BY 1),
+late AS (
+  SELECT account_id, merchant, arg_max(category, (received_at, capture_id, block_index)) AS category
+  FROM lr JOIN t USING (capture_id) WHERE decision = 'confirm' GROUP BY 1, 2
+),
+m AS ({_map_sql()}),
+r AS ({RULE_JUDGE_SQL.replace("FROM ledger", "FROM lr")})
+SELECT capture_id, block_index, account_id, merchant, amount,
+  CASE WHEN known IS NULL THEN 'rules' ELSE 'map' END AS source,
+  CASE WHEN known IS NULL THEN r.decision ELSE 'confirm' END AS decision,
+  coalesce(known, r.category) AS category, CASE WHEN known IS NOT NULL THEN 1.0 END AS confidence,
+  coalesce(occurred_at, TIMESTAMPTZ '2025-06-30T12:00:00Z') AS created_at
+FROM (
+  SELECT lr.*, coalesce(late.category, m.category) AS known FROM lr
+  LEFT JOIN late USING (account_id, merchant) LEFT JOIN m USING (account_id, merchant)
+  WHERE lr.judge_outcome = 'failure'
+) f JOIN r USING (merchant)
+"""

@@ -10,6 +10,7 @@ zeros instead of disappearing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -460,6 +461,11 @@ def template_summary(total: Column, by_category: Column) -> Column:
     )
 
 
+def without_thoughts(text: str) -> str:
+    """A model's prose without its closed ``<think>`` spans and outer white space."""
+    return re.sub("<think>.*?</think>", "", text, flags=re.S).strip()
+
+
 def summarize_briefings(briefings: DataFrame, summarizer=None) -> DataFrame:
     """One sentence per briefing row.
 
@@ -469,7 +475,7 @@ def summarize_briefings(briefings: DataFrame, summarizer=None) -> DataFrame:
     ``payload`` (the briefing as JSON); it runs in Arrow batches on the
     executors. When a batch raises, its rows are asked again one at a time,
     so only the rows that fail (or come back null or empty) get the fixed
-    failure text. Accounts without spend never reach it.
+    failure text. Thinking spans are removed from the sentences. Accounts without spend never reach it.
     """
     empty = F.col("count") == 0
     if summarizer is None:
@@ -487,7 +493,7 @@ def summarize_briefings(briefings: DataFrame, summarizer=None) -> DataFrame:
         texts = list(pd.Series(texts).reset_index(drop=True))
         if len(texts) != n:
             raise ValueError("summarizer returned a different number of rows")
-        return [t if isinstance(t, str) and t.strip() else failed for t in texts]
+        return [without_thoughts(t) or failed if isinstance(t, str) else failed for t in texts]
 
     def run(batches):
         import pandas as pd

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wonledger.operators import extract, gate
 from wonledger.sources.captures import read_captures as read
+from wonledger.sources.store import ensure_checkpoint_dir, new_run_root
 from wonledger.sources.tables import Tables
 
 
@@ -22,8 +24,15 @@ def rejected_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     return read(Tables(spark, base_dir).captures).rejected
 
 
-def dedup_captures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gate.dedup_captures(valid_captures(spark, base_dir), Tables(spark, base_dir).capture_log)
+def dedup_captures(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Mark captures whose text was seen before, and log the new texts in the
+    store at ``root`` (a new one if not given)."""
+    ensure_checkpoint_dir(spark)
+    valid = valid_captures(spark, base_dir)
+    t = Tables(spark, base_dir, root or new_run_root(spark, "dedup_captures"))
+    marked = gate.dedup_captures(valid, t.capture_log).checkpoint()  # before the log has them
+    t.store.append("capture_log", gate.new_log_entries(valid, t.capture_log, F.current_timestamp()))
+    return marked
 
 
 def flag_stale(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wonledger import vocab
 from wonledger.functions import timecols
 from wonledger.operators import corrections as corr
-from wonledger.operators import extract, gate, judge, learn
+from wonledger.operators import asking, extract, gate, judge, learn
 from wonledger.plans import intake
 from wonledger.plans.reports import AS_OF
 from wonledger.sources.captures import read_captures
@@ -17,9 +17,9 @@ from wonledger.sources.tables import Tables
 
 
 def _batch(spark: SparkSession, base_dir: str, with_corrections: bool = False,
-           materialize: bool = False) -> intake.CaptureRun:
+           materialize: bool = False, root: str | None = None) -> intake.CaptureRun:
     ensure_checkpoint_dir(spark)
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, root)
     events = None
     if with_corrections:
         fixes = corr.apply_corrections(t.ledger, t.corrections).map_changes
@@ -54,8 +54,20 @@ def rule_judge(spark: SparkSession, base_dir: str) -> DataFrame:
     return judge.rule_judge(t.ledger.select("merchant"), t.judge_rules)
 
 
-def judge_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _batch(spark, base_dir).judged
+def judge_merchants(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Judge all merchants that the map lacks; payments whose judging failed go
+    to the review queue of the store at ``root`` (a new one if not given)."""
+    run = _batch(spark, base_dir)
+    store = LedgerStore(spark, root or new_run_root(spark, "judge_merchants"))
+    store.append("review_queue", run.review.filter(F.col("reason") == vocab.REVIEW_LLM_UNAVAILABLE))
+    return run.judged
+
+
+def model_call_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every model call that the captures need, with its message."""
+    t = Tables(spark, base_dir)
+    routed = _batch(spark, base_dir, with_corrections=True).routed
+    return asking.model_calls(routed, judge.normalize_decisions(t.replies), t.evidence)
 
 
 def learn_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,11 +80,12 @@ def _ledger_out(rows: DataFrame) -> DataFrame:
     return rows.select(*intake.LEDGER_OUT)
 
 
-def process_captures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the capture batch and commit it to a fresh store; returns the
-    ledger rows written."""
-    run = _batch(spark, base_dir, materialize=True)
-    store = LedgerStore(spark, new_run_root(spark, "process_captures"))
+def process_captures(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the capture batch with the state in the store at ``root`` (a new one
+    if not given) and commit it there; returns the ledger rows written."""
+    root = root or new_run_root(spark, "process_captures")
+    run = _batch(spark, base_dir, materialize=True, root=root)
+    store = LedgerStore(spark, root)
     written = intake.commit_capture_run(store, run, Tables(spark, base_dir).ledger)
     return _ledger_out(written)
 
@@ -81,8 +94,13 @@ def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return _batch(spark, base_dir).review.select(*intake.REVIEW_OUT)
 
 
-def escalation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _batch(spark, base_dir).alerts.select(*intake.ALERT_OUT)
+def escalation_alerts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write one alert per new escalation to the outbox of the store at ``root``
+    (a new one if not given); returns the outbox."""
+    run = _batch(spark, base_dir)
+    store = LedgerStore(spark, root or new_run_root(spark, "escalation_alerts"))
+    store.append("alerts_outbox", run.alerts)
+    return store.read("alerts_outbox").select(*intake.ALERT_OUT)
 
 
 def append_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wonledger.operators import corrections as corr
+from wonledger.sources.merged import append_corrections
 from wonledger.sources.store import LedgerStore, new_run_root
 from wonledger.sources.tables import Tables
 
@@ -24,24 +25,15 @@ def commit_corrections(store: LedgerStore, ledger: DataFrame, corrections: DataF
     valid = corrections.join(result.rejected, [
         corrections[c].eqNullSafe(result.rejected[c]) for c in ("id", "account_id", "category", "corrected_at", "seq")
     ], "left_anti")
-    store.append("corrections", valid.select("id", "account_id", "category", "corrected_at", "seq"))
-
-
-def reported_ledger(store: LedgerStore, ledger: DataFrame) -> DataFrame:
-    """``ledger`` as reports read it: with the stored corrections."""
-    stored = store.read("corrections")
-    return ledger if stored is None else corr.corrected_ledger(ledger, stored)
+    append_corrections(store, valid, ledger)
 
 
 def store_corrections(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store all corrections under ``root`` (a new folder if not given) and
     return the ledger with them and with the category that the map then holds."""
-    t = Tables(spark, base_dir)
-    store = LedgerStore(spark, root or new_run_root(spark, "store_corrections"))
-    commit_corrections(store, t.ledger, t.corrections)
-    changes = t.category_changes.select(*corr.MAP_COLUMNS).unionByName(
-        store.read("category_changes", like=t.category_changes).select(*corr.MAP_COLUMNS))
-    current = corr.resolve_map(changes).select("account_id", "merchant", F.col("category").alias("map_category"))
-    return reported_ledger(store, t.ledger).join(current, ["account_id", "merchant"], "left").select(
+    t = Tables(spark, base_dir, root or new_run_root(spark, "store_corrections"))
+    commit_corrections(t.store, t.ledger, t.corrections)
+    current = corr.resolve_map(t.category_changes).select("account_id", "merchant", F.col("category").alias("map_category"))
+    return t.ledger.join(current, ["account_id", "merchant"], "left").select(
         "id", "account_id", "merchant", "amount", "category", "decision", "confidence", "reason", "created_at", "seq",
         "map_category")

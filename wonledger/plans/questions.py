@@ -10,37 +10,37 @@ from wonledger.sources.store import ensure_checkpoint_dir
 from wonledger.sources.tables import Tables
 
 
-def flag_brand_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+def flag_brand_mentions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir, root)
     return qs.flag_brand_mentions(t.questions, t.ledger)
 
 
-def question_intents(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+def question_intents(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir, root)
     return qs.question_intents(t.questions, t.ledger).drop("asked_at")
 
 
-def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+def answer_questions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, root)
     return qs.answer_questions(t.questions, t.ledger)
 
 
-def answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def answer_requests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, root)
     answers, _ = evaluate_requests(t.ledger, t.spend_requests)
     return answers
 
 
-def list_transactions(spend_spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spend_spark)
-    t = Tables(spend_spark, base_dir)
+def list_transactions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, base_dir, root)
     _, listings = evaluate_requests(t.ledger, t.spend_requests)
     return listings
 
 
-def answer_unrouted_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+def answer_unrouted_questions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, root)
     return qs.answer_unrouted_questions(t.questions, t.ledger)

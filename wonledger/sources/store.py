@@ -8,9 +8,11 @@ Tables under one root folder:
 * ``review_queue``     – rejected input for people to look at
 * ``alerts_outbox``    – escalation alerts waiting to be delivered
 * ``capture_rejects``  – capture rows that could not be read
-* ``corrections``      – valid human corrections, laid over the ledger on read
+* ``corrections``      – valid human corrections, laid over the ledger on read (see ``merged``)
+* ``compacted_ledger``, ``compactions`` – days of the ledger with their corrections written in
 * ``correction_rejects`` – corrections that could not be applied, with the reason
 * ``history_review``   – history rows whose judging failed
+* ``failed_payments``  – captured payments whose judging failed, until ``review_done`` has them
 
 Every append is idempotent: rows whose key is already stored are skipped
 (an anti join against the table), so a retried batch or a rerun of the same
@@ -40,6 +42,8 @@ KEYS = {
     "corrections": ["id", "account_id", "category", "corrected_at", "seq"],
     "correction_rejects": ["id", "account_id", "category", "corrected_at", "seq"],
     "history_review": ["file_id", "line_no", "reason"],
+    "failed_payments": ["capture_id", "block_index"],
+    "review_done": ["capture_id", "block_index", "reason"],
 }
 
 
@@ -79,7 +83,7 @@ class LedgerStore:
             return self.spark.createDataFrame([], like.schema)
         return None
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None,
+    def append(self, table: str, rows: DataFrame, partition_by: str | list[str] | None = None,
                keep: bool = False) -> DataFrame | None:
         """Append rows whose key is not stored yet.
 
@@ -100,7 +104,7 @@ class LedgerStore:
             fresh = fresh.checkpoint()
         writer = fresh.write.mode("append")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
         writer.parquet(self.path(table))
         return fresh if keep else None
 
