@@ -74,7 +74,7 @@ def test_gate_boundaries(spark):
     caps = _captures(spark, rows)
     valid = read_captures(caps).valid
     empty_log = spark.createDataFrame([], "raw_text_hash string, account_id long, captured_at timestamp, created_at timestamp")
-    st = {r.capture_id: r for r in gate.capture_status(valid, empty_log).collect()}
+    st = {r.capture_id: r for r in gate.capture_status(valid, gate.first_sightings(valid, empty_log)).collect()}
     assert [st[i].status for i in range(6)] == ["accepted", "stale", "duplicate", "accepted", "parse_failed", "accepted"]
     assert (st[5].payment_count, st[5].anchors, st[5].partial) == (1, 2, True)
 

@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wonledger import vocab
+from wonledger.functions.lineage import ensure_checkpoint_dir
 from wonledger.operators.extract import readable_count, readable_payments
+from wonledger.operators.lookup import only_matching
 
 
 def text_hash(text: Column) -> Column:
@@ -32,34 +34,27 @@ def first_sightings(valid_captures: DataFrame, capture_log: DataFrame) -> DataFr
     capture and whether the log already had the pair.
 
     A partial aggregate on the hash key: copies of one hot text collapse
-    map-side before the shuffle.
+    map-side before the shuffle. The result is checkpointed (a few bytes a
+    capture), so texts are hashed once, and the log is filtered by it where the
+    log is read.
     """
-    batch = valid_captures.select(
+    ensure_checkpoint_dir(valid_captures.sparkSession)
+    keys = ["account_id", "raw_text_hash"]
+    firsts = valid_captures.select(
         "account_id", text_hash(F.col("raw_text")).alias("raw_text_hash"),
         F.struct("received_at", "capture_id", "captured_at").alias("first"),
-        F.lit(False).alias("logged"),
-    )
-    logged = capture_log.select(
-        "account_id", "raw_text_hash",
-        F.lit(None).cast(batch.schema["first"].dataType).alias("first"),
-        F.lit(True).alias("logged"),
-    )
-    return (
-        batch.unionByName(logged)
-        .groupBy("account_id", "raw_text_hash")
-        .agg(F.min("first").alias("first"), F.max("logged").alias("logged"))
-        .filter(F.col("first").isNotNull())
-    )
+    ).groupBy(*keys).agg(F.min("first").alias("first")).checkpoint()
+    logged = only_matching(capture_log.select(*keys), firsts, keys).distinct().withColumn("logged", F.lit(True))
+    return firsts.join(logged, keys, "left").select(*keys, "first", F.coalesce("logged", F.lit(False)).alias("logged"))
 
 
-def dedup_captures(valid_captures: DataFrame, capture_log: DataFrame) -> DataFrame:
-    """``is_duplicate`` per capture_id, and its text hash.
+def dedup_captures(valid_captures: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``is_duplicate`` per capture_id, and its text hash, from ``first_sightings``.
 
     Only the first capture of an unlogged (account, hash) is new. Those ids
     are joined back on ``capture_id`` (a unique, evenly spread key), so a
     text resent a million times never lands in one task.
     """
-    firsts = first_sightings(valid_captures, capture_log)
     new_ids = firsts.filter(~F.col("logged")).select(
         F.col("first.capture_id").alias("capture_id"), F.lit(False).alias("_dup")
     )
@@ -71,10 +66,10 @@ def dedup_captures(valid_captures: DataFrame, capture_log: DataFrame) -> DataFra
     )
 
 
-def new_log_entries(valid_captures: DataFrame, capture_log: DataFrame, logged_at: Column) -> DataFrame:
+def new_log_entries(firsts: DataFrame, logged_at: Column) -> DataFrame:
     """Rows to append to capture_log: each unlogged (account, hash) once,
     with the capture time of its first capture."""
-    return first_sightings(valid_captures, capture_log).filter(~F.col("logged")).select(
+    return firsts.filter(~F.col("logged")).select(
         "raw_text_hash", "account_id", F.col("first.captured_at").alias("captured_at"),
         logged_at.alias("created_at"),
     )
@@ -94,9 +89,10 @@ def flag_stale(valid_captures: DataFrame) -> DataFrame:
     )
 
 
-def capture_status(valid_captures: DataFrame, capture_log: DataFrame,
+def capture_status(valid_captures: DataFrame, firsts: DataFrame,
                    keep_payments: bool = False) -> DataFrame:
-    """Gate status, anchor count, payment count and partial flag per capture.
+    """Gate status, anchor count, payment count and partial flag per capture;
+    ``firsts`` are the batch's ``first_sightings``.
 
     Anchors and readable payments are read from each text's block array in
     place, so the only shuffles are the hash aggregate of the duplicate check
@@ -105,7 +101,7 @@ def capture_status(valid_captures: DataFrame, capture_log: DataFrame,
     (``payments``), so later steps explode them instead of reading the text
     again (see ``extract.explode_payments``).
     """
-    new_ids = first_sightings(valid_captures, capture_log).filter(~F.col("logged")).select(
+    new_ids = firsts.filter(~F.col("logged")).select(
         F.col("first.capture_id").alias("capture_id"), F.lit(True).alias("_new")
     )
     if keep_payments:

@@ -1,21 +1,27 @@
 """Substring joins as equi-joins.
 
-"Which keywords occur in this text?" has no join key, and Spark would plan
-it as a nested loop over both sides. Here every text is cut into its
-substrings no longer than the longest keyword (found by a scalar subquery),
-and those grams are hash-joined to the keywords. Work grows with text length
-times the longest keyword, never with the product of the two tables, and
-AQE broadcasts the keyword side only when its measured size is small.
+"Which keywords occur in this text?" has no join key, and Spark would plan it as
+a nested loop over both sides. Here the texts are indexed by their character
+pairs, as an inverted index holds words. Every keyword is looked up by the one of
+its pairs that the fewest texts have, and only those texts are compared with it.
+Index rows name a text by its hash, so a text is copied once for each keyword
+that may occur in it, however long it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _pairs(text: Column) -> Column:
+    """Distinct neighbouring character pairs of a text."""
+    chars = F.split(text, "")
+    return F.array_distinct(F.transform(F.slice(chars, 1, F.size(chars) - 1), lambda c, k: F.concat(c, F.get(chars, k + 1))))
+
+
 def contains_join(
     texts: DataFrame,
     text_col: str,
@@ -26,33 +32,34 @@ def contains_join(
     """Pairs of (text row, keyword row) where the keyword occurs in the text
     as an exact, case-sensitive substring, optionally within equal ``keys``.
 
-    ``texts`` should be distinct on (``keys``, ``text_col``); each pair is
-    returned once. An empty keyword occurs in every text; without ``keys``
-    the keyword column is taken to be unique.
+    ``texts`` should be distinct on (``keys``, ``text_col``), and keywords unique
+    within ``keys``; each pair is returned once. An empty keyword occurs in every
+    text.
     """
-    longest = keywords.select(F.max(F.char_length(keyword_col))).scalar()
-    n = F.char_length(F.col(text_col))
-    top = F.least(n, longest)
-    lengths = texts.select(
-        "*",
-        F.explode(F.when(top >= 1, F.sequence(F.lit(1), top)).otherwise(F.array().cast("array<int>")))
-        .alias("_len"),
-    )
-    grams = lengths.select(
-        "*", F.explode(F.sequence(F.lit(1), n - F.col("_len") + 1)).alias("_pos")
-    ).select(*texts.columns, F.substr(F.col(text_col), F.col("_pos"), F.col("_len")).alias("_gram"))
-    grams = grams.dropDuplicates([*keys, text_col, "_gram"])
-    kw = keywords.withColumnRenamed(keyword_col, "_gram")
-    hits = grams.join(kw, [*keys, "_gram"]).withColumnRenamed("_gram", keyword_col)
-    empty = keywords.filter(F.col(keyword_col) == F.lit(""))
+    text, keyword, keys = F.col(text_col), F.col(keyword_col), list(keys)
+    # Single characters are indexed too, for keywords of one character.
+    terms = F.array_distinct(F.concat(_pairs(text), F.split(text, "")))
+    index = texts.select(*keys, F.xxhash64(*keys, text_col).alias("_text"), F.explode(terms).alias("_term"))
+    spread = index.groupBy(*keys, "_term").agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in keywords.columns if c not in (*keys, keyword_col)]
+    own = F.when(F.char_length(keyword) > 1, _pairs(keyword)).otherwise(F.array(keyword))
+    # A keyword with a pair that no text has cannot occur: it has fewer rows here than pairs.
+    found = keywords.select("*", F.size(own).alias("_pairs"), F.explode(own).alias("_term")).join(spread, [*keys, "_term"])
+    rarest = found.groupBy(*keys, keyword_col).agg(
+        F.min_by("_term", F.struct("_n", "_term")).alias("_term"), F.first("_pairs").alias("_pairs"),
+        F.count(F.lit(1)).alias("_found"), F.first(F.struct(F.lit(0), *others)).alias("_row"),
+    ).filter("_pairs = _found").drop("_pairs", "_found")
+    maybe = rarest.join(index, [*keys, "_term"]).drop("_term", *keys)
+    hits = texts.withColumn("_text", F.xxhash64(*keys, text_col)).join(maybe, "_text").filter(text.contains(keyword)).select(
+        *texts.columns, keyword_col, *[F.col("_row")[c].alias(c) for c in others])
+    empty = keywords.filter(keyword == F.lit(""))
     if keys:
-        everywhere = texts.join(empty, list(keys))
+        everywhere = texts.join(empty, keys)
     else:
         # Keywords are unique, so at most one row is empty; it is read as a
         # scalar subquery and attached to every text without a join.
-        others = [c for c in keywords.columns]
-        row = empty.select(F.min(F.struct(*others)).alias("_e")).scalar()
+        row = empty.select(F.min(F.struct(*keywords.columns)).alias("_e")).scalar()
         everywhere = texts.select("*", row.alias("_e")).filter(F.col("_e").isNotNull()).select(
-            *texts.columns, *[F.col("_e")[c].alias(c) for c in others]
+            *texts.columns, *[F.col("_e")[c].alias(c) for c in keywords.columns]
         )
     return hits.unionByName(everywhere.select(*hits.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wonledger.operators import extract, gate
 from wonledger.sources.captures import read_captures as read
-from wonledger.sources.store import ensure_checkpoint_dir, new_run_root
+from wonledger.sources.store import new_run_root
 from wonledger.sources.tables import Tables
 
 
@@ -27,12 +27,11 @@ def rejected_captures(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedup_captures(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Mark captures whose text was seen before, and log the new texts in the
     store at ``root`` (a new one if not given)."""
-    ensure_checkpoint_dir(spark)
     valid = valid_captures(spark, base_dir)
     t = Tables(spark, base_dir, root or new_run_root(spark, "dedup_captures"))
-    marked = gate.dedup_captures(valid, t.capture_log).checkpoint()  # before the log has them
-    t.store.append("capture_log", gate.new_log_entries(valid, t.capture_log, F.current_timestamp()))
-    return marked
+    firsts = gate.first_sightings(valid, t.capture_log)
+    t.store.append("capture_log", gate.new_log_entries(firsts, F.current_timestamp()))
+    return gate.dedup_captures(valid, firsts)
 
 
 def flag_stale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,5 +58,5 @@ def resolve_payment_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capture_status(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = valid_captures(spark, base_dir)
-    status = gate.capture_status(valid, Tables(spark, base_dir).capture_log)
+    status = gate.capture_status(valid, gate.first_sightings(valid, Tables(spark, base_dir).capture_log))
     return status.select("capture_id", "account_id", "status", "anchors", "payment_count", "partial")

@@ -33,7 +33,7 @@ def _batch(spark: SparkSession, base_dir: str, with_corrections: bool = False,
 def lookup_category(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     valid = read_captures(t.captures).valid
-    status = gate.capture_status(valid, t.capture_log, keep_payments=True)
+    status = gate.capture_status(valid, gate.first_sightings(valid, t.capture_log), keep_payments=True)
     accepted = extract.explode_payments(status.filter(F.col("status") == F.lit(vocab.STATUS_ACCEPTED)))
     routed = learn.lookup_category(accepted, corr.resolve_map(t.category_changes))
     return routed.select("capture_id", "block_index", "account_id", "merchant", "route", "decision",
@@ -128,7 +128,7 @@ def review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     read = read_captures(t.captures)
-    status = gate.capture_status(read.valid, t.capture_log).select(
+    status = gate.capture_status(read.valid, gate.first_sightings(read.valid, t.capture_log)).select(
         "capture_id", "account_id", "received_at", "status", "partial", "payment_count"
     )
     invalid = read.rejected.select(

@@ -52,7 +52,7 @@ def retry_failed(store: st.LedgerStore, current_map: DataFrame, rules: DataFrame
     existing = ledger.select("id", "seq") if stored is None else ledger.select("id", "seq").unionByName(stored.select("id", "seq"))
     fresh = items if stored is None else items.join(stored.select("id"), "id", "left_anti")
     numbered = st.append_ledger(existing, decide(fresh, current_map, rules), ["received_at", *ITEM])
-    store.append("ledger", st.with_day(numbered.select("id", *intake.LEDGER_OUT, "seq")), partition_by="day")
+    store.append("ledger", st.with_day(numbered.select("id", *intake.LEDGER_OUT, "seq")), partition_by="day", checked=True)
 
     rows = store.read("ledger").join(items.select("id", "received_at"), "id").checkpoint()
     store.append("category_changes", rows.filter(F.col("decision") == vocab.CONFIRM).select(

@@ -120,7 +120,7 @@ def compact_days(store: LedgerStore, ledger: DataFrame, before: dt.date | None =
     corrections, earlier = store.read("corrections"), store.read("compactions")
     commit = 0 if corrections is None else corrections.agg(F.max("commit")).first()[0]
     number = 1 if earlier is None else earlier.agg(F.max("number")).first()[0] + 1
-    merged_days(store, ledger).filter(F.col("day").isin(chosen)).repartition("day", F.pmod(F.xxhash64("id"), F.lit(16))).write.partitionBy(
+    merged_days(store, ledger).filter(F.col("day").isin(chosen)).hint("rebalance", "day").write.partitionBy(
         "day").parquet(f"{store.path('compacted_ledger')}/run={run}")
     last = max([s for s in seq if s is not None], default=_NEVER)
     store.spark.createDataFrame(

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wonledger.functions import timecols
 from wonledger.functions.lineage import checkpoint_root, ensure_checkpoint_dir
+from wonledger.operators.lookup import only_matching
 
 KEYS = {
     "capture_log": ["account_id", "raw_text_hash"],
@@ -84,8 +85,9 @@ class LedgerStore:
         return None
 
     def append(self, table: str, rows: DataFrame, partition_by: str | list[str] | None = None,
-               keep: bool = False) -> DataFrame | None:
-        """Append rows whose key is not stored yet.
+               keep: bool = False, checked: bool = False) -> DataFrame | None:
+        """Append rows whose key is not stored yet (``checked``: the caller has
+        left out those that are).
 
         With ``keep`` the new rows are checkpointed first and returned, so
         that what is written and what the caller goes on with are the same
@@ -95,17 +97,17 @@ class LedgerStore:
         ensure_checkpoint_dir(self.spark)
         keys = KEYS[table]
         fresh = rows
-        if self.exists(table):
+        if not checked and self.exists(table):
             stored = self.spark.read.parquet(self.path(table)).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
             same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
             fresh = rows.join(stored, same, "left_anti")
         fresh = fresh.dropDuplicates(keys)
         if keep:
             fresh = fresh.checkpoint()
-        writer = fresh.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-        writer.parquet(self.path(table))
+        folders = [partition_by] if isinstance(partition_by, str) else partition_by or []
+        # Rows of a folder go to one task, or to several if they are many.
+        placed = fresh.hint("rebalance", *folders) if folders else fresh
+        placed.write.mode("append").partitionBy(*folders).parquet(self.path(table))
         return fresh if keep else None
 
 
@@ -122,7 +124,8 @@ def append_ledger(existing: DataFrame, new_rows: DataFrame, order: list[str]) ->
     ``monotonically_increasing_id`` over the sorted partitions, so no single
     task numbers all rows. The result must be written once and read back.
     """
-    fresh = new_rows.join(existing.select("id"), "id", "left_anti").dropDuplicates(["id"])
+    known = only_matching(existing.select("id"), new_rows, ["id"])
+    fresh = new_rows.join(known, "id", "left_anti").dropDuplicates(["id"])
     base = existing.select(F.coalesce(F.max("seq"), F.lit(0)).alias("m")).scalar()
     return fresh.orderBy(*order).withColumn("seq", base + F.lit(1) + F.monotonically_increasing_id())
 
