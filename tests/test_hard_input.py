@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wonledger.operators import extract, judge, reports
+from wonledger.operators import extract, judge, ranking, reports
 from wonledger.operators.questions import answer_unrouted_questions
 from wonledger.plans import classify, intake
 from wonledger.sources.captures import read_captures
@@ -62,10 +62,16 @@ def test_odd_replies_are_failures_not_crashes(spark):
     assert all(r.decision is None and r.effective is None and r.category is None for r in got[3:])
 
 
-def test_consecutive_seq_values_are_split(spark):
-    ledger = spark.range(1_000_000).select(F.col("id").alias("seq"))
-    assert reports.seq_range_width(ledger) == reports.SEQ_RANGE_ROWS
-    assert reports.seq_range_width(ledger.limit(0)) == 1
+def test_uneven_values_of_one_key_are_ranked_in_several_ranges(spark):
+    # Most values lie close together, as appended rows do, and one lies far away.
+    rows = spark.range(20_000).select(F.lit(1).alias("k"), F.when(F.col("id") == 0, 1 << 60).otherwise(F.col("id")).alias("v"))
+    ranked = ranking.range_rank(rows, ["k"], [F.desc("v")]).collect()
+    assert [r.v for r in sorted(ranked, key=lambda r: r.rank)] == [1 << 60, *range(19_999, 0, -1)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # it would put so few rows together again
+    spark.conf.set(coalesce, "false")
+    ranges = rows.repartitionByRange("k", F.desc("v")).groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.unset(coalesce)
+    assert max(r["count"] for r in ranges) < 10_000
 
 
 def test_largest_payment_counts_all_rows(spark):

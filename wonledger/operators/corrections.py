@@ -234,6 +234,45 @@ LEFT JOIN m ON m.account_id = l.account_id AND m.merchant = l.merchant
 """
 
 
+def spread_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Payments that take the category people chose for their merchant.
+
+    Per account and exact merchant the latest valid correction counts. Payments
+    that a person decided keep their category. Withdrawals neither give nor take
+    one: their merchant says nothing about it. Returns only payments that change,
+    with the correction's source_id, corrected_at and seq.
+    """
+    withdrawal = F.coalesce(F.col("reason") == F.lit(vocab.REASON_WITHDRAWAL), F.lit(False))
+    distinct = corrections.dropDuplicates().filter(is_category(F.col("category")))
+    valid = distinct.withColumnsRenamed({"category": "_category", "seq": "_seq"}).join(
+        ledger.select("account_id", "id", "merchant", withdrawal.alias("_out")), ["account_id", "id"]).checkpoint()
+    chosen = valid.filter("NOT _out").groupBy("account_id", "merchant").agg(
+        F.max(F.struct("_seq", "_category", "id", "corrected_at")).alias("_fix"))
+    human = F.coalesce(F.col("reason") == F.lit(vocab.REASON_HUMAN), F.lit(False))
+    others = ledger.filter(~withdrawal & ~human).join(valid.select("account_id", "id"), ["account_id", "id"], "left_anti")
+    same = (F.col("decision") == F.lit(vocab.CONFIRM)) & F.col("category").eqNullSafe(F.col("_fix._category"))
+    return others.join(chosen, ["account_id", "merchant"]).filter(~same).select(
+        "id", "account_id", "merchant", "amount", F.col("category").alias("old_category"), F.col("decision").alias("old_decision"),
+        F.col("_fix._category").alias("category"), F.col("_fix.id").alias("source_id"), "_fix.corrected_at", F.col("_fix._seq").alias("seq"))
+
+
+SPREAD_CORRECTIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT c.*, l.merchant, l.reason FROM corrections c JOIN ledger l ON l.account_id = c.account_id AND l.id = c.id
+  WHERE c.category IN ('음식점','카페','베이커리','편의점','쇼핑','의류','식료품','교육','여가/오락','의료','미용','교통','여행','기타')
+),
+w AS (
+  SELECT account_id, merchant, arg_max(category, seq) AS category, arg_max(id, seq) AS source_id
+  FROM v WHERE reason IS DISTINCT FROM '가맹점 정보 없음 — 계좌 출금/충전 알림이라 자동 판단 불가' GROUP BY 1, 2
+)
+SELECT l.id, l.account_id, l.merchant, l.amount, l.category AS old_category, l.decision AS old_decision, w.category, source_id
+FROM ledger l JOIN w USING (account_id, merchant)
+WHERE (l.reason IS NULL OR l.reason NOT IN ('가맹점 정보 없음 — 계좌 출금/충전 알림이라 자동 판단 불가', '사람이 직접 지정'))
+  AND NOT EXISTS (SELECT 1 FROM v WHERE v.account_id = l.account_id AND v.id = l.id)
+  AND NOT (l.decision = 'confirm' AND l.category IS NOT DISTINCT FROM w.category)
+"""
+
+
 def get_transactions(ledger: DataFrame, requested: DataFrame) -> DataFrame:
     """Ledger rows for each requested (account_id, id), whatever their
     decision; ``found`` is false for ids the account does not have."""

@@ -102,7 +102,13 @@ def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
         F.when(F.col("intent") == F.lit("category_total"), F.col("category")).alias("category"),
         F.lit(None).cast("string").alias("merchant"),
     ).withColumn("request_id", F.col("question_id") * 4 + F.col("k"))
-    per_cat = range_totals(spend_rows(ledger), with_bounds(reqs)).filter(F.col("count") > 0)
+    asked = with_bounds(reqs)
+    # Questions look back a few weeks: earlier payments are not even read.
+    since, whole = asked.agg(F.min(F.unix_micros("lo")), F.bool_or(F.col("lo").isNull())).first()
+    spend = spend_rows(ledger)
+    if since is not None and not whole:
+        spend = spend.filter(F.col("created_at") >= F.timestamp_micros(F.lit(since)))
+    per_cat = range_totals(spend, asked).filter(F.col("count") > 0)
     totals = per_cat.groupBy("request_id").agg(
         F.sum("total").alias("t"), F.sum("count").alias("n"),
         F.min_by(F.struct("category", "total", "count"),
@@ -179,7 +185,7 @@ class KeywordPlanner(ToolPlanner):
         cats = F.when(F.size("_cats") > 0, F.col("_cats").cast("array<string>")).otherwise(
             F.array(F.lit(None).cast("string")))
         calls = F.flatten(F.transform(periods, lambda p: F.transform(cats, lambda c: F.struct(
-            tool.alias("tool"), p.alias("period"), c.alias("category"), F.col("brand").alias("merchant"),
+            tool.alias("tool"), p.alias("period"), c.alias("category"), F.regexp_replace("brand", r"([%_\\])", r"\\$1").alias("merchant"),
         ))))
         return questions.select("question_id", calls.alias("calls"), F.lit(False).alias("used_llm"))
 
@@ -259,7 +265,7 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
     answers, _ = evaluate_requests(ledger, requests)
     picks = matching_highlights(ledger, requests.filter(F.col("tool") == F.lit("list_transactions")))
     label = F.coalesce(_label(F.col("period")), F.lit("전체 기간"))
-    subject = F.concat_ws(" ", F.col("merchant"), F.col("category"))
+    subject = F.concat_ws(" ", F.regexp_replace("merchant", r"\\([%_\\])", "$1"), F.col("category"))
     sentence = (
         F.when(~F.col("ok"), F.lit(None).cast("string"))
         .when(F.col("tool") == F.lit("query_spending"), F.format_string(

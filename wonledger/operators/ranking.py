@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wonledger.functions.lineage import ensure_checkpoint_dir
+
 
 def bucketed_rank(
     df: DataFrame,
@@ -44,6 +46,18 @@ def bucketed_rank(
     )
 
 
+def range_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """``bucketed_rank`` where no expression gives good buckets.
+
+    Rows are dealt over tasks in ranges of keys and order, which Spark chooses by
+    sampling, so a large key is spread however uneven its values are. They are
+    checkpointed: another sample could cut the ranges elsewhere.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    return bucketed_rank(ranges, keys, order, F.col("_range"), bucket_descending=False, rank_col=rank_col).drop("_range")
+
+
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows per key under ``order``.

@@ -564,23 +564,10 @@ SELECT account_id, CAST(r AS INTEGER) AS rank, id, merchant, amount, category, c
 ) WHERE r <= 5
 """
 
-#: Ledger rows per range of seq values, about, when a listing is ranked.
-SEQ_RANGE_ROWS = 100_000
-
-
-def seq_range_width(ledger: DataFrame) -> int:
-    """Width of seq ranges that hold ``SEQ_RANGE_ROWS`` rows on average,
-    whatever the spacing of seq values."""
-    low, high, n = ledger.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
-    return 1 if not n else max(1, (high - low + 1) * SEQ_RANGE_ROWS // n)
-
-
 def ledger_listing(ledger: DataFrame) -> DataFrame:
     """Every ledger row with its rank per account, last inserted (largest
     seq) first."""
-    ranked = ranking.bucketed_rank(
-        ledger, ["account_id"], [F.desc("seq")], F.floor(F.col("seq") / F.lit(seq_range_width(ledger)))
-    )
+    ranked = ranking.range_rank(ledger, ["account_id"], [F.desc("seq")])
     return ranked.select("id", "account_id", "merchant", "amount", "category", "decision",
                          "confidence", "reason", "created_at", "seq", "rank")
 

@@ -21,6 +21,7 @@ from wonledger.functions.lineage import ensure_checkpoint_dir
 from wonledger.operators import ranking
 from wonledger.operators.prefix import totals_before
 from wonledger.operators.spend import merchant_matches, period_bounds, spend_rows
+from wonledger.operators.textjoin import contains_join
 
 REQUEST_COLUMNS = ("request_id", "account_id", "tool", "period", "category", "merchant", "asked_at")
 
@@ -46,6 +47,12 @@ def with_bounds(requests: DataFrame, now: str = "asked_at") -> DataFrame:
     return requests.withColumn("lo", lo).withColumn("hi", hi)
 
 
+def longest_piece(pattern: Column) -> Column:
+    """The longest part of a LIKE pattern without wildcards and backslashes."""
+    pieces = F.transform(F.split(pattern, r"[%_\\]"), lambda p: F.struct(F.char_length(p).alias("n"), p.alias("piece")))
+    return F.array_max(pieces)["piece"]
+
+
 def streams(spend: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, account_id, lo, hi, merchant key, category) per stream.
 
@@ -60,8 +67,13 @@ def streams(spend: DataFrame, requests: DataFrame) -> DataFrame:
     by_cat = plain.join(cats, "account_id").filter(
         F.col("category").isNull() | (F.col("category") == F.col("_c"))
     ).select("request_id", "account_id", "lo", "hi", F.lit("").alias("mkey"), F.col("_c").alias("scat"))
-    merchants = spend.select("account_id", F.col("merchant").alias("_m"), F.col("category").alias("_c")).distinct()
-    by_merchant = patterned.join(merchants, "account_id").filter(
+    merchants = spend.select("account_id", F.col("merchant").alias("_m"), F.col("category").alias("_c")).distinct().withColumn(
+        "_name", F.lower("_m"))
+    # A matching name holds every literal piece of the pattern, so the longest piece finds the names to compare.
+    patterned = patterned.withColumn("_piece", longest_piece(F.lower("merchant")))
+    near = contains_join(merchants.select("account_id", "_name").distinct(), "_name",
+                         patterned.select("account_id", "_piece").distinct(), "_piece", keys=["account_id"])
+    by_merchant = patterned.join(near, ["account_id", "_piece"]).join(merchants, ["account_id", "_name"]).filter(
         (F.col("category").isNull() | (F.col("category") == F.col("_c")))
         & merchant_matches(F.col("_m"), F.col("merchant"))
     ).select("request_id", "account_id", "lo", "hi", F.col("_m").alias("mkey"), F.col("_c").alias("scat"))

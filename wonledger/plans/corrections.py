@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wonledger import vocab
+from wonledger.functions.lineage import ensure_checkpoint_dir
 from wonledger.operators import corrections as corr
 from wonledger.sources.merged import append_corrections
 from wonledger.sources.store import LedgerStore, new_run_root
@@ -25,7 +27,7 @@ def commit_corrections(store: LedgerStore, ledger: DataFrame, corrections: DataF
     valid = corrections.join(result.rejected, [
         corrections[c].eqNullSafe(result.rejected[c]) for c in ("id", "account_id", "category", "corrected_at", "seq")
     ], "left_anti")
-    append_corrections(store, valid, ledger)
+    append_corrections(store, valid.withColumn("reason", F.lit(None).cast("string")), ledger)
 
 
 def store_corrections(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -37,3 +39,13 @@ def store_corrections(spark: SparkSession, base_dir: str, root: str | None = Non
     return t.ledger.join(current, ["account_id", "merchant"], "left").select(
         "id", "account_id", "merchant", "amount", "category", "decision", "confidence", "reason", "created_at", "seq",
         "map_category")
+
+
+def spread_corrections(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Give a merchant's other payments the category that people chose for it,
+    in the store at ``root`` (a new one if not given); returns what changed."""
+    t = Tables(spark, base_dir, root or new_run_root(spark, "spread_corrections"))
+    ensure_checkpoint_dir(spark)
+    changed = corr.spread_corrections(t.ledger, t.corrections).checkpoint()  # before reports read it changed
+    append_corrections(t.store, changed.withColumn("reason", F.lit(vocab.REASON_SPREAD)), t.ledger)
+    return changed.drop("corrected_at", "seq")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wonledger.operators import reports, spend
+from wonledger.operators import chains, reports, spend
 from wonledger.operators import corrections as corr
 from wonledger.sources.tables import Tables
 
@@ -145,3 +145,8 @@ def judge_accuracy(spark: SparkSession, base_dir: str, root: str | None = None)
     """Corrected share of the model's categories by confidence."""
     t = Tables(spark, base_dir, root)
     return corr.judge_accuracy(t.ledger, t.corrections)
+
+
+def merchant_chains(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The chain of every merchant, with the category its payments agree on."""
+    return chains.merchant_chains(Tables(spark, base_dir, root).ledger)

@@ -3,7 +3,8 @@
 Parquet files are never changed. A store holds payments that were appended after
 the input ledger was written, and human corrections; reading merges them:
 
-* a payment's category is that of its correction with the largest ``seq``;
+* a payment's category is that of its correction with the largest ``seq``; a
+  correction without a ``reason`` of its own was made by a person;
 * ``compact_days`` writes the merged payments of a day once, so that later reads
   take the day from there and merge only what came after.
 
@@ -24,20 +25,20 @@ from wonledger import vocab
 from wonledger.sources.store import LedgerStore, with_day
 
 COLUMNS = ("id", "account_id", "merchant", "amount", "category", "decision", "confidence", "reason", "created_at", "seq")
-CORRECTION_COLUMNS = ("id", "account_id", "category", "corrected_at", "seq")
+CORRECTION_COLUMNS = ("id", "account_id", "category", "corrected_at", "seq", "reason")
 _NEVER = -(1 << 63)
 
 
 def overlay(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """``rows`` (with ``correction_seq``, that of the correction they already
-    have) with the latest of ``corrections``. A corrected payment is confirmed
-    and decided by a person; merchant, amount and time stay."""
-    latest = corrections.groupBy("account_id", "id").agg(F.max(F.struct("seq", "category")).alias("_fix"))
+    have) with the latest of ``corrections``. A corrected payment is confirmed;
+    its merchant, amount and time stay."""
+    latest = corrections.groupBy("account_id", "id").agg(F.max(F.struct("seq", "category", "reason")).alias("_fix"))
     joined = rows.join(latest, ["account_id", "id"], "left")
     newer = F.coalesce(F.col("_fix.seq") > F.coalesce("correction_seq", F.lit(_NEVER)), F.lit(False))
     fixed = {
         "category": F.col("_fix.category"), "decision": F.lit(vocab.CONFIRM), "confidence": F.lit(None).cast("double"),
-        "reason": F.lit(vocab.REASON_HUMAN), "correction_seq": F.col("_fix.seq"),
+        "reason": F.coalesce("_fix.reason", F.lit(vocab.REASON_HUMAN)), "correction_seq": F.col("_fix.seq"),
     }
     return joined.select(*[F.when(newer, fixed[c]).otherwise(F.col(c)).alias(c) if c in fixed else c for c in rows.columns])
 

@@ -21,6 +21,7 @@ REASON_CACHE_HIT = "0차 정확 매칭"
 REASON_WITHDRAWAL = "가맹점 정보 없음 — 계좌 출금/충전 알림이라 자동 판단 불가"
 REASON_SEARCH_EXHAUSTED = "재시도 2회 초과"
 REASON_HUMAN = "사람이 직접 지정"
+REASON_SPREAD = "같은 가맹점의 수정 반영"
 REASON_RULES = "키워드 규칙"
 
 # Text the search step returns when no evidence keyword matches.
