@@ -7,10 +7,11 @@
    sketch: a small bitmap in which each sample flips one bit. The number of
    differing bits of two sketches estimates a high similarity closely.
 3. In each bucket one class is the pivot and the others are compared with it.
-   Pairs whose sketches rule out the wanted similarity are skipped; the others
-   are confirmed on the full shingle sets. Classes that are linked now count
-   as one component, and only buckets that still hold different components go
-   on. After a few turns, each class outside a bucket's largest component is
+   Buckets choose their pivots in the same order, so a group of copies mostly has
+   the same one everywhere. Pairs whose sketches rule out the wanted similarity are
+   skipped; the others are confirmed on the full shingle sets. Classes that are
+   linked now count as one component, and only buckets that still hold different
+   components go on. After a few turns, each class outside a bucket's largest component is
    compared with every class of the others. So thousands of similar classes
    never produce all their pairs, and no link between components is skipped.
 
@@ -40,9 +41,8 @@ BANDS, ROWS = 24, 5
 SKETCH_LONGS = 4
 #: A pair is compared in full unless its sketches put it this far below the threshold.
 SKETCH_MARGIN = 0.25
-#: For this many turns, buckets with more than ``MAX_STRAY`` classes outside their
-#: largest component are only compared with a pivot, which joins most of them.
-PIVOT_TURNS, MAX_STRAY = 2, 64
+#: For this many turns, a bucket is only compared with a pivot, which joins most of it.
+PIVOT_TURNS = 2
 
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -122,8 +122,8 @@ def _differing_bits(left: str, right: str):
 
 
 def _bucket_pairs(rows: DataFrame, buckets: DataFrame, threshold: int) -> DataFrame:
-    """Pairs to confirm: in ordinary buckets every stray class against all other
-    components, in hot ones the pivot against them."""
+    """Pairs to confirm: the pivot of a bucket against its other components or,
+    in buckets that are not ``hot`` any more, every stray class against them."""
     close = _differing_bits("x", "y") <= max_differing_bits(threshold / 100)
     ordinary = buckets.filter("NOT hot").select("bucket", "main")
     stray = rows.join(ordinary, "bucket").filter("component <> main").drop("main")
@@ -161,7 +161,7 @@ def _links(classes: DataFrame, texts: DataFrame, threshold: int, size: int) -> D
         buckets = counts.groupBy("bucket").agg(
             (F.sum("n") - F.max("n")).alias("stray"), F.max_by("component", F.struct("n", "component")).alias("main"),
             F.min_by("pivot", F.xxhash64("pivot.node", F.lit(turn))).alias("pivot"),
-        ).filter("stray > 0").withColumn("hot", (F.col("stray") > MAX_STRAY) & F.lit(turn < PIVOT_TURNS))
+        ).filter("stray > 0").withColumn("hot", F.lit(turn < PIVOT_TURNS))
         buckets = stored(buckets, "buckets")
         rows = stored(rows.join(buckets.select("bucket"), "bucket", "left_semi"), "bucket-rows")
         hot = buckets.filter("hot").select("bucket", "pivot")
