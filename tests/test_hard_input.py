@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wonledger.operators import extract, judge, ranking, reports
+from wonledger.operators import extract, judge, ranking
 from wonledger.operators.questions import answer_unrouted_questions
 from wonledger.plans import classify, intake
 from wonledger.sources.captures import read_captures
