@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wonledger.operators import extract, gate
+from wonledger import vocab
+from wonledger.operators import balances, extract, gate
 from wonledger.sources.captures import read_captures as read
 from wonledger.sources.store import new_run_root
 from wonledger.sources.tables import Tables
@@ -60,3 +61,11 @@ def capture_status(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = valid_captures(spark, base_dir)
     status = gate.capture_status(valid, gate.first_sightings(valid, Tables(spark, base_dir).capture_log))
     return status.select("capture_id", "account_id", "status", "anchors", "payment_count", "partial")
+
+
+def reconcile_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check the payments of accepted captures against the balances beside them."""
+    valid = valid_captures(spark, base_dir)
+    status = gate.capture_status(valid, gate.first_sightings(valid, Tables(spark, base_dir).capture_log))
+    accepted = status.filter(F.col("status") == F.lit(vocab.STATUS_ACCEPTED))
+    return balances.reconcile_balances(balances.distinct_payments(extract.blocks_with_context(accepted)))
