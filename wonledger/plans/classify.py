@@ -80,11 +80,13 @@ def _ledger_out(rows: DataFrame) -> DataFrame:
     return rows.select(*intake.LEDGER_OUT)
 
 
-def process_captures(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def process_captures(spark: SparkSession, base_dir: str, root: str | None = None,
+                     with_corrections: bool = False) -> DataFrame:
     """Run the capture batch with the state in the store at ``root`` (a new one
-    if not given) and commit it there; returns the ledger rows written."""
+    if not given) and commit it there; returns the ledger rows written. With
+    ``with_corrections``, payments also use what people had corrected by then."""
     root = root or new_run_root(spark, "process_captures")
-    run = _batch(spark, base_dir, materialize=True, root=root)
+    run = _batch(spark, base_dir, with_corrections, materialize=True, root=root)
     store = LedgerStore(spark, root)
     written = intake.commit_capture_run(store, run, Tables(spark, base_dir).ledger)
     return _ledger_out(written)

@@ -43,9 +43,10 @@ def overlay(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     return joined.select(*[F.when(newer, fixed[c]).otherwise(F.col(c)).alias(c) if c in fixed else c for c in rows.columns])
 
 
-def _latest_compactions(store: LedgerStore) -> DataFrame | None:
-    """One row per compacted day; a few bytes for each day of history."""
-    table = store.read("compactions")
+def latest_marks(store: LedgerStore, marks: str = "compactions") -> DataFrame | None:
+    """The last run that did each day, from the table ``marks``, and how much it
+    held; a few bytes for each day of history."""
+    table = store.read(marks)
     if table is None:
         return None
     return table.groupBy("day").agg(F.max_by(F.struct("run", "ledger_seq", "correction_commit"), "number").alias("c")).select("day", "c.*")
@@ -63,7 +64,7 @@ def merged_days(store: LedgerStore, ledger: DataFrame) -> DataFrame:
         rows = rows.unionByName(stored.select(*COLUMNS, "day"))
     rows = rows.withColumn("correction_seq", F.lit(None).cast("long"))
     corrections = store.read("corrections")
-    days = _latest_compactions(store)
+    days = latest_marks(store)
     if days is not None:
         known = F.broadcast(days)
         later = rows.join(known, "day", "left").filter("ledger_seq IS NULL OR seq > ledger_seq").select(*rows.columns)
@@ -89,8 +90,26 @@ def append_corrections(store: LedgerStore, valid: DataFrame, ledger: DataFrame)
     store.append("corrections", rows, partition_by=["commit", "day"])
 
 
-def open_days(store: LedgerStore) -> DataFrame:
-    """Days with payments or corrections that are stored but not compacted."""
+def held_so_far(store: LedgerStore, ledger: DataFrame) -> tuple[int, int]:
+    """The largest seq of all payments and the last commit of corrections."""
+    seq = [t.agg(F.max("seq")).first()[0] for t in (ledger, store.read("ledger")) if t is not None]
+    corrections = store.read("corrections")
+    commit = None if corrections is None else corrections.agg(F.max("commit")).first()[0]
+    return max([s for s in seq if s is not None], default=_NEVER), commit or 0
+
+
+def mark_days(store: LedgerStore, marks: str, days: list[dt.date], run: str, held: tuple[int, int]) -> None:
+    """Note in ``marks`` that ``run`` did these days, holding what ``held`` says."""
+    earlier = store.read(marks)
+    number = 1 if earlier is None else (earlier.agg(F.max("number")).first()[0] or 0) + 1
+    store.spark.createDataFrame(
+        [(day, run, *held, number) for day in days], "day date, run string, ledger_seq long, correction_commit long, number long",
+    ).coalesce(1).write.mode("append").parquet(store.path(marks))
+
+
+def open_days(store: LedgerStore, marks: str = "compactions") -> DataFrame:
+    """Days with stored payments or corrections that came after the last run in
+    ``marks`` that did the day."""
     found = None
     for table, column in (("ledger", "seq"), ("corrections", "commit")):
         rows = store.read(table)
@@ -99,7 +118,7 @@ def open_days(store: LedgerStore) -> DataFrame:
             found = last if found is None else found.unionByName(last)
     if found is None:
         return store.spark.createDataFrame([], "day date")
-    days = _latest_compactions(store)
+    days = latest_marks(store, marks)
     if days is not None:
         held = F.when(F.col("table") == "ledger", F.col("ledger_seq")).otherwise(F.col("correction_commit"))
         found = found.join(days, "day", "left").filter(held.isNull() | (F.col("last") > held))
@@ -116,15 +135,8 @@ def compact_days(store: LedgerStore, ledger: DataFrame, before: dt.date | None =
     if not chosen:
         return 0
     run = f"r{uuid.uuid4().hex}"
-    # Taken before the payments are read: what arrives meanwhile counts as later.
-    seq = [t.agg(F.max("seq")).first()[0] for t in (ledger, store.read("ledger")) if t is not None]
-    corrections, earlier = store.read("corrections"), store.read("compactions")
-    commit = 0 if corrections is None else corrections.agg(F.max("commit")).first()[0]
-    number = 1 if earlier is None else earlier.agg(F.max("number")).first()[0] + 1
+    held = held_so_far(store, ledger)  # before the payments are read: what arrives meanwhile counts as later
     merged_days(store, ledger).filter(F.col("day").isin(chosen)).hint("rebalance", "day").write.partitionBy(
         "day").parquet(f"{store.path('compacted_ledger')}/run={run}")
-    last = max([s for s in seq if s is not None], default=_NEVER)
-    store.spark.createDataFrame(
-        [(day, run, last, commit, number) for day in chosen], "day date, run string, ledger_seq long, correction_commit long, number long",
-    ).coalesce(1).write.mode("append").parquet(store.path("compactions"))
+    mark_days(store, "compactions", chosen, run, held)
     return len(chosen)

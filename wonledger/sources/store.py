@@ -10,6 +10,7 @@ Tables under one root folder:
 * ``capture_rejects``  – capture rows that could not be read
 * ``corrections``      – valid human corrections, laid over the ledger on read (see ``merged``)
 * ``compacted_ledger``, ``compactions`` – days of the ledger with their corrections written in
+* ``stored_totals``, ``changed_totals``, ``refreshed_days`` – daily category totals (see ``totals``)
 * ``correction_rejects`` – corrections that could not be applied, with the reason
 * ``history_review``   – history rows whose judging failed
 * ``failed_payments``  – captured payments whose judging failed, until ``review_done`` has them
