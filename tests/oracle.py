@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "accounts", "captures", "capture_log", "ledger", "corrections", "category_changes",
-    "replies", "evidence", "judge_rules", "questions", "spend_requests", "history_files",
+    "replies", "evidence", "judge_rules", "questions", "question_turns", "spend_requests", "history_files",
 )
 
 

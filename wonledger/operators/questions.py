@@ -94,7 +94,11 @@ def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     needed) since both the requests and the final answers read them.
     """
     ensure_checkpoint_dir(questions.sparkSession)
-    intents = question_intents(questions, ledger).checkpoint()
+    return answer_intents(question_intents(questions, ledger).checkpoint(), ledger)
+
+
+def answer_intents(intents: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``answer_questions`` for labelled questions (see ``question_intents``)."""
     routed = intents.filter(F.col("intent") != F.lit("unrouted"))
     reqs = routed.select(
         "question_id", "account_id", "asked_at", "intent",

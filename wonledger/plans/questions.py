@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wonledger.operators import questions as qs
+from wonledger.operators.dialogues import question_responses as respond
 from wonledger.operators.requests import evaluate_requests
 from wonledger.sources.store import ensure_checkpoint_dir
 from wonledger.sources.tables import Tables
@@ -44,3 +45,9 @@ def answer_unrouted_questions(spark: SparkSession, base_dir: str, root: str | No
     ensure_checkpoint_dir(spark)
     t = Tables(spark, base_dir, root)
     return qs.answer_unrouted_questions(t.questions, t.ledger)
+
+
+def question_responses(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Answer every question: by rule, or else from the model's recorded turns."""
+    t = Tables(spark, base_dir, root)
+    return respond(t.questions, t.question_turns, t.ledger)

@@ -10,7 +10,7 @@ from wonledger.sources.store import LedgerStore
 INPUT_TABLES = (
     "accounts", "captures", "capture_log", "ledger", "corrections",
     "category_changes", "replies", "evidence", "judge_rules", "questions",
-    "spend_requests", "history_files", "history_replies",
+    "spend_requests", "history_files", "history_replies", "question_turns",
 )
 
 
