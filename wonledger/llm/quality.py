@@ -2,10 +2,11 @@
 
 Two histograms of a text are compared with references for every language of
 the corpus by Jensen-Shannon distance: its character classes, and the shares of
-the corpus's common words. The nearest reference counts, so a missing or wrong
-language tag does no harm. Short texts give noisy histograms; the distance that
-chance alone explains at a text's length is therefore taken off first. Texts
-that fail the plain base rules (too short, mostly repeated) are rejected anyway.
+the corpus's common words. A text that is far from its own language is compared
+with all others, and the nearest counts, so a missing or wrong language tag does no
+harm. Short texts give noisy histograms; the distance that chance alone explains at
+a text's length is therefore taken off first. Texts that fail the plain base rules
+(too short, mostly repeated) are rejected anyway.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ MIN_WORDS, MAX_REPEATED = 50, 50
 COMMON_SHARE = 0.004
 #: A group of texts reports the words that reach this share in it.
 REPORTED_SHARE = COMMON_SHARE / 4
-#: Documents that a language needs to get a reference, and languages at most.
-MIN_LANGUAGE_DOCS, MAX_LANGUAGES = 20, 500
+#: Documents that a language needs to get a reference.
+MIN_LANGUAGE_DOCS = 20
 #: Largest distances (0 to 1) of a text that is kept.
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.28, 0.17
 
@@ -164,18 +165,28 @@ def _word_distance(texts: tuple[np.ndarray, np.ndarray, np.ndarray], n: int, cel
     return np.sqrt(np.maximum((np.bincount(row, both - q, n) + 1) / 2, 0))
 
 
-def _distances(references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+def _against(rows: pd.DataFrame, reference: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Character and word distance of every row to one reference."""
+    chars, cells, shares = reference
+    classes = np.stack(rows["classes"])
+    return np.stack([
+        _beyond_chance(js_distance(classes, chars), CLASSES, classes.sum(axis=1)),
+        _beyond_chance(_word_distance(_word_cells(rows), len(rows), cells, shares), len(cells), rows["n_words"].to_numpy())])
+
+
+def _distances(references: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            n = b["n_words"].to_numpy()
-            classes, texts = np.stack(b["classes"]), _word_cells(b)
             best = np.full((2, len(b)), np.inf)
-            for chars, cells, shares in references:
-                now = np.stack([
-                    _beyond_chance(js_distance(classes, chars), CLASSES, classes.sum(axis=1)),
-                    _beyond_chance(_word_distance(texts, len(b), cells, shares), len(cells), n)])
-                best = np.where(now.sum(axis=0) < best.sum(axis=0), now, best)
-            yield b.drop(columns=["classes", "common", "times"]).assign(character_distance=best[0], word_distance=best[1])
+            for lang, at in b.groupby("lang").indices.items():
+                if lang in references:
+                    best[:, at] = _against(b.iloc[at], references[lang])
+            far = np.flatnonzero((best[0] > MAX_CHARACTER_DISTANCE) | (best[1] > MAX_WORD_DISTANCE))
+            for reference in references.values() if len(far) else ():
+                now = _against(b.iloc[far], reference)
+                best[:, far] = np.where(now.sum(axis=0) < best[:, far].sum(axis=0), now, best[:, far])
+            yield b.drop(columns=["classes", "common", "times"]).assign(
+                character_distance=best[0], word_distance=best[1], comparable=b["lang"].isna() | b["lang"].isin(list(references)))
     return run
 
 
@@ -201,8 +212,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict for every row of ``docs`` (doc_id, text, lang).
 
     Null texts count as empty and fail the base rules. A language needs
-    ``MIN_LANGUAGE_DOCS`` documents for a reference; without any reference the
-    base rules alone decide.
+    ``MIN_LANGUAGE_DOCS`` documents that pass them for a reference; the base rules
+    alone decide about texts of the other languages. Texts without a language are
+    compared with all references, if there are any.
     """
     ship_package_with_udfs()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
@@ -222,13 +234,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     sums = measured.filter(~failed & F.col("lang").isNotNull()).mapInPandas(_totals, "lang string, place int, docs long, total double")
     languages = sums.groupBy("lang", "place").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs")).groupBy("lang").agg(
         F.max("docs").alias("docs"), F.sort_array(F.collect_list(F.struct("place", "total"))).alias("cells"))
-    references = [_reference([c.place for c in r.cells], [c.total for c in r.cells]) for r in languages.filter(
-        F.col("docs") >= MIN_LANGUAGE_DOCS).orderBy(F.desc("docs"), "lang").limit(MAX_LANGUAGES).collect()]
-    judged = measured.mapInPandas(
-        _distances(references), f"{counts}, doc_id long, lang string, character_distance double, word_distance double")
-    near = F.lit(True) if not references else (
+    references = {r.lang: _reference([c.place for c in r.cells], [c.total for c in r.cells])
+                  for r in languages.filter(F.col("docs") >= MIN_LANGUAGE_DOCS).orderBy("lang").collect()}
+    judged = measured.mapInPandas(_distances(references), (
+        f"{counts}, doc_id long, lang string, character_distance double, word_distance double, comparable boolean"))
+    near = F.lit(not references) | ~F.col("comparable") | (
         (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & near)
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & near).drop("comparable")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
