@@ -38,6 +38,9 @@ FURNITURE_NAMES = re.compile(
     r"related|recommended|share|sharing|social|login|signup)(?:$|[\s_-])", re.I)
 #: Words in class or id that tell what a page has, not what the element is.
 _LAYOUT = re.compile(r"(?<![\w-])(?:has|with|without|no|hide|show)[_-][\w-]+", re.I)
+#: Names of the part of an article that holds its headline.
+_HEADLINE = re.compile(r"(?<![\w-])(?:entry|post|article|story)[_-]+header(?![\w-])", re.I)
+_HEADER = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])", re.I)
 #: Names of furniture whose articles are not the page's own.
 FOREIGN_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|respon[ds]e?s?|replies|related|recommended)(?:$|[\s_-])", re.I)
@@ -45,8 +48,11 @@ _CONTENT = frozenset(["article", "main"])
 _ELEMENTS = BLOCKS - frozenset("p li dt dd tr td th hr tbody thead tfoot".split())
 _VOID = frozenset(["hr"])
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<[!?/][^>]*>|([^<]+|<)", re.S)
+_TOKEN_PARTS = r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({})>|<[!?/][^>]*>|(?P<text>[^<]+|<)"
+_TOKEN = re.compile(_TOKEN_PARTS.format(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|(?P<unpaired>[^>]*)"), re.S)
+#: Tags without regard to quotes, for pages where more than so many quotes never end.
+_PLAIN_TOKEN, MAX_UNPAIRED = re.compile(_TOKEN_PARTS.format("[^>]*"), re.S), 50
+_REST = re.compile(r"()()()(?P<text>.+)", re.S)
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 _NEXT = {name: re.compile(rf"<(/?){name}(?![\w-])", re.I) for name in HIDDEN}
 #: Hidden elements that may stand in one of their own kind.
@@ -71,19 +77,31 @@ def _self_closed(attributes: str) -> bool:
 
 
 def _tokens(page: str) -> Iterator[re.Match]:
-    """Tags and texts of a page, without the content of raw elements."""
-    at = 0
-    while at < len(page):
-        for match in _TOKEN.finditer(page, at):
+    """Tags and texts of a page, without the content of raw elements. Takes time
+    in proportion to the page's length, also where tags or quotes never end."""
+    at, last, unpaired = 0, page.rfind(">") + 1, 0
+    while at < last:
+        pattern = _TOKEN if unpaired < MAX_UNPAIRED else _PLAIN_TOKEN
+        for match in pattern.finditer(page, at, last):
+            at = match.end()
             name = (match[2] or "").lower()
             if name not in RAW:
                 yield match
             elif not match[1] and not _self_closed(match[3]):
-                end = _RAW_END[name].search(page, match.end())
-                at = end.end() if end else len(page)
+                end = _RAW_END[name].search(page, at)
+                if end is None:
+                    return
+                at = end.end()
                 break
+            if pattern is _TOKEN and match["unpaired"] is not None:
+                unpaired += 1
+                if unpaired == MAX_UNPAIRED:
+                    break
         else:
-            return
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                return
+    if at < len(page):
+        yield _REST.match(page, at)
 
 
 def _shown(page: str) -> Iterator[re.Match]:
@@ -130,6 +148,7 @@ def blocks(page: str | None) -> list[Block]:
     linked: list[str] = []
     # Name, region, and whether an article inside is the page's own.
     open_elements: list[tuple[str, int, bool]] = []
+    opened: Counter[str] = Counter()
     in_link = False
 
     def close_block() -> None:
@@ -142,7 +161,7 @@ def blocks(page: str | None) -> list[Block]:
         linked.clear()
 
     for match in _shown(page or ""):
-        text, name = match[4], match[2]
+        text, name = match["text"], match[2]
         if text is not None:
             parts.append(text)
             if in_link:
@@ -159,20 +178,23 @@ def blocks(page: str | None) -> list[Block]:
                 if name not in _ELEMENTS or name in _VOID:
                     continue
                 if match[1]:
-                    names = [n for n, _, _ in open_elements]
-                    if name in names:
-                        del open_elements[len(names) - 1 - names[::-1].index(name):]
+                    closed = "" if opened[name] else name
+                    while closed != name:
+                        closed = open_elements.pop()[0]
+                        opened[closed] -= 1
                 elif not match[3].endswith("/"):
                     _, region, own = open_elements[-1] if open_elements else ("", PLAIN, True)
                     labels = _LAYOUT.sub(" ", " ".join("".join(m) for m in _NAMED.findall(match[3])))
+                    labels = (_HEADER if region == ARTICLE else _HEADLINE).sub(" ", labels)
                     page_wide = name == "form" and all(n in ("html", "body") for n, _, _ in open_elements)
                     if name in _CONTENT and own:
                         region = ARTICLE
-                    elif name in FURNITURE and not page_wide and not (name == "header" and region == ARTICLE):
+                    elif name in FURNITURE and not page_wide and not (name == "header" and (region == ARTICLE or _HEADLINE.search(match[3]))):
                         region, own = FURNISHED, own and name == "form"
                     elif name not in ("body", "html") and FURNITURE_NAMES.search(labels):
                         region, own = FURNISHED, own and not FOREIGN_NAMES.search(labels)
                     open_elements.append((name, region, own))
+                    opened[name] += 1
     close_block()
     return out
 
@@ -207,6 +229,9 @@ LABELLED = """
 90 0.10 60 0.00 3 0.00 1 1
 6 1.00 60 0.00 50 0.00 1 1
 3 0.50 70 0.00 12 0.00 1 1
+4 1.00 15 0.00 2 0.00 1 1
+2 1.00 0 0.00 9 0.00 1 1
+7 0.90 3 1.00 4 1.00 1 1
 55 0.00 10 0.00 70 0.00 0 1
 75 0.05 55 0.00 8 0.00 0 1
 30 0.00 40 0.00 45 0.00 0 1
@@ -216,6 +241,15 @@ LABELLED = """
 5 0.00 45 0.00 35 0.00 0 1
 48 0.00 4 0.00 6 0.00 0 1
 38 0.00 2 1.00 3 1.00 0 1
+15 0.00 15 0.00 15 0.00 0 1
+14 0.00 3 0.00 16 0.00 0 1
+12 0.00 2 1.00 18 0.00 0 1
+16 0.00 14 0.00 3 1.00 0 1
+13 0.05 17 0.00 0 0.00 0 1
+17 0.00 0 0.00 0 0.00 0 1
+2 0.00 0 0.00 15 0.00 0 1
+4 0.00 2 1.00 14 0.00 0 1
+6 0.00 16 0.00 15 0.00 0 1
 2 1.00 2 1.00 60 0.00 0 0
 3 1.00 40 0.00 50 0.00 0 0
 2 1.00 3 1.00 2 1.00 0 0
