@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -206,6 +207,18 @@ def test_every_language_keeps_its_common_words(spark):
     assert got[-1].word_distance > quality.MAX_WORD_DISTANCE and not got[-1].kept
 
 
+def test_small_and_many_languages_are_kept(spark):
+    rows = []
+    for lang in range(505):
+        for i in range(21 if lang else 5):
+            rng = random.Random(f"{lang} {i}")
+            rows.append((len(rows), " ".join(f"l{lang}w{rng.randrange(20)}" for _ in range(400)), f"l{lang}"))
+    rows.append((-1, "short", "l0"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    got = {r.doc_id: r.kept for r in quality.judge_quality(docs).collect()}
+    assert len(got) == len(rows) and [i for i, kept in got.items() if not kept] == [-1]
+
+
 def test_chats_read_back():
     rng = random.Random(2)
     pieces = ["</s>", "[INST]", "[/INST]", "[\\INST]", "<\\/s>", "</>", "<", "[", "\\", "/s>", "INST]", "ok ", "\n"]
@@ -254,6 +267,31 @@ def test_articles_inside_wrappers(opening, text):
     assert html_text.main_text(f"<body>{opening}<div>Menu</div><article><p>One.</article>") == text
 
 
+WORDS = " ".join(["word"] * 15)
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><header class='entry-header'><h1>Headline</h1></header><p>One.</article>", "Headline\nOne."),
+    ("<article><div class=article-header><h1>Headline</h1></div><p>One.<div class=share>Share this</div></article>", "Headline\nOne."),
+    (f"<nav><a href=x>Home</a></nav><h1>A headline</h1><p>{WORDS}<p>{WORDS}<p>{WORDS}<footer>Imprint</footer>",
+     f"A headline\n{WORDS}\n{WORDS}\n{WORDS}"),
+    (f"<div><a href=x>Home</a></div><header class=post-header><h1>A headline</h1></header><p>{WORDS}<h2>More</h2><p>{WORDS}"
+     "<div><a href=y>About us</a></div>", f"A headline\n{WORDS}\nMore\n{WORDS}"),
+])
+def test_headlines_and_pages_without_article(page, text):
+    assert html_text.main_text(f"<body>{page}") == text
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a '>'", "<a \"", "<!", "<!-- ", "<div>", "<svg>", "<button>", "<script>", "<"])
+def test_broken_markup_takes_linear_time(broken):
+    def seconds(n):
+        start = time.process_time()
+        assert html_text.main_text("<article><p>One.</p>" + broken * (n // len(broken))).startswith("One.")
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(1_000_000) < 10  # quadratic time would be hours
+
+
 def test_licenses_are_inherited(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/d.py", "Licensed under CC BY-NC 4.0."),
@@ -281,3 +319,23 @@ def test_wrapped_notices_and_full_licenses(spark):
     rows.append((len(rows), "a/b.py", "a heading\nReleased under the MIT License.\nand more words after it"))
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string"))
     assert {r.file_id: r.license for r in got.collect()} == wanted
+
+
+def test_similar_licenses_and_identifiers(spark):
+    terms = ("Redistribution and use in source and binary forms, with or without\n{0}modification, are permitted provided that the following\n"
+             "{0}conditions are met:\n{0}1. Redistributions of source code must retain the above copyright notice.\n"
+             "{0}2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    third = "{0}3. Neither the name of the copyright holder nor the names of its contributors may be used\n{0}to endorse or promote products.\n"
+    cases = [
+        ("a/x.c", "// " + terms.format("// ") + "int x;", "BSD-2-Clause"),
+        ("a/y.c", "# " + (terms + third).format("# ") + "int y;", "BSD-3-Clause"),
+        ("b/x.c", "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", "GPL-2.0"),
+        ("b/y.py", "# SPDX-License-Identifier: LGPL-2.1-or-later\n# Copyright 2020 A. Person\n", "LGPL-2.1"),
+        ("b/z.py", "# SPDX-License-Identifier: MIT\n# Copyright 2020 A. Person\n", "MIT"),
+        ("b/u.py", "# SPDX-License-Identifier: Unheard-Of-1.0\n", None),
+        ("c/LICENSE-MIT", "Released under the MIT License.", "MIT"), ("c/d/z.py", "code", "MIT"),
+        ("e/license.py", "Released under the MIT License.", "MIT"), ("e/z.py", "code", None),
+    ]
+    files = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(cases)], "file_id long, path string, text string")
+    got = {r.path: r.license for r in license_scan.scan_licenses(files).collect()}
+    assert got == {path: license for path, _, license in cases}

@@ -22,18 +22,21 @@ from wonledger.llm.session import stored
 MIN_COSINE = 0.5
 #: Lowest cosine at which a licence file is a full licence text.
 MIN_WHOLE_COSINE = 0.9
-#: Names of files whose licence holds for their directory, in lower case.
-LICENSE_FILES = ("license", "licence", "copying", "license.txt", "licence.txt", "license.md", "licence.md", "copying.txt")
+#: Names of files whose licence holds for their directory, such as LICENSE-MIT or COPYING.LESSER.
+LICENSE_FILES = r"(?i)^(?:licen[sc]e|copying)(?:[-_](?:[a-z0-9+_-]|\.(?=[0-9]))+)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 #: Words that make a sentence a notice.
-NOTICE = r"(?i)licen[sc]|copying|public domain|redistribution|copyright"
+NOTICE = r"(?i)licen[sc]|copying|public domain|redistribution|copyright|endorse or promote"
 
 #: Where one notice ends and the next begins.
-SENTENCES = r"\n|(?<=[.!?;])\s+(?=\p{Lu})"
+SENTENCES = r"\n|(?<=[.!?;])\s+(?=(?:[*-]\s+)?\p{Lu})"
 #: Signs that open, continue or close a comment at the start of a line.
 COMMENT = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|%+|<!--)[ \t]*"
 #: Lines that are a sentence of their own, whatever stands before them.
 WHOLE_LINE = r"(?m)^[^\p{L}\n]*(\p{Lu}[^\n]*[.!])[ \t]*(?:\*+/|-->)?[ \t]*$"
 
+#: Lines that name a licence by its SPDX identifier.
+SPDX_LINE = r"SPDX-License-Identifier:[ \t]*[\w.+() \t-]+"
+
 #: Full licence texts, one file each.
 TEXTS = Path(__file__).with_name("licenses")
 #: A licence that differs from another one in few words is told by its name.
@@ -60,13 +63,23 @@ TEMPLATES = (
     ("AGPL-3.0", _HEADER.format("Affero General Public License", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "Use of this source code is governed by a BSD 2-Clause License."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 )
 
+#: Licences that say all that another one says, and more.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
+#: Each licence as an SPDX line names it; those of the GNU project also say whether later versions hold.
+SPDX_TEMPLATES = tuple(
+    (name, f"SPDX-License-Identifier: {name}{ending}") for name in sorted({name for name, _ in TEMPLATES} | {"LGPL-2.1"})
+    for ending in (("", "-only", "-or-later") if "GPL" in name else ("",)))
+
 
 def _terms(text: Column) -> Column:
     """Lower-case words and version numbers."""
@@ -80,7 +93,8 @@ def _notices(text: Column) -> Column:
     comments = F.regexp_replace(marked, r"(?m)^(\x01[^\n]*)\n(?=\x01)", "$1 ")
     joined = F.regexp_replace(comments, r"(?m)^([^\x01\n][^\n]*)\n(?=[^\x01\n])", "$1 ")
     sentences = F.split(F.translate(joined, "\x01", ""), SENTENCES)
-    return F.array_distinct(F.concat(sentences, F.regexp_extract_all(text, F.lit(WHOLE_LINE), F.lit(1))))
+    return F.array_distinct(F.concat(
+        sentences, F.regexp_extract_all(text, F.lit(WHOLE_LINE), F.lit(1)), F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(0))))
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -88,7 +102,7 @@ def full_texts() -> list[tuple[str, str]]:
     return [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
 
 
-def match_notices(notices: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
+def match_notices(notices: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES + SPDX_TEMPLATES,
                   text: str = "notice", least: float = MIN_COSINE) -> DataFrame:
     """(notice, license, cosine) of distinct ``notices`` that match a template.
 
@@ -115,7 +129,7 @@ def match_notices(notices: DataFrame, templates: Sequence[tuple[str, str]] = TEM
         F.max(F.struct("cosine", "license")).alias("best")).select("notice", "best.license", "best.cosine")
 
 
-def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES + SPDX_TEMPLATES) -> DataFrame:
     """One row per row of ``files`` (file_id, path, text): file_id, path,
     license, cosine and found_in (the path whose notice gave the licence).
 
@@ -127,15 +141,19 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     lines = files.select("file_id", "path", F.explode(_notices(F.col("text"))).alias("notice")).filter(F.col("notice").rlike(NOTICE))
     lines = stored(lines.withColumn("notice", F.trim("notice")), "notices")
     matched = match_notices(lines.select("notice").distinct(), templates)
-    name = F.lower(F.element_at(F.split("path", "/"), -1))
-    texts = stored(files.filter(name.isin(*LICENSE_FILES) & F.col("text").rlike(NOTICE) & ~F.col("text").rlike(NO_WHOLE)).select(
+    name = F.element_at(F.split("path", "/"), -1)
+    texts = stored(files.filter(name.rlike(LICENSE_FILES) & F.col("text").rlike(NOTICE) & ~F.col("text").rlike(NO_WHOLE)).select(
         "file_id", "path", F.sha2("text", 256).alias("notice"), "text"), "license-files")
     whole = match_notices(texts.select("notice", "text").dropDuplicates(["notice"]), full_texts(), "text", MIN_WHOLE_COSINE)
     found = lines.join(matched, "notice").withColumn("whole", F.lit(False)).unionByName(
         texts.drop("text").join(whole, "notice").withColumn("whole", F.lit(True)))
-    own = stored(found.groupBy("file_id", "path").agg(
-        F.max(F.struct("whole", "cosine", "license")).alias("own")), "own-licenses")
-    holders = own.filter(name.isin(*LICENSE_FILES)).groupBy(F.regexp_replace("path", "[^/]*$", "").alias("directory")).agg(
+    best = found.groupBy("file_id", "path").agg(
+        F.max(F.struct("whole", "cosine", "license")).alias("own"),
+        F.collect_set(F.when(F.col("license").isin(*EXTENDED.values()), F.col("license"))).alias("extending"))
+    extended = F.create_map(*[F.lit(x) for pair in EXTENDED.items() for x in pair])[F.col("own.license")]
+    own = stored(best.select("file_id", "path", F.col("own").withField("license", F.when(
+        F.array_contains("extending", extended), extended).otherwise(F.col("own.license"))).alias("own")), "own-licenses")
+    holders = own.filter(name.rlike(LICENSE_FILES)).groupBy(F.regexp_replace("path", "[^/]*$", "").alias("directory")).agg(
         F.max(F.struct("own.cosine", "own.license", "path")).alias("holder"))
     # Directories without their own licence file look upwards; files only join their directory.
     directory = F.regexp_replace("path", "[^/]*$", "")
