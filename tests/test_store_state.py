@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wonledger.plans import classify, intake, retry
 from wonledger.plans import corrections as correction_jobs
 from wonledger.plans import reports as report_jobs
 from wonledger.sources.merged import COLUMNS, compact_days, open_days
-from wonledger.sources.store import LedgerStore
+from wonledger.sources.store import LedgerStore, append_ledger, days_of, on_days, with_day
 from wonledger.sources.tables import Tables
 
 
@@ -56,6 +57,39 @@ def test_reports_and_later_batches_see_one_store(spark, data_dir, tmp_path):
     assert current.filter((F.col("account_id") == target[1]) & (F.col("merchant") == target[2])).first().category == other
 
 
+def test_ids_are_looked_up_on_the_days_written(spark, tmp_path):
+    store = LedgerStore(spark, str(tmp_path))
+    schema = "id string, created_at timestamp, n int"
+
+    def rows(*ids):
+        return spark.createDataFrame([(f"p{i}", dt.datetime(2025, 1 + i % 3, 1 + i % 28, 23, 59, 59), i) for i in ids], schema)
+
+    def add(*ids):
+        new = append_ledger([earlier, store.read("ledger")], rows(*ids), ["n"])
+        return {r.id: r.seq for r in store.append("ledger", with_day(new), partition_by="day", keep=True, checked=True).collect()}
+
+    earlier = rows(*range(40)).withColumn("seq", F.col("n").cast("long"))
+    first = add(5, 40, 41, 42, 41)
+    assert sorted(first) == ["p40", "p41", "p42"] and 39 < first["p40"] < first["p41"] < first["p42"]
+    second = add(*range(38, 45))
+    assert sorted(second) == ["p43", "p44"] and min(second.values()) > max(first.values())
+    assert add() == {}
+    stored = store.read("ledger")
+    days = days_of(rows(40, 41))
+    assert days == [dt.date(2025, 2, 13), dt.date(2025, 3, 14)]
+    assert {r.id for r in on_days(stored, days).collect()} == {"p40", "p41"}
+    plan = on_days(stored, days)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ IN", plan)
+
+
+def test_appends_tell_null_keys_apart(spark, tmp_path):
+    store = LedgerStore(spark, str(tmp_path))
+    schema = "capture_id long, block_index int, reason string"
+    for rows, n in (([(1, None, "a"), (1, 0, "a")], 2), ([(1, None, "a"), (1, None, "b"), (2, None, "a"), (2, None, "a")], 4)):
+        store.append("review_queue", spark.createDataFrame(rows, schema))
+        assert store.read("review_queue").count() == n
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_model_call_log_matches_sql(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def only_matching(history: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``history`` whose ``keys`` occur in ``batch``.
+def only_matching(history: DataFrame, batch: DataFrame, keys: list[str], nulls: bool = False) -> DataFrame:
+    """The rows of ``history`` whose ``keys`` occur in ``batch``; with ``nulls``,
+    null is a value like any other.
 
     The keys of a batch are counted, so ``batch`` should be cheap to read. Up to
     ``MAX_BROADCAST_KEYS`` they go to the history, which is then filtered where it
@@ -19,4 +20,7 @@ def only_matching(history: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     wanted = batch.select(*keys).distinct()
     if wanted.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    return history.join(wanted, keys, "left_semi")
+    if not nulls:
+        return history.join(wanted, keys, "left_semi")
+    return history.alias("h").join(
+        wanted.alias("w"), [F.col(f"h.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys], "left_semi")

@@ -49,12 +49,12 @@ def retry_failed(store: st.LedgerStore, current_map: DataFrame, rules: DataFrame
     st.ensure_checkpoint_dir(store.spark)
     items = items.withColumn("id", intake.ledger_id("c", *map(F.col, ITEM))).checkpoint()
     stored = store.read("ledger")
-    existing = ledger.select("id", "seq") if stored is None else ledger.select("id", "seq").unionByName(stored.select("id", "seq"))
-    fresh = items if stored is None else items.join(stored.select("id"), "id", "left_anti")
-    numbered = st.append_ledger(existing, decide(fresh, current_map, rules), ["received_at", *ITEM])
+    days = st.days_of(items)
+    fresh = items if stored is None else items.join(st.on_days(stored, days).select("id"), "id", "left_anti")
+    numbered = st.append_ledger([ledger, stored], decide(fresh, current_map, rules), ["received_at", *ITEM], days)
     store.append("ledger", st.with_day(numbered.select("id", *intake.LEDGER_OUT, "seq")), partition_by="day", checked=True)
 
-    rows = store.read("ledger").join(items.select("id", "received_at"), "id").checkpoint()
+    rows = st.on_days(store.read("ledger"), days).join(items.select("id", "received_at"), "id").checkpoint()
     store.append("category_changes", rows.filter(F.col("decision") == vocab.CONFIRM).select(
         "account_id", "merchant", "category", F.col("received_at").alias("updated_at"), "seq"))
     store.append("alerts_outbox", intake.alerts_for(rows, accounts))

@@ -17,14 +17,18 @@ Tables under one root folder:
 
 Every append is idempotent: rows whose key is already stored are skipped
 (an anti join against the table), so a retried batch or a rerun of the same
-input writes nothing twice. The root is a shared folder (by default under the
+input writes nothing twice. Stored keys are filtered by those of the new rows
+where they are read, and a payment's id is only looked up on the day that it was
+paid, so an append does not shuffle the history. The root is a shared folder (by default under the
 session's ``spark.checkpoint.dir``), never a machine-local one on a cluster.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +103,8 @@ class LedgerStore:
         keys = KEYS[table]
         fresh = rows
         if not checked and self.exists(table):
-            stored = self.spark.read.parquet(self.path(table)).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+            stored = only_matching(self.spark.read.parquet(self.path(table)).select(*keys), rows, keys, nulls=True).select(
+                *[F.col(k).alias(f"_stored_{k}") for k in keys])
             same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
             fresh = rows.join(stored, same, "left_anti")
         fresh = fresh.dropDuplicates(keys)
@@ -117,16 +122,40 @@ def with_day(ledger_rows: DataFrame) -> DataFrame:
     return ledger_rows.withColumn("day", timecols.local_date(F.col("created_at"), "UTC"))
 
 
-def append_ledger(existing: DataFrame, new_rows: DataFrame, order: list[str]) -> DataFrame:
-    """New ledger rows not yet in ``existing`` (by id), each given a seq above
+def days_of(payments: DataFrame) -> list[dt.date]:
+    """The UTC days of ``payments``: one value for each day of history at most."""
+    found = with_day(payments.select("created_at")).select("day").filter("day IS NOT NULL").distinct().collect()
+    return sorted(r.day for r in found)
+
+
+def on_days(ledger: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The payments of ``ledger`` on these UTC days. Of a stored ledger only their
+    folders are opened; of any other, only parts with payments of that time."""
+    if "day" in ledger.columns:
+        return ledger.filter(F.col("day").isin(days))
+    if not days:
+        return ledger.limit(0)
+    start, end = timecols.instant(f"{days[0]}T00:00:00Z"), timecols.instant(f"{days[-1] + dt.timedelta(days=1)}T00:00:00Z")
+    within = ledger.filter((F.col("created_at") >= start) & (F.col("created_at") < end))
+    return with_day(within).filter(F.col("day").isin(days)).drop("day")
+
+
+def append_ledger(ledgers: list[DataFrame | None], new_rows: DataFrame, order: list[str],
+                  days: list[dt.date] | None = None) -> DataFrame:
+    """New ledger rows that no ledger has yet (by id), each given a seq above
     every existing seq, increasing in ``order``.
 
-    The order is a distributed range sort; seq numbers come from
-    ``monotonically_increasing_id`` over the sorted partitions, so no single
-    task numbers all rows. The result must be written once and read back.
+    A payment has the same time in every attempt to store it, so its id is only
+    looked up on the ``days`` of the new rows. The order is a distributed range
+    sort; seq numbers come from ``monotonically_increasing_id`` over the sorted
+    partitions, so no single task numbers all rows. The result must be written
+    once and read back.
     """
-    known = only_matching(existing.select("id"), new_rows, ["id"])
-    fresh = new_rows.join(known, "id", "left_anti").dropDuplicates(["id"])
+    ledgers = [ledger for ledger in ledgers if ledger is not None]
+    days = days_of(new_rows) if days is None else days
+    ids = reduce(DataFrame.unionByName, [on_days(ledger, days).select("id") for ledger in ledgers])
+    fresh = new_rows.join(only_matching(ids, new_rows, ["id"]), "id", "left_anti").dropDuplicates(["id"])
+    existing = reduce(DataFrame.unionByName, [ledger.select("seq") for ledger in ledgers])
     base = existing.select(F.coalesce(F.max("seq"), F.lit(0)).alias("m")).scalar()
     return fresh.orderBy(*order).withColumn("seq", base + F.lit(1) + F.monotonically_increasing_id())
 
