@@ -42,15 +42,21 @@ MOST_WORDS = r"(?U)(제일|가장)\s*많이"
 HOW_MUCH = "얼마"
 
 
+def with_brand(questions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``questions`` with ``brand``, the longest brand word of the asking account
+    (see ``brand_dictionary``) that occurs in the question, or null."""
+    texts = questions.select("account_id", "question").distinct()
+    hits = contains_join(texts, "question", brand_dictionary(ledger), "brand", keys=["account_id"])
+    longest = hits.groupBy("account_id", "question").agg(
+        F.max_by("brand", F.struct(F.char_length("brand"), F.col("brand"))).alias("brand"))
+    return questions.join(longest.hint("merge"), ["account_id", "question"], "left")
+
+
 def flag_brand_mentions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     """``mentions_brand`` per question: a brand word of the asking account
     (see ``brand_dictionary``) occurs in the question."""
-    texts = questions.select("account_id", "question").distinct()
-    hits = contains_join(texts, "question", brand_dictionary(ledger), "brand", keys=["account_id"])
-    flagged = hits.select("account_id", "question").distinct().withColumn("_m", F.lit(True))
-    return questions.join(flagged, ["account_id", "question"], "left").select(
-        "question_id", "account_id", F.coalesce("_m", F.lit(False)).alias("mentions_brand")
-    )
+    return with_brand(questions, ledger).select(
+        "question_id", "account_id", F.col("brand").isNotNull().alias("mentions_brand"))
 
 
 def question_intents(questions: DataFrame, ledger: DataFrame) -> DataFrame:
