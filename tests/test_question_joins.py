@@ -42,3 +42,10 @@ def test_brand_flags_are_not_broadcast(tables):
     flags = qs.flag_brand_mentions(questions, ledger)
     assert "Broadcast" not in plan_of(flags)
     assert {r.question_id: r.mentions_brand for r in flags.collect()} == {1: False, 2: True, 3: False}
+
+
+def test_intents_are_not_broadcast(tables):
+    questions, ledger, _ = tables
+    intents = qs.question_intents(questions, ledger)
+    assert "Broadcast" not in plan_of(intents)
+    assert {r.question_id: r.intent for r in intents.collect()} == {1: "total", 2: "unrouted", 3: "unrouted"}

@@ -60,21 +60,25 @@ def flag_brand_mentions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def question_intents(questions: DataFrame, ledger: DataFrame) -> DataFrame:
+    return label_questions(with_brand(questions, ledger)).drop("question", "brand")
+
+
+def label_questions(questions: DataFrame) -> DataFrame:
+    """Periods, category and intent of questions that carry their ``brand``."""
     q = F.col("question")
     periods = F.filter(F.array(*[F.when(q.rlike(p), F.lit(name)) for name, p in PERIOD_PATTERNS]),
                        lambda x: x.isNotNull())
     cats = F.filter(F.array(*[F.when(q.contains(c), F.lit(c)) for c in vocab.CATEGORIES]),
                     lambda x: x.isNotNull())
-    flags = flag_brand_mentions(questions, ledger).select("question_id", "mentions_brand")
-    base = questions.join(flags, "question_id").select(
-        "question_id", "account_id", "asked_at", periods.alias("periods"), cats.alias("_cats"),
+    base = questions.select(
+        "question_id", "account_id", "question", "brand", "asked_at", periods.alias("periods"), cats.alias("_cats"),
         q.rlike(COMPARE_WORDS).alias("_cmp"), q.rlike(MOST_WORDS).alias("_most"),
-        q.contains(HOW_MUCH).alias("_how"), "mentions_brand",
+        q.contains(HOW_MUCH).alias("_how"),
     )
     n_p = F.size("periods")
     n_c = F.size("_cats")
     intent = (
-        F.when(F.col("mentions_brand") | (n_c >= 2), F.lit("unrouted"))
+        F.when(F.col("brand").isNotNull() | (n_c >= 2), F.lit("unrouted"))
         .when((n_p == 2) & (n_c == 0) & F.col("_cmp"), F.lit("compare"))
         .when((n_p == 1) & ~F.col("_cmp") & F.col("_most") & (n_c == 0), F.lit("top_category"))
         .when((n_p == 1) & ~F.col("_cmp") & F.col("_how") & (n_c == 1), F.lit("category_total"))
@@ -82,7 +86,7 @@ def question_intents(questions: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise(F.lit("unrouted"))
     )
     return base.select(
-        "question_id", "account_id", "asked_at", "periods",
+        "question_id", "account_id", "question", "brand", "asked_at", "periods",
         F.when(n_c == 1, F.col("_cats")[0]).alias("category"),
         intent.alias("intent"),
     )
@@ -232,15 +236,6 @@ class ModelPlanner(ToolPlanner):
                               F.lit(True).alias("used_llm"))
 
 
-def _mentioned_brand(questions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The longest brand of the asking account found in each question."""
-    texts = questions.select("account_id", "question").distinct()
-    hits = contains_join(texts, "question", brand_dictionary(ledger), "brand", keys=["account_id"])
-    return hits.groupBy("account_id", "question").agg(
-        F.max_by("brand", F.struct(F.char_length("brand"), F.col("brand"))).alias("brand")
-    )
-
-
 def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
                               planner: ToolPlanner | None = None) -> DataFrame:
     """Answers for questions the keyword rules leave unrouted.
@@ -257,13 +252,8 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
     planner = planner or KeywordPlanner()
     q = F.col("question")
     cats = F.filter(F.array(*[F.when(q.contains(c), F.lit(c)) for c in vocab.CATEGORIES]), lambda x: x.isNotNull())
-    unrouted = question_intents(questions, ledger).filter(F.col("intent") == F.lit("unrouted")).select(
-        "question_id", "account_id", "asked_at", "periods")
-    base = (
-        questions.select("question_id", "question").join(unrouted, "question_id")
-        .join(_mentioned_brand(questions, ledger), ["account_id", "question"], "left")
-        .withColumn("_cats", cats)
-    ).checkpoint()
+    base = label_questions(with_brand(questions, ledger)).filter(F.col("intent") == F.lit("unrouted")).select(
+        "question_id", "account_id", "question", "brand", "asked_at", "periods", cats.alias("_cats")).checkpoint()
     plans = planner.plan(base).checkpoint()
     calls = plans.select("question_id", "used_llm", F.posexplode("calls").alias("k", "c"))
     most_calls = plans.agg(F.max(F.size("calls"))).first()[0] or 1
