@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 
+from wonledger import vocab
 from wonledger.operators import questions as qs
+from wonledger.operators.requests import matching_highlights
 from wonledger.operators.textjoin import contains_join
 
 LEDGER = "id string, account_id long, merchant string, amount long, category string, decision string, created_at timestamp, seq long"
@@ -49,3 +52,24 @@ def test_intents_are_not_broadcast(tables):
     intents = qs.question_intents(questions, ledger)
     assert "Broadcast" not in plan_of(intents)
     assert {r.question_id: r.intent for r in intents.collect()} == {1: "total", 2: "unrouted", 3: "unrouted"}
+
+
+def test_highlights_equal_all_matching_payments(spark, tables):
+    _, ledger, rows = tables
+    asks = [(k, a, "list_transactions", p, c, m, NOW) for k, (a, p, c, m) in enumerate(
+        (a, p, c, m) for a in (0, 1) for p in vocab.PERIODS for c in (None, "카페") for m in (None, "빈스", "%"))]
+    requests = spark.createDataFrame(
+        asks, "request_id long, account_id long, tool string, period string, category string, merchant string, asked_at timestamp")
+    found = {r.request_id: ((r.top.merchant, r.top.amount), r.weekday, r.listed) for r in matching_highlights(ledger, requests).collect()}
+    week = dt.timedelta(7)
+    inside = {
+        "this_week": lambda t: t >= NOW - week, "last_week": lambda t: NOW - 2 * week <= t < NOW - week,
+        "this_month": lambda t: (t.year, t.month) == (2025, 6), "last_month": lambda t: (t.year, t.month) == (2025, 5), "all": lambda t: True}
+    expected = {}
+    for k, account, _, period, category, merchant, _ in asks:
+        hits = [r for r in rows if r[1] == account and inside[period](r[6]) and category in (None, r[4]) and (merchant != "빈스" or "빈스" in r[2])]
+        if hits:
+            top = max(hits, key=lambda r: (r[3], r[6], r[7]))
+            days = Counter(vocab.WEEKDAY_LABELS[r[6].weekday()] for r in hits)
+            expected[k] = ((top[2], top[3]), min(days, key=lambda d: (-days[d], d)), len(hits))
+    assert found == expected

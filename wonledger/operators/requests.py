@@ -23,6 +23,7 @@ from wonledger.operators.prefix import totals_before
 from wonledger.operators.spend import merchant_matches, period_bounds, spend_rows
 from wonledger.operators.textjoin import contains_join
 
+DAY, HOUR = 86_400, 3_600
 REQUEST_COLUMNS = ("request_id", "account_id", "tool", "period", "category", "merchant", "asked_at")
 
 
@@ -53,10 +54,15 @@ def longest_piece(pattern: Column) -> Column:
     return F.array_max(pieces)["piece"]
 
 
+def _merchant_key(name: str) -> Column:
+    """A stream's ``mkey`` for one merchant; unlike '' even if the name is empty."""
+    return F.concat(F.lit("="), F.col(name))
+
+
 def streams(spend: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, account_id, lo, hi, merchant key, category) per stream.
 
-    ``mkey`` is the matched merchant, or '' for a stream over every merchant
+    ``mkey`` names the matched merchant, or is '' for a stream over every merchant
     of the category. Only (account, category) and (account, merchant,
     category) combinations that have spend rows are listed.
     """
@@ -76,14 +82,14 @@ def streams(spend: DataFrame, requests: DataFrame) -> DataFrame:
     by_merchant = patterned.join(near, ["account_id", "_piece"]).join(merchants, ["account_id", "_name"]).filter(
         (F.col("category").isNull() | (F.col("category") == F.col("_c")))
         & merchant_matches(F.col("_m"), F.col("merchant"))
-    ).select("request_id", "account_id", "lo", "hi", F.col("_m").alias("mkey"), F.col("_c").alias("scat"))
+    ).select("request_id", "account_id", "lo", "hi", _merchant_key("_m").alias("mkey"), F.col("_c").alias("scat"))
     return by_cat.unionByName(by_merchant)
 
 
 def _keyed_spend(spend: DataFrame) -> tuple[DataFrame, DataFrame]:
     base = spend.select("account_id", "merchant", F.col("category").alias("scat"), "created_at", "amount",
                         "seq", "id")
-    return base.withColumn("mkey", F.lit("")), base.withColumn("mkey", F.col("merchant"))
+    return base.withColumn("mkey", F.lit("")), base.withColumn("mkey", _merchant_key("merchant"))
 
 
 def stream_counts(spend: DataFrame, requests: DataFrame) -> DataFrame:
@@ -165,21 +171,46 @@ def matching_highlights(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request with matching spend rows: ``top`` (merchant and amount
     of the largest payment, the newest of equals), the ``weekday`` with most
     payments (UTC label, first by code point among equals) and ``listed``, the
-    number of rows. All matching rows count, not only those a listing shows."""
+    number of rows. All matching rows count, not only those a listing shows.
+
+    No request is paired with all rows of its account: whole days between its
+    bounds are read from sums per day, whole hours of the bounds' days from sums per
+    hour, and only the bounds' own hours row by row."""
+    ensure_checkpoint_dir(requests.sparkSession)
     valid = with_bounds(requests.filter(request_error(F.col("tool"), F.col("period"), F.col("category")).isNull()))
-    asked = valid.select("request_id", "account_id", "lo", "hi", F.col("category").alias("_c"), F.col("merchant").alias("_m"))
-    rows = spend_rows(ledger).select("account_id", "merchant", "category", "amount", "created_at", "seq")
-    fits = (
-        (F.col("lo").isNull() | (F.col("created_at") >= F.col("lo")))
-        & (F.col("hi").isNull() | (F.col("created_at") < F.col("hi")))
-        & (F.col("_c").isNull() | (F.col("_c") == F.col("category")))
-        & (F.coalesce("_m", F.lit("")).isin("") | merchant_matches(F.col("merchant"), F.col("_m")))
-    )
+    spend = spend_rows(ledger)
+    asked = streams(spend, valid).checkpoint()
+    by_cat, by_merchant = _keyed_spend(spend)
+    keys = ["account_id", "mkey", "scat"]
+
+    def unit(ts: str, seconds: int) -> Column:
+        return F.floor(F.unix_seconds(ts) / seconds)
+
+    def between(value: Column, seconds: int) -> Column:
+        return (F.coalesce(value > unit("lo", seconds), F.lit(True))) & (F.coalesce(value < unit("hi", seconds), F.lit(True)))
+
+    def at_bounds(seconds: int, name: str) -> DataFrame:
+        return asked.select("*", F.explode(F.array_distinct(F.array_compact(F.array(unit("lo", seconds), unit("hi", seconds))))).alias(name))
+
     labels = F.array(*[F.lit(d) for d in vocab.WEEKDAY_LABELS])
-    weekday = F.element_at(labels, timecols.local_weekday(F.col("created_at"), "UTC") + 1)
-    return asked.join(rows, "account_id").filter(fits).groupBy("request_id").agg(
-        F.max_by(F.struct("merchant", "amount"), F.struct("amount", "created_at", "seq")).alias("top"),
-        F.mode(weekday, True).alias("weekday"), F.count(F.lit(1)).alias("listed"))
+    rows = by_cat.unionByName(by_merchant).join(asked.select(*keys).distinct(), keys, "left_semi").select(
+        *keys, "created_at", unit("created_at", DAY).alias("_day"), unit("created_at", HOUR).alias("_hour"),
+        F.element_at(labels, timecols.local_weekday(F.col("created_at"), "UTC") + 1).alias("weekday"),
+        F.struct("amount", "created_at", "seq", "merchant").alias("top"), F.lit(1).cast("long").alias("listed"))
+    both = [F.max("top").alias("top"), F.sum("listed").alias("listed")]
+    hours = rows.groupBy(*keys, "weekday", "_day", "_hour").agg(*both)
+    days = hours.groupBy(*keys, "weekday", "_day").agg(*both)
+    in_range = F.coalesce(F.col("created_at") >= F.col("lo"), F.lit(True)) & F.coalesce(F.col("created_at") < F.col("hi"), F.lit(True))
+    parts = (
+        asked.join(days, keys).filter(between(F.col("_day"), DAY)),
+        at_bounds(DAY, "_day").join(hours, [*keys, "_day"]).filter(between(F.col("_hour"), HOUR)),
+        at_bounds(HOUR, "_hour").join(rows, [*keys, "_hour"]).filter(in_range),
+    )
+    whole, edge_hours, edge_rows = [p.select("request_id", "weekday", "top", "listed") for p in parts]
+    per_weekday = whole.union(edge_hours).union(edge_rows).groupBy("request_id", "weekday").agg(*both)
+    return per_weekday.groupBy("request_id").agg(
+        F.max("top").alias("top"), F.min_by("weekday", F.struct(-F.col("listed"), "weekday")).alias("weekday"),
+        F.sum("listed").alias("listed"))
 
 
 def evaluate_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
