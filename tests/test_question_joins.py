@@ -54,6 +54,15 @@ def test_intents_are_not_broadcast(tables):
     assert {r.question_id: r.intent for r in intents.collect()} == {1: "total", 2: "unrouted", 3: "unrouted"}
 
 
+def test_answers_are_not_broadcast(tables):
+    questions, ledger, rows = tables
+    answers = qs.answer_questions(questions, ledger)
+    assert "Broadcast" not in plan_of(answers)
+    spent = [r[3] for r in rows if r[1] == 0 and r[6] >= NOW - dt.timedelta(7)]
+    assert {r.question_id: r.answer for r in answers.collect()} == {
+        1: f"이번 주 총 지출은 {sum(spent):,}원이에요 ({len(spent)}건).", 2: None, 3: None}
+
+
 def test_highlights_equal_all_matching_payments(spark, tables):
     _, ledger, rows = tables
     asks = [(k, a, "list_transactions", p, c, m, NOW) for k, (a, p, c, m) in enumerate(

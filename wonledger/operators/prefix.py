@@ -28,14 +28,13 @@ def _day(ts: str) -> F.Column:
     return timecols.local_date(F.col(ts), "UTC")
 
 
-def totals_before(rows: DataFrame, points: DataFrame, keys: Sequence[str], point_keys: Sequence[str],
+def totals_before(rows: DataFrame, points: DataFrame, keys: Sequence[str],
                   ts: str = "created_at", value: str = "amount", at: str = "at") -> DataFrame:
-    """For each row of ``points`` (with ``keys``, the unique ``point_keys``
-    and instant column ``at``), add ``sum_before`` and ``count_before``:
-    totals of ``rows`` with equal keys and ``ts`` strictly before ``at``. A
-    null ``at`` means +infinity (everything)."""
+    """For each row of ``points`` (with ``keys`` and the instant column ``at``),
+    add ``sum_before`` and ``count_before``: totals of ``rows`` with equal keys and
+    ``ts`` strictly before ``at``. A null ``at`` means +infinity (everything)."""
     keys = list(keys)
-    pkeys = [c for c in point_keys if c not in keys]
+    others = [c for c in points.columns if c not in keys]
     far = F.lit("9999-12-31 00:00:00").cast("timestamp")
     pts = points.withColumn("_at", F.coalesce(F.col(at), far)).withColumn("_d", _day("_at"))
     daily = rows.groupBy(*keys, _day(ts).alias("_d")).agg(
@@ -47,29 +46,27 @@ def totals_before(rows: DataFrame, points: DataFrame, keys: Sequence[str], point
     ).withColumn("_dn", F.unix_date("_d"))
     w_days = Window.partitionBy(*keys).orderBy("_dn").rangeBetween(Window.unboundedPreceding, -1)
     before_day = days.select(
-        *keys, "_d",
+        *keys, "_d", "_n",
         F.coalesce(F.sum("_s").over(w_days), F.lit(0)).alias("_sd"),
         F.coalesce(F.sum("_n").over(w_days), F.lit(0)).alias("_nd"),
-    ).dropDuplicates([*keys, "_d"])
+    ).filter(F.col("_n").isNull()).drop("_n")  # the marks, one for each key and day
 
     value_type = rows.schema[value].dataType
     same_day_rows = rows.select(
         *keys, _day(ts).alias("_d"), F.col(ts).alias("_t"), F.lit(1).alias("_k"), F.col(value).alias("_v"),
-        *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in pkeys],
-    ).join(marks, [*keys, "_d"], "left_semi")
+    ).join(marks.hint("merge"), [*keys, "_d"], "left_semi")
     same_day_pts = pts.select(
         *keys, "_d", F.col("_at").alias("_t"), F.lit(0).alias("_k"), F.lit(None).cast(value_type).alias("_v"),
-        *pkeys,
+        *others,
     )
     w_in = Window.partitionBy(*keys, "_d").orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    within = same_day_rows.unionByName(same_day_pts).select(
-        *keys, *pkeys, "_d", "_k",
+    within = same_day_rows.unionByName(same_day_pts, allowMissingColumns=True).select(
+        *points.columns, "_d", "_k",
         F.coalesce(F.sum("_v").over(w_in), F.lit(0)).alias("_si"),
         F.count("_v").over(w_in).alias("_ni"),
     ).filter(F.col("_k") == 0).drop("_k")
-    out = pts.join(within, [*keys, *pkeys, "_d"]).join(before_day, [*keys, "_d"], "left")
-    return out.select(
+    return within.join(before_day.hint("merge"), [*keys, "_d"]).select(
         *points.columns,
-        (F.coalesce("_sd", F.lit(0)) + F.col("_si")).cast("long").alias("sum_before"),
-        (F.coalesce("_nd", F.lit(0)) + F.col("_ni")).cast("long").alias("count_before"),
+        (F.col("_sd") + F.col("_si")).cast("long").alias("sum_before"),
+        (F.col("_nd") + F.col("_ni")).cast("long").alias("count_before"),
     )

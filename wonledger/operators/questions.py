@@ -128,7 +128,7 @@ def answer_intents(intents: DataFrame, ledger: DataFrame) -> DataFrame:
         F.min_by(F.struct("category", "total", "count"),
                  F.struct((-F.col("total")).alias("k"), F.col("category"))).alias("top"),
     )
-    figures = reqs.join(totals, "request_id", "left").select(
+    figures = reqs.join(totals.hint("merge"), "request_id", "left").select(
         "question_id", "k", "period",
         F.coalesce("t", F.lit(0).cast("long")).alias("t"),
         F.coalesce("n", F.lit(0).cast("long")).alias("n"), "top",
@@ -158,7 +158,7 @@ def answer_intents(intents: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(intent == "category_total", cat_text)
         .when(intent == "total", total_text)
     )
-    return intents.join(figures, "question_id", "left").select(
+    return intents.join(figures.hint("merge"), "question_id", "left").select(
         "question_id", "account_id", "intent", answer.alias("answer"),
         F.lit(0).alias("steps"), F.lit(False).alias("used_llm"),
     )
@@ -257,7 +257,7 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
     plans = planner.plan(base).checkpoint()
     calls = plans.select("question_id", "used_llm", F.posexplode("calls").alias("k", "c"))
     most_calls = plans.agg(F.max(F.size("calls"))).first()[0] or 1
-    requests = calls.join(base.select("question_id", "account_id", "asked_at"), "question_id").select(
+    requests = calls.join(base.select("question_id", "account_id", "asked_at").hint("merge"), "question_id").select(
         (F.col("question_id") * most_calls + F.col("k")).alias("request_id"), "question_id", "k", "account_id",
         F.col("c.tool").alias("tool"), F.coalesce(F.col("c.period"), F.lit("all")).alias("period"),
         F.col("c.category").alias("category"), F.col("c.merchant").alias("merchant"), "asked_at",
@@ -278,9 +278,9 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
                                    won_digits(F.col("top.amount"))))
     )
     results = (
-        requests.join(answers.drop("account_id"), "request_id")
-        .join(picks, "request_id", "left")
-        .join(base.select("question_id", "question"), "question_id")
+        requests.join(answers.drop("account_id").hint("merge"), "request_id")
+        .join(picks.hint("merge"), "request_id", "left")
+        .join(base.select("question_id", "question").hint("merge"), "question_id")
         .select("question_id", "k", sentence.alias("sentence"), F.struct(
             "tool", "period", "category", "merchant", "ok", "error", "total", "count", "truncated",
         ).alias("call"))
@@ -290,8 +290,8 @@ def answer_unrouted_questions(questions: DataFrame, ledger: DataFrame,
     )
     text = F.array_join(F.transform("r", lambda x: x["sentence"]), " ")
     return (
-        base.select("question_id", "account_id").join(plans.select("question_id", "used_llm"), "question_id")
-        .join(per_question, "question_id", "left")
+        base.select("question_id", "account_id").join(plans.select("question_id", "used_llm").hint("merge"), "question_id")
+        .join(per_question.hint("merge"), "question_id", "left")
         .select(
             "question_id", "account_id",
             F.when(F.coalesce(F.size("r"), F.lit(0)) > 0, F.nullif(text, F.lit(""))).alias("answer"),

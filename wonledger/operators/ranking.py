@@ -25,9 +25,13 @@ def bucketed_rank(
     bucket: Column,
     bucket_descending: bool = True,
     rank_col: str = "rank",
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1-based position of each row within ``keys`` under
-    ``order`` (which must be a total order inside a key)."""
+    ``order`` (which must be a total order inside a key).
+
+    With ``only`` (one row per key: the ranks ``first`` and ``last``), buckets
+    without any of these ranks are left out before their rows are sorted."""
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     bucket_order = F.col("_bucket").desc() if bucket_descending else F.col("_bucket").asc()
@@ -36,8 +40,13 @@ def bucketed_rank(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = counts.select(
-        *keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        *keys, "_bucket", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+    if only is not None:
+        offsets = offsets.join(only.hint("merge"), list(keys)).filter(
+            (F.col("_before") < F.col("last")) & (F.col("_before") + F.col("_n") >= F.col("first"))
+        ).drop("first", "last").hint("merge")
+    offsets = offsets.drop("_n")
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return (
         keyed.join(offsets, [*keys, "_bucket"])

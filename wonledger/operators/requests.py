@@ -54,42 +54,44 @@ def longest_piece(pattern: Column) -> Column:
     return F.array_max(pieces)["piece"]
 
 
-def _merchant_key(name: str) -> Column:
-    """A stream's ``mkey`` for one merchant; unlike '' even if the name is empty."""
-    return F.concat(F.lit("="), F.col(name))
+def _stream(category: str, merchant: str | None = None) -> Column:
+    """A stream as a 64-bit hash, so that rows carry a number and not its names
+    from step to step. Without ``merchant`` it spans all merchants of the category."""
+    name = [] if merchant is None else [F.col(merchant)]
+    return F.xxhash64(F.lit(len(name)), "account_id", category, *name)
 
 
 def streams(spend: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, account_id, lo, hi, merchant key, category) per stream.
+    """(request_id, lo, hi, stream, category) per stream.
 
-    ``mkey`` names the matched merchant, or is '' for a stream over every merchant
-    of the category. Only (account, category) and (account, merchant,
-    category) combinations that have spend rows are listed.
+    Only (account, category) and (account, merchant, category) combinations that
+    have spend rows are listed. Accounts, requests and streams grow together, and
+    Spark would take them for small and broadcast them, so joins merge.
     """
     has_pattern = F.col("merchant").isNotNull() & (F.col("merchant") != F.lit(""))
     plain = requests.filter(~has_pattern)
     patterned = requests.filter(has_pattern)
     cats = spend.select("account_id", F.col("category").alias("_c")).distinct()
-    by_cat = plain.join(cats, "account_id").filter(
+    by_cat = plain.join(cats.hint("merge"), "account_id").filter(
         F.col("category").isNull() | (F.col("category") == F.col("_c"))
-    ).select("request_id", "account_id", "lo", "hi", F.lit("").alias("mkey"), F.col("_c").alias("scat"))
+    ).select("request_id", "lo", "hi", _stream("_c").alias("stream"), F.col("_c").alias("scat"))
     merchants = spend.select("account_id", F.col("merchant").alias("_m"), F.col("category").alias("_c")).distinct().withColumn(
         "_name", F.lower("_m"))
     # A matching name holds every literal piece of the pattern, so the longest piece finds the names to compare.
     patterned = patterned.withColumn("_piece", longest_piece(F.lower("merchant")))
     near = contains_join(merchants.select("account_id", "_name").distinct(), "_name",
                          patterned.select("account_id", "_piece").distinct(), "_piece", keys=["account_id"])
-    by_merchant = patterned.join(near, ["account_id", "_piece"]).join(merchants, ["account_id", "_name"]).filter(
+    by_merchant = patterned.join(near.hint("merge"), ["account_id", "_piece"]).join(merchants.hint("merge"), ["account_id", "_name"]).filter(
         (F.col("category").isNull() | (F.col("category") == F.col("_c")))
         & merchant_matches(F.col("_m"), F.col("merchant"))
-    ).select("request_id", "account_id", "lo", "hi", _merchant_key("_m").alias("mkey"), F.col("_c").alias("scat"))
+    ).select("request_id", "lo", "hi", _stream("_c", "_m").alias("stream"), F.col("_c").alias("scat"))
     return by_cat.unionByName(by_merchant)
 
 
-def _keyed_spend(spend: DataFrame) -> tuple[DataFrame, DataFrame]:
-    base = spend.select("account_id", "merchant", F.col("category").alias("scat"), "created_at", "amount",
-                        "seq", "id")
-    return base.withColumn("mkey", F.lit("")), base.withColumn("mkey", _merchant_key("merchant"))
+def _stream_rows(spend: DataFrame) -> DataFrame:
+    """Each spend row in its two streams: of its category, and of its merchant there."""
+    return spend.select(F.explode(F.array(_stream("category"), _stream("category", "merchant"))).alias("stream"),
+                        "merchant", "created_at", "amount", "seq", "id")
 
 
 def stream_counts(spend: DataFrame, requests: DataFrame) -> DataFrame:
@@ -97,28 +99,23 @@ def stream_counts(spend: DataFrame, requests: DataFrame) -> DataFrame:
     before lo and before hi (the stream's rank interval).
 
     Both bounds of every stream are looked up in one as-of pass over the
-    spend rows keyed both ways (per category and per merchant)."""
+    spend rows in both of their streams."""
     ensure_checkpoint_dir(requests.sparkSession)
     st = streams(spend, requests).checkpoint()
-    by_cat, by_merchant = _keyed_spend(spend)
-    keys = ["account_id", "mkey", "scat"]
-    points = st.select("request_id", *keys, F.lit("hi").alias("edge"), F.col("hi").alias("at")).unionByName(
-        st.filter(F.col("lo").isNotNull()).select("request_id", *keys, F.lit("lo").alias("edge"),
+    points = st.select("request_id", "stream", "scat", F.lit("hi").alias("edge"), F.col("hi").alias("at")).unionByName(
+        st.filter(F.col("lo").isNotNull()).select("request_id", "stream", "scat", F.lit("lo").alias("edge"),
                                                   F.col("lo").alias("at"))
     )
-    # Only rows of streams some request asks about take part (a semi join to
-    # the small set of stream keys).
-    rows = by_cat.unionByName(by_merchant).join(st.select(*keys).distinct(), keys, "left_semi")
-    got = totals_before(rows, points, keys, ["request_id", "edge"])
+    got = totals_before(_stream_rows(spend), points, ["stream"])
     edge = F.col("edge")
-    per_stream = got.groupBy("request_id", *keys).agg(
+    per_stream = got.groupBy("request_id", "stream", "scat").agg(
         F.sum(F.when(edge == "hi", F.col("sum_before"))).alias("s_hi"),
         F.sum(F.when(edge == "hi", F.col("count_before"))).alias("n_hi"),
         F.coalesce(F.sum(F.when(edge == "lo", F.col("sum_before"))), F.lit(0).cast("long")).alias("s_lo"),
         F.coalesce(F.sum(F.when(edge == "lo", F.col("count_before"))), F.lit(0).cast("long")).alias("n_lo"),
     )
     return (
-        st.join(per_stream, ["request_id", *keys])
+        per_stream
         .withColumn("total", F.col("s_hi") - F.col("s_lo"))
         .withColumn("count", F.col("n_hi") - F.col("n_lo"))
     )
@@ -143,25 +140,25 @@ def list_rows(spend: DataFrame, requests: DataFrame, limit: int = vocab.MAX_LIST
     if counts is None:
         counts = stream_counts(spend, requests)
     else:
-        counts = counts.join(requests.select("request_id"), "request_id", "left_semi")
-    by_cat, by_merchant = _keyed_spend(spend)
-    keys = ["account_id", "mkey", "scat"]
+        counts = counts.join(requests.select("request_id").hint("merge"), "request_id", "left_semi")
     order = [F.asc("created_at"), F.asc("seq")]
-    wanted_keys = counts.filter(F.col("count") > 0).select(*keys).distinct()
+    found = counts.filter(F.col("count") > 0)
     ranked = ranking.bucketed_rank(
-        by_cat.unionByName(by_merchant).join(wanted_keys, keys, "left_semi"), keys, order,
-        timecols.local_date(F.col("created_at"), "UTC"), bucket_descending=False, rank_col="srank",
+        _stream_rows(spend), ["stream"], order, timecols.local_date(F.col("created_at"), "UTC"),
+        bucket_descending=False, rank_col="srank",
+        only=found.groupBy("stream").agg(F.min(F.greatest(F.col("n_lo") + 1, F.col("n_hi") - F.lit(limit))).alias("first"),
+                                         F.max("n_hi").alias("last")),
     )
-    want = counts.filter(F.col("count") > 0).select(
-        "request_id", *keys,
+    want = found.select(
+        "request_id", "stream", "scat",
         F.explode(F.sequence(
             F.greatest(F.col("n_lo") + 1, F.col("n_hi") - F.lit(limit)), F.col("n_hi")
         ).cast("array<int>")).alias("srank"),
     )
-    picked = want.join(ranked, [*keys, "srank"])
+    picked = want.join(ranked.hint("merge"), ["stream", "srank"])
     totals = counts.groupBy("request_id").agg(F.sum("count").alias("_matching"))
     top = ranking.top_k(picked, ["request_id"], [F.desc("created_at"), F.desc("seq")], limit)
-    return top.join(totals, "request_id").select(
+    return top.join(totals.hint("merge"), "request_id").select(
         "request_id", "rank", "id", "merchant", "amount", F.col("scat").alias("category"), "created_at",
         (F.col("_matching") > F.lit(limit)).alias("truncated"),
     )
@@ -180,8 +177,7 @@ def matching_highlights(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     valid = with_bounds(requests.filter(request_error(F.col("tool"), F.col("period"), F.col("category")).isNull()))
     spend = spend_rows(ledger)
     asked = streams(spend, valid).checkpoint()
-    by_cat, by_merchant = _keyed_spend(spend)
-    keys = ["account_id", "mkey", "scat"]
+    keys = ["stream"]
 
     def unit(ts: str, seconds: int) -> Column:
         return F.floor(F.unix_seconds(ts) / seconds)
@@ -193,7 +189,7 @@ def matching_highlights(ledger: DataFrame, requests: DataFrame) -> DataFrame:
         return asked.select("*", F.explode(F.array_distinct(F.array_compact(F.array(unit("lo", seconds), unit("hi", seconds))))).alias(name))
 
     labels = F.array(*[F.lit(d) for d in vocab.WEEKDAY_LABELS])
-    rows = by_cat.unionByName(by_merchant).join(asked.select(*keys).distinct(), keys, "left_semi").select(
+    rows = _stream_rows(spend).join(asked.select(*keys).distinct().hint("merge"), keys, "left_semi").select(
         *keys, "created_at", unit("created_at", DAY).alias("_day"), unit("created_at", HOUR).alias("_hour"),
         F.element_at(labels, timecols.local_weekday(F.col("created_at"), "UTC") + 1).alias("weekday"),
         F.struct("amount", "created_at", "seq", "merchant").alias("top"), F.lit(1).cast("long").alias("listed"))
@@ -202,9 +198,9 @@ def matching_highlights(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     days = hours.groupBy(*keys, "weekday", "_day").agg(*both)
     in_range = F.coalesce(F.col("created_at") >= F.col("lo"), F.lit(True)) & F.coalesce(F.col("created_at") < F.col("hi"), F.lit(True))
     parts = (
-        asked.join(days, keys).filter(between(F.col("_day"), DAY)),
-        at_bounds(DAY, "_day").join(hours, [*keys, "_day"]).filter(between(F.col("_hour"), HOUR)),
-        at_bounds(HOUR, "_hour").join(rows, [*keys, "_hour"]).filter(in_range),
+        asked.join(days.hint("merge"), keys).filter(between(F.col("_day"), DAY)),
+        at_bounds(DAY, "_day").join(hours.hint("merge"), [*keys, "_day"]).filter(between(F.col("_hour"), HOUR)),
+        at_bounds(HOUR, "_hour").join(rows.hint("merge"), [*keys, "_hour"]).filter(in_range),
     )
     whole, edge_hours, edge_rows = [p.select("request_id", "weekday", "top", "listed") for p in parts]
     per_weekday = whole.union(edge_hours).union(edge_rows).groupBy("request_id", "weekday").agg(*both)
@@ -235,7 +231,7 @@ def evaluate_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame
     is_list = F.col("tool") == F.lit("list_transactions")
     limit = vocab.MAX_LISTED
     n = F.coalesce(F.col("_n"), F.lit(0).cast("long"))
-    answers = checked.join(sums, "request_id", "left").select(
+    answers = checked.join(sums.hint("merge"), "request_id", "left").select(
         "request_id", "account_id",
         F.col("error").isNull().alias("ok"),
         "error",
