@@ -8,6 +8,7 @@ import pytest
 
 from wonledger import vocab
 from wonledger.operators import questions as qs
+from wonledger.operators.dialogues import question_responses
 from wonledger.operators.requests import matching_highlights
 from wonledger.operators.textjoin import contains_join
 
@@ -63,6 +64,14 @@ def test_answers_are_not_broadcast(tables):
         1: f"이번 주 총 지출은 {sum(spent):,}원이에요 ({len(spent)}건).", 2: None, 3: None}
 
 
+def test_responses_are_not_broadcast(spark, tables):
+    questions, ledger, _ = tables
+    turns = spark.createDataFrame([], "question_id long, step int, content string, tool_calls array<struct<name:string,arguments:string>>")
+    responses = question_responses(questions, turns, ledger)
+    assert "Broadcast" not in plan_of(responses)
+    assert {r.question_id: r.error for r in responses.collect()} == {1: None, 2: "model_unavailable", 3: "model_unavailable"}
+
+
 def test_highlights_equal_all_matching_payments(spark, tables):
     _, ledger, rows = tables
     asks = [(k, a, "list_transactions", p, c, m, NOW) for k, (a, p, c, m) in enumerate(

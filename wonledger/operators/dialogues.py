@@ -89,7 +89,7 @@ def dialogue_ends(asked: DataFrame, calls: DataFrame) -> DataFrame:
         last = (F.when(turn.isNull(), end("model_unavailable", s - 1))
                 .when(~turn["asks"], end(None, s, prose(turn["content"])))
                 .when(F.col(f"bad{s}"), end("bad_call", s)).otherwise(last))
-    return asked.join(turns, "question_id", "left").select("question_id", last.alias("end")).select("question_id", "end.*")
+    return asked.join(turns.hint("merge"), "question_id", "left").select("question_id", last.alias("end")).select("question_id", "end.*")
 
 
 def question_responses(questions: DataFrame, turns: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -99,26 +99,26 @@ def question_responses(questions: DataFrame, turns: DataFrame, ledger: DataFrame
     intents = question_intents(questions, ledger).checkpoint()
     by_rule = F.col("intent") != F.lit("unrouted")
     open_ones = intents.filter(~by_rule).select("question_id")
-    calls = read_turns(turns.join(open_ones, "question_id", "left_semi")).checkpoint()
+    calls = read_turns(turns.join(open_ones.hint("merge"), "question_id", "left_semi")).checkpoint()
     ends = dialogue_ends(open_ones, calls).checkpoint()
 
-    looked_up = calls.filter(F.col("k").isNotNull()).join(ends.filter(F.col("error").isNull()).select("question_id", "steps"), "question_id")
+    looked_up = calls.filter(F.col("k").isNotNull()).join(ends.filter(F.col("error").isNull()).select("question_id", "steps").hint("merge"), "question_id")
     asked = intents.filter(by_rule).select(
         "question_id", F.lit(0).alias("step"), F.posexplode("periods").alias("k", "period"), F.lit("query_spending").alias("tool"),
         "category", F.lit(None).cast("string").alias("merchant"),
     ).unionByName(looked_up.filter("step < steps").select("question_id", "step", "k", "period", "tool", "category", "merchant"))
-    requests = asked.join(intents.select("question_id", "account_id", "asked_at"), "question_id").withColumn(
+    requests = asked.join(intents.select("question_id", "account_id", "asked_at").hint("merge"), "question_id").withColumn(
         "request_id", F.concat_ws("-", "question_id", "step", "k")).checkpoint()
     results, _ = evaluate_requests(ledger, requests)
-    listed = requests.join(results.select("request_id", "error", "total", "count"), "request_id").groupBy("question_id").agg(
+    listed = requests.join(results.select("request_id", "error", "total", "count").hint("merge"), "request_id").groupBy("question_id").agg(
         F.sort_array(F.collect_list(F.struct("step", "k", F.struct(
             "tool", "period", "category", "merchant", "error", "total", "count").alias("call")))).alias("calls"))
 
     ruled = answer_intents(intents, ledger).filter(by_rule).select(
         "question_id", F.lit(None).cast("string").alias("error"), "steps", "answer", "used_llm")
     return intents.select("question_id", "account_id").join(
-        ruled.unionByName(ends.withColumn("used_llm", F.lit(True))), "question_id",
-    ).join(listed, "question_id", "left").select(
+        ruled.unionByName(ends.withColumn("used_llm", F.lit(True))).hint("merge"), "question_id",
+    ).join(listed.hint("merge"), "question_id", "left").select(
         "question_id", "account_id", "answer", "error", "steps", "used_llm",
         F.coalesce(F.transform("calls", lambda c: c["call"]), F.array()).cast(CALLS).alias("calls"))
 
