@@ -9,7 +9,7 @@ import pytest
 from wonledger import vocab
 from wonledger.operators import questions as qs
 from wonledger.operators.dialogues import question_responses
-from wonledger.operators.requests import matching_highlights
+from wonledger.operators.requests import evaluate_requests, matching_highlights
 from wonledger.operators.textjoin import contains_join
 
 LEDGER = "id string, account_id long, merchant string, amount long, category string, decision string, created_at timestamp, seq long"
@@ -72,6 +72,22 @@ def test_responses_are_not_broadcast(spark, tables):
     assert {r.question_id: r.error for r in responses.collect()} == {1: None, 2: "model_unavailable", 3: "model_unavailable"}
 
 
+def test_listings_are_the_newest_payments_and_not_broadcast(spark, tables):
+    _, ledger, rows = tables
+    requests = spark.createDataFrame(
+        [(1, 0, "list_transactions", "all", None, None, NOW), (2, 1, "list_transactions", "last_week", "카페", "빈스", NOW)],
+        "request_id long, account_id long, tool string, period string, category string, merchant string, asked_at timestamp")
+    _, listings = evaluate_requests(ledger, requests)
+    assert "Broadcast" not in plan_of(listings)
+    newest = sorted(rows, key=lambda r: (r[6], r[7]), reverse=True)
+    week = dt.timedelta(7)
+    expected = {
+        1: [r[0] for r in newest if r[1] == 0][:vocab.MAX_LISTED],
+        2: [r[0] for r in newest if r[1] == 1 and r[4] == "카페" and "빈스" in r[2] and NOW - 2 * week <= r[6] < NOW - week][:vocab.MAX_LISTED]}
+    found = sorted(listings.collect(), key=lambda r: r.rank)
+    assert {k: [r.id for r in found if r.request_id == k] for k in expected} == expected
+
+
 def test_highlights_equal_all_matching_payments(spark, tables):
     _, ledger, rows = tables
     asks = [(k, a, "list_transactions", p, c, m, NOW) for k, (a, p, c, m) in enumerate(

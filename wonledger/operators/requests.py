@@ -77,6 +77,7 @@ def streams(spend: DataFrame, requests: DataFrame) -> DataFrame:
     ).select("request_id", "lo", "hi", _stream("_c").alias("stream"), F.col("_c").alias("scat"))
     merchants = spend.select("account_id", F.col("merchant").alias("_m"), F.col("category").alias("_c")).distinct().withColumn(
         "_name", F.lower("_m"))
+    merchants = merchants.join(patterned.select("account_id").distinct().hint("merge"), "account_id", "left_semi")
     # A matching name holds every literal piece of the pattern, so the longest piece finds the names to compare.
     patterned = patterned.withColumn("_piece", longest_piece(F.lower("merchant")))
     near = contains_join(merchants.select("account_id", "_name").distinct(), "_name",
