@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wonledger.llm import chat_format, contamination, html_text, id_coder, license_scan, mixing, quality, toxicity
 from wonledger.llm.near_duplicates import BANDS, ROWS, SKETCH_LONGS, drop_near_duplicates, max_differing_bits, near_duplicates
-from wonledger.llm.repeated_passages import remove_repeats
+from wonledger.llm.repeated_passages import OPEN, SPLIT, WHOLE, known_of, remove_repeats
 from wonledger.llm.token_store import tokenized
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string, label int"
@@ -82,6 +82,16 @@ def test_repeated_passages_match_brute_force(odd, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_few_blocks_stand_for_a_common_passage():
+    doc = np.arange(1000)
+    core = np.where(doc < 900, 7, doc)
+    varied = known_of(doc, core, doc * 31 % 1000, split=True)
+    assert (varied[:900] == OPEN).sum() <= 4 and (varied[900:] == OPEN).all() and not (varied == WHOLE).any()
+    same = known_of(doc, core, core, split=True)
+    assert same[0] == OPEN and (same[1:900] == WHOLE).all() and not (same == SPLIT).any()
+    assert not (known_of(doc, core, doc, split=False) != OPEN).any()
+
+
 def test_id_coder_round_trip():
     rng = np.random.default_rng(5)
     for ids in ([], [7], [3] * 9000, rng.integers(0, 49408, 12_000), rng.zipf(1.4, 9000) % 40_000):

@@ -11,6 +11,9 @@ turn out to be unique drop out before the next, longer part:
 2. If a core is in no other document, the block's strings are unique. If an
    earlier document has an equal hull, all its bytes go. Only the other blocks
    are split into smaller ones, with longer cores, down to single strings.
+3. Texts that are read together are compared with each other first. Of a core that
+   many of them have, a few blocks stand for all when it is compared with the rest
+   of the corpus, so a passage that is in every document is no large group.
 
 Equal strings have equal anchors at equal distances, so they always meet.
 """
@@ -22,11 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wonledger.functions.udfs import ship_package_with_udfs
 from wonledger.llm.session import stored
+from wonledger.llm.spans import gathered
 from wonledger.llm.words import BASE, BYTE_CODES, INVERSE, groups, joined, mix, powers
 from wonledger.sources.tables import read_table
 
@@ -35,93 +39,155 @@ LENGTH, ANCHOR = 50, 16
 SPAN = LENGTH - ANCHOR + 1
 #: Strings per block, at most, in each turn; their cores have 16, 45 and 50 bytes.
 BLOCK_STRINGS = (SPAN, 6, 1)
-_PIECE = 1 << 20
-
-_BLOCKS = "doc_id long, text_key long, begin long, size long, core long, hull long"
-
-
-def _anchors(codes: np.ndarray) -> np.ndarray:
-    """For each run of ``SPAN`` codes, where its first smallest one is."""
-    at, least, have = np.arange(len(codes)), codes, 1
+#: Strings hashed at once, so that arrays stay in the cache; a place in them has ``_PLACE`` bits.
+_PIECE, _PLACE = 1 << 16, np.uint64((1 << 20) - 1)
+#: What is known of a block: nothing yet, that it must be split, or that an earlier document has its hull.
+OPEN, SPLIT, WHOLE = 0, 1, 2
+
+#: Rows are kept small, as there is one for every 17 bytes of text: ``place`` is begin * 256 + size * 4 + known.
+_BLOCKS = "doc_id long, text_key long, place long, core long, hull long"
+#: Bits of a core that are compared in the first turn. Cores that look equal by chance only cause further comparisons.
+_CORE_BITS = 40
+
+
+def _anchors(piece: np.ndarray) -> np.ndarray:
+    """Where the anchor of each string in ``piece`` begins; of equal ones the first."""
+    eight = np.ndarray(len(piece) - 7, "<u8", piece, strides=(1,))
+    least = eight[:-8] * BASE + eight[8:] * INVERSE
+    least = least & ~_PLACE | np.arange(len(least), dtype=np.uint64)
+    have = 1
     while have < SPAN:
         step = min(have, SPAN - have)
-        later = least[step:] < least[:-step]
-        at, least = np.where(later, at[step:], at[:-step]), np.where(later, least[step:], least[:-step])
+        least = np.minimum(least[:-step], least[step:])
         have += step
-    return at
+    return (least & _PLACE).view(np.int64)
 
 
-def blocks_of(data: np.ndarray, strings: int, wanted: np.ndarray | None = None) -> np.ndarray:
+def blocks_of(data: np.ndarray, start: np.ndarray, end: np.ndarray, strings: int) -> np.ndarray:
     """Rows begin, size, core and hull: blocks of up to ``strings`` neighbours
-    among the strings of one text that start where ``wanted`` is true."""
+    among the strings inside each ``data[start:end]``. These ranges are in order
+    and do not overlap; the first one begins at 0."""
     found = [np.empty((4, 0), np.int64)]
+    stop = np.maximum(end - LENGTH + 1, start)
+    borders = np.sort(np.concatenate([start, stop]))
     for offset in range(0, len(data) - LENGTH + 1, _PIECE):
         piece = data[offset:offset + _PIECE + LENGTH - 1]
+        near = _anchors(piece)  # where the core of a string's block begins
+        if strings < SPAN:
+            near -= (near - np.arange(len(near))) // strings * strings
+        new = np.ones(len(near), bool)
+        np.not_equal(near[1:], near[:-1], out=new[1:])
+        a, b = np.searchsorted(borders, [offset, offset + len(near)])
+        new[borders[a:b] - offset] = True
+        begin = np.flatnonzero(new)
+        last = np.append(begin[1:], len(near))
+        use = begin + offset < stop[np.searchsorted(start, begin + offset, side="right") - 1]
+        begin, last = begin[use], last[use] + LENGTH - 1
+        core = near[begin]
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(BYTE_CODES[piece] * powers(BASE, len(piece)), out=sums[1:])
         shift = powers(INVERSE, len(sums))
-        anchor = _anchors(mix((sums[ANCHOR:] - sums[:-ANCHOR]) * shift[:-ANCHOR]))
-        start = np.arange(len(anchor))
-        near = anchor - (anchor - start) // strings * strings  # where the block's core begins
-        edge = np.flatnonzero(near[1:] != near[:-1]) + 1
-        if wanted is None:
-            begin, end = np.append(0, edge), np.append(edge, len(near))
-        else:
-            use = wanted[offset:offset + len(near)]
-            edge = np.union1d(edge, np.flatnonzero(use[1:] != use[:-1]) + 1)
-            begin, end = np.append(0, edge), np.append(edge, len(near))
-            begin, end = begin[use[begin]], end[use[begin]]
-        core, last = near[begin], end + LENGTH - 1
         found.append(np.stack([
-            begin + offset, end - begin,
+            begin + offset, last - begin - LENGTH + 1,
             mix((sums[core + LENGTH - strings + 1] - sums[core]) * shift[core]).view(np.int64),
             mix((sums[last] - sums[begin]) * shift[begin] + (last - begin).view(np.uint64)).view(np.int64)]))
     return np.concatenate(found, axis=1)
 
 
-def _texts(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    values = batch["text"].tolist()
-    for part in groups(values):
-        data, offsets = joined(values[part])
-        for k in range(part.stop - part.start):
-            yield part.start + k, data[offsets[k]:offsets[k + 1] - 1]
+def _ends(*keys: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by ``keys``, are the first or the last of the first key."""
+    order = np.lexsort(keys[::-1])
+    edge = keys[0][order[1:]] != keys[0][order[:-1]]
+    out = np.zeros(len(order), bool)
+    out[order[np.append(True, edge) | np.append(edge, True)]] = True
+    return out
 
 
-def _covered(begins: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` places lie in one of the ranges."""
-    change = np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(change)[:size] > 0
+def known_of(doc: np.ndarray, core: np.ndarray, hull: np.ndarray, split: bool) -> np.ndarray:
+    """What blocks of a few texts tell about each other.
+
+    A block whose hull an earlier one of these documents has is ``WHOLE``. If several
+    documents have a core in different hulls, those with the smallest and the largest
+    id and hull stay ``OPEN``: they show all others that the core is repeated and
+    varied. The rest is ``SPLIT``, if ``split`` allows it.
+    """
+    known = np.full(len(doc), OPEN)
+    order = np.argsort(core)
+    same = core[order[1:]] == core[order[:-1]]
+    rows = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    if not len(rows):
+        return known
+    rows = rows[np.lexsort((doc[rows], hull[rows], core[rows]))]
+    new = np.append(True, (core[rows[1:]] != core[rows[:-1]]) | (hull[rows[1:]] != hull[rows[:-1]]))
+    first = doc[rows[new]][np.cumsum(new) - 1]
+    known[rows[doc[rows] > first]] = WHOLE
+    rows = rows[doc[rows] == first]
+    if split:
+        _, group = np.unique(core[rows], return_inverse=True)
+        varied = np.ones(group[-1] + 1, bool)
+        for value in (doc[rows], hull[rows]):
+            begin = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            varied &= np.minimum.reduceat(value, begin) < np.maximum.reduceat(value, begin)
+        known[rows[varied[group] & ~_ends(group, doc[rows]) & ~_ends(group, hull[rows])]] = SPLIT
+    return known
+
+
+def _merged(batch: pd.DataFrame, part: slice, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges ``begins`` to ``ends`` of some texts as places in their joined
+    bytes, in order; those that touch or overlap become one."""
+    rows = [(o, b, e) for o, b, e in zip(offsets, batch["begins"].iloc[part], batch["ends"].iloc[part]) if b is not None and len(b)]
+    if not rows:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    shift = np.repeat([o for o, _, _ in rows], [len(b) for _, b, _ in rows])
+    begin, end = (np.concatenate([r[k] for r in rows]) + shift for k in (1, 2))
+    order = np.argsort(begin)
+    begin, reach = begin[order], np.maximum.accumulate(end[order])
+    new = np.append(True, begin[1:] > reach[:-1])
+    return begin[new], reach[np.append(new[1:], True)]
 
 
 def _blocks(strings: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for k, data in _texts(batch):
-                wanted = None
+            texts, names, keys = batch["text"].tolist(), batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
+            for part in groups(texts):
+                data, offsets = joined(texts[part])
                 if "begins" in batch:
-                    wanted = _covered(batch["begins"].iat[k], batch["ends"].iat[k], len(data))
-                found.append((k, blocks_of(data, strings, wanted)))
-            size = [b.shape[1] for _, b in found]
-            rows = np.concatenate([b for _, b in found] or [np.empty((4, 0), np.int64)], axis=1)
-            yield pd.DataFrame({
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), size), "text_key": np.repeat(batch["text_key"].to_numpy(), size),
-                "begin": rows[0], "size": rows[1], "core": rows[2], "hull": rows[3]})
+                    start, end = _merged(batch, part, offsets)
+                    bytes_, at = gathered(data, start, end + LENGTH - 1)
+                    begin, size, core, hull = blocks_of(bytes_, at[:-1], at[1:], strings)
+                    begin = begin + (start - at[:-1])[np.searchsorted(at, begin, side="right") - 1]
+                else:
+                    begin, size, core, hull = blocks_of(data, offsets[:-1], offsets[1:] - 1, strings)
+                text = np.searchsorted(offsets, begin, side="right") - 1
+                doc, key, begin = names[part][text], keys[part][text], begin - offsets[text]
+                known = known_of(doc, core, hull, strings > 1)
+                # Blocks that need no comparison are dealt evenly instead of by their core.
+                core = np.where(known == OPEN, core, mix((doc * SPAN + key + begin).view(np.uint64)).view(np.int64))
+                if strings == SPAN:
+                    core &= (1 << _CORE_BITS) - 1
+                yield pd.DataFrame({"doc_id": doc, "text_key": key, "place": begin * 256 + size * 4 + known, "core": core, "hull": hull})
     return run
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for k, data in _texts(batch):
-            kept, spans = data, 0
-            begins = batch["begins"].iat[k]
-            if begins is not None and len(begins):
-                gone = _covered(begins, batch["ends"].iat[k], len(data))
-                kept, spans = data[~gone], int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-            rows.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept.tobytes()).hexdigest(), kept.tobytes()))
-        yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).assign(
-            doc_id=batch["doc_id"].to_numpy())
+        texts, names = batch["text"].tolist(), batch["doc_id"]
+        for part in groups(texts):
+            data, offsets = joined(texts[part])
+            start, end = _merged(batch, part, offsets)
+            change = np.zeros(len(data) + 1, np.int8)
+            change[start], change[end] = 1, -1
+            stays = np.cumsum(change[:-1], dtype=np.int8) == 0
+            text = np.searchsorted(offsets, start, side="right") - 1
+            count = len(offsets) - 1
+            removed = np.bincount(text, weights=end - start, minlength=count).astype(np.int64)
+            size = np.diff(offsets) - 1
+            left, to = data[stays].tobytes(), np.cumsum(size - removed + 1) - 1
+            kept = [left[b - n:b] for b, n in zip(to.tolist(), (size - removed).tolist())]
+            yield pd.DataFrame({
+                "n_bytes": size, "n_removed": removed, "n_spans": np.bincount(text, minlength=count),
+                "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept], "kept": kept, "doc_id": names.iloc[part].to_numpy()})
 
 
 def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
@@ -133,21 +199,20 @@ def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(doc_id, text_key, begin, end) of byte ranges that an earlier document
     of ``texts`` (doc_id, text_key, text) has; ranges may overlap."""
+    core, hull = Window.partitionBy("core"), Window.partitionBy("core", "hull")
     spans, left = None, None
     for strings in BLOCK_STRINGS:
         source = texts if left is None else _with_ranges(texts, left, "inner")
-        blocks = source.mapInPandas(_blocks(strings), _BLOCKS)
-        if left is not None:
-            blocks = stored(blocks, "blocks")
-        several = stored(blocks.groupBy("core").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                         .filter("low < high").select("core"), "repeated-cores")
-        blocks = stored(blocks.join(several, "core"), "repeated-blocks")
-        firsts = blocks.groupBy("core", "hull").agg(F.min("doc_id").alias("first"))
-        varied = firsts.groupBy("core").agg((F.count(F.lit(1)) > 1).alias("varied"))
-        # Written first, so that the next join reads both sides plainly and Spark can split its hot keys.
-        hulls = stored(firsts.join(varied, "core"), "hulls")
-        seen = stored(blocks.join(hulls, ["core", "hull"]).filter("first < doc_id OR varied").select(
-            "doc_id", "text_key", "begin", "size", (F.col("first") < F.col("doc_id")).alias("whole")), "judged-blocks")
+        # Sorted once for both windows.
+        blocks = source.mapInPandas(_blocks(strings), _BLOCKS).repartition("core").sortWithinPartitions("core", "hull")
+        judged = blocks.select(
+            "doc_id", "text_key", "hull", "core", F.expr("place div 256").alias("begin"),
+            F.expr("place div 4 % 64").alias("size"), F.expr("place % 4").alias("known"),
+            (F.min("doc_id").over(core) < F.max("doc_id").over(core)).alias("repeated"),
+            (F.min("hull").over(core) < F.max("hull").over(core)).alias("varied"),
+        ).withColumn("earlier", F.min("doc_id").over(hull) < F.col("doc_id"))
+        seen = stored(judged.filter(f"known <> {OPEN} OR repeated AND (earlier OR varied)").select(
+            "doc_id", "text_key", "begin", "size", F.expr(f"known = {WHOLE} OR earlier").alias("whole")), "judged-blocks")
         whole = seen.filter("whole").select("doc_id", "text_key", "begin", F.expr(f"begin + size + {LENGTH - 1}").alias("end"))
         spans = whole if spans is None else spans.union(whole)
         # Only the first document with a hull needs it in smaller blocks.
@@ -165,7 +230,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_package_with_udfs()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    repeats = texts.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").limit(1).count()
+    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
+    texts = texts.withColumn("text_key", F.xxhash64("text") if repeats else nameless)
     spans = repeated_spans(texts.filter(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}"))
     return _with_ranges(texts, spans, "left").mapInPandas(
         _cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, doc_id long")
