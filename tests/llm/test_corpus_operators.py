@@ -15,7 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from wonledger.llm import chat_format, contamination, html_text, id_coder, license_scan, mixing, quality, toxicity
-from wonledger.llm.near_duplicates import BANDS, ROWS, SKETCH_LONGS, drop_near_duplicates, max_differing_bits, near_duplicates
+from wonledger.llm.near_duplicates import (
+    BANDS, ROWS, SKETCH_LONGS, _bucket_rows, drop_near_duplicates, max_differing_bits, near_duplicates,
+)
 from wonledger.llm.repeated_passages import OPEN, SPLIT, WHOLE, known_of, remove_repeats
 from wonledger.llm.token_store import tokenized
 
@@ -54,6 +56,13 @@ def test_near_duplicates(odd, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_only_shared_buckets_are_compared(spark):
+    classes = spark.createDataFrame([(1, b"a", [10, 11], [1]), (2, b"b", [10, 12], [2]), (2, b"c", [12, 13], [3]), (4, b"d", [14, 10], [4])],
+                                    "node long, set_key binary, bands array<long>, sketch array<long>")
+    got = {(r.node, r.sketch[0], r.bucket, r.component) for r in _bucket_rows(classes).collect()}
+    assert got == {(1, 1, 10, 1), (2, 2, 10, 2), (4, 4, 10, 4)}
+
+
 @pytest.mark.parametrize("same", [0.8, 0.85])
 def test_sketches_lose_less_than_bands(same):
     bits, samples, lost = 64 * SKETCH_LONGS, BANDS * ROWS, 0.0

@@ -149,9 +149,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame, threshold
     return both.filter(f"100 * common >= {threshold} * (total - common)").select("a", "b").distinct()
 
 
+def _bucket_rows(classes: DataFrame) -> DataFrame:
+    """(node, sketch, bucket, component) of all classes in buckets that hold
+    more than one. Most buckets hold one, so sketches are joined afterwards."""
+    key = ["node", "class_key"]
+    named = classes.withColumn("class_key", F.xxhash64("set_key"))
+    rows = named.select(*key, F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    shared_rows = stored(rows.join(shared.select("bucket"), "bucket", "left_semi"), "shared-buckets")
+    return shared_rows.join(named.select(*key, "sketch"), key).select(
+        "node", "sketch", "bucket", F.col("node").alias("component"))
+
+
 def _links(classes: DataFrame, texts: DataFrame, threshold: int, size: int) -> DataFrame:
     """Links (a, b) between classes that connect everything that is similar."""
-    rows = classes.select("node", "sketch", F.explode("bands").alias("bucket"), F.col("node").alias("component"))
+    rows = _bucket_rows(classes)
     links = None
     turn = 0
     while True:
